@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optionframe.functions.parsing import is_finite
@@ -76,20 +76,36 @@ def norm_cdf(x: Column) -> Column:
     return F.when(x > 0, F.lit(1.0) - tail).otherwise(tail)
 
 
-def black_scholes(spot: Column, strike: Column, iv: Column, rate: Column, t: Column,
-                  sign: Column) -> Column:
-    """Closed-form European price; NULL under the null rule.
+def with_black_scholes(df: DataFrame, out: str, spot: str = "spot", strike: str = "strike",
+                       iv: str = "iv", rate: str = "rate", t: str = "t",
+                       sign: Column | None = None) -> DataFrame:
+    """Add column ``out``: the closed-form European price, NULL under the null rule.
 
-    When iv is 0 the price is the discounted payoff at the forward price.
+    d1 and d2 are staged as columns so each distribution-function evaluation
+    reads a column instead of repeating the whole expression (which would
+    overflow the generated code).  When iv is 0 the price is the discounted
+    payoff at the forward price.
     """
-    vol_t = iv * F.sqrt(t)
-    d1 = (F.log(spot / strike) + (rate + iv * iv / 2.0) * t) / vol_t
-    d2 = d1 - vol_t
-    disc = discount(rate, t)
-    call = spot * norm_cdf(d1) - strike * disc * norm_cdf(d2)
-    put = strike * disc * norm_cdf(-d2) - spot * norm_cdf(-d1)
-    price = F.when(sign > 0, call).otherwise(put)
-    price = F.greatest(F.lit(0.0), price)
-    return (F.when(~inputs_valid(spot, strike, iv, rate, t) | sign.isNull(), F.lit(None).cast("double"))
-            .when(iv == 0, intrinsic_at_forward(spot, strike, rate, t, sign))
-            .otherwise(price))
+    S, K, v, r, tt = F.col(spot), F.col(strike), F.col(iv), F.col(rate), F.col(t)
+    if sign is None:
+        sign = side_sign(F.col("option_type"))
+    staged = (df.withColumn("_bs_sign", sign)
+              .withColumn("_bs_volt", v * F.sqrt(tt))
+              .withColumn("_bs_d1", F.try_divide(F.log(F.try_divide(S, K)) + (r + v * v / 2.0) * tt,
+                                                 F.col("_bs_volt")))
+              .withColumn("_bs_d2", F.col("_bs_d1") - F.col("_bs_volt"))
+              .withColumn("_bs_n1", norm_cdf(F.col("_bs_d1")))
+              .withColumn("_bs_n2", norm_cdf(F.col("_bs_d2")))
+              .withColumn("_bs_m1", norm_cdf(-F.col("_bs_d1")))
+              .withColumn("_bs_m2", norm_cdf(-F.col("_bs_d2"))))
+    disc = discount(r, tt)
+    sg = F.col("_bs_sign")
+    call = S * F.col("_bs_n1") - K * disc * F.col("_bs_n2")
+    put = K * disc * F.col("_bs_m2") - S * F.col("_bs_m1")
+    price = F.greatest(F.lit(0.0), F.when(sg > 0, call).otherwise(put))
+    valid = F.coalesce(inputs_valid(S, K, v, r, tt), F.lit(False)) & sg.isNotNull()
+    value = (F.when(~valid, F.lit(None).cast("double"))
+             .when(v == 0, intrinsic_at_forward(S, K, r, tt, sg))
+             .otherwise(price))
+    return staged.withColumn(out, value).drop(
+        "_bs_sign", "_bs_volt", "_bs_d1", "_bs_d2", "_bs_n1", "_bs_n2", "_bs_m1", "_bs_m2")

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from optionframe.operators import horizon, intake, market, matching, valuation
+from optionframe.operators import horizon, intake, market, matching, results, scenarios, valuation
+from optionframe.plans import chain, curves
+from optionframe.plans import scenarios as plan_scenarios
 from optionframe.sources.tables import read_table
 
 
@@ -185,3 +187,160 @@ def valuation_with_error(spark: SparkSession, data_dir: str, n: int = 10_000,
                          seed: int = 0) -> DataFrame:
     """Shared-draw prices with standard error and confidence interval."""
     return valuation.valuation_with_error(_grid(spark, data_dir), n, seed)
+
+
+def _intake(spark, data_dir):
+    validated = _validated(spark, data_dir)
+    valid = intake.valid_requests(validated)
+    spots = _spots(spark, data_dir)
+    matches = _matches(spark, data_dir)
+    unmatched = matching.unmatched_requests(valid, spots, matches)
+    return matching.request_intake(_parsed(spark, data_dir), validated, unmatched, matches)
+
+
+def chain_valuation(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
+    """Prices of every matched contract for each day before the requested expiry.
+
+    This returns the price table only; ``plans.chain_job.run_chain_valuation``
+    also writes the request outcomes, chain snapshots and result files.
+    """
+    return chain.chain_valuation(_contracts(spark, data_dir), n, seed)
+
+
+def request_summary(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
+    """Outcome, contract count, priced rows, NULL prices and top price per request."""
+    contracts = _contracts(spark, data_dir)
+    return chain.request_summary(_intake(spark, data_dir), contracts,
+                                 chain.chain_valuation(contracts, n, seed))
+
+
+# ---------------------------------------------------------------- specs and scenarios
+
+def _specs(spark, data_dir):
+    return intake.spec_intake(read_table(spark, data_dir, "contract_specs"))
+
+
+def _ladder(spark, data_dir):
+    return scenarios.scenario_ladder(read_table(spark, data_dir, "shock_steps"))
+
+
+def scenario_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenarios of every shock set."""
+    return _ladder(spark, data_dir)
+
+
+def scenario_apply(spark: SparkSession, data_dir: str, shock_set: str = "base") -> DataFrame:
+    """Valued specs shifted by each scenario of one shock set."""
+    specs = intake.valuable_specs(_specs(spark, data_dir))
+    return scenarios.scenario_apply(specs, _ladder(spark, data_dir), shock_set)
+
+
+def scenario_grid(spark: SparkSession, data_dir: str, shock_set: str = "base") -> DataFrame:
+    """Shifted specs over their days."""
+    return scenarios.scenario_grid(scenario_apply(spark, data_dir, shock_set))
+
+
+def call_put_curve(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 0) -> DataFrame:
+    """Each valued spec as call and put for every day through expiry."""
+    return curves.call_put_curve(_specs(spark, data_dir), n, seed).select(*curves.CURVE_COLUMNS)
+
+
+def parity_check(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 0) -> DataFrame:
+    """Put-call parity of the curves, flagged beyond simulation error."""
+    return curves.parity_check(curves.call_put_curve(_specs(spark, data_dir), n, seed), n)
+
+
+def scenario_valuation(spark: SparkSession, data_dir: str, shock_set: str = "base",
+                       n_call: int = 1_000_000, n_put: int = 10_000_000,
+                       seed: int = 0) -> DataFrame:
+    """Each valued spec under each scenario of a shock set, shared draws per side."""
+    return plan_scenarios.scenario_valuation(scenario_grid(spark, data_dir, shock_set),
+                                             n_call, n_put, seed)
+
+
+def scenario_price_change(spark: SparkSession, data_dir: str, shock_set: str = "base",
+                          n_call: int = 1_000_000, n_put: int = 10_000_000,
+                          seed: int = 0) -> DataFrame:
+    """Price change of each shifted scenario against scenario 0."""
+    valued = scenario_valuation(spark, data_dir, shock_set, n_call, n_put, seed)
+    return plan_scenarios.scenario_price_change(valued)
+
+
+def chain_scenario_valuation(spark: SparkSession, data_dir: str, shock_set: str = "base",
+                             n: int = 10_000, seed: int = 0) -> DataFrame:
+    """Matched contracts under each scenario of a shock set."""
+    return plan_scenarios.chain_scenario_valuation(_contracts(spark, data_dir),
+                                                   _ladder(spark, data_dir), shock_set, n, seed)
+
+
+# ---------------------------------------------------------------- files of earlier runs
+
+def _lines(spark, data_dir):
+    return read_table(spark, data_dir, "result_lines")
+
+
+def result_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result-file lines split on commas."""
+    return results.result_scan(_lines(spark, data_dir))
+
+
+def result_header_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result-file lines without header lines."""
+    return results.result_header_filter(results.result_scan(_lines(spark, data_dir)))
+
+
+def result_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed result-file data lines; fails on a line with under four fields."""
+    lines = _lines(spark, data_dir)
+    return results.result_project(results.result_header_filter(results.result_scan(lines)))
+
+
+def result_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed result rows, registered as the views callOption and PutOption."""
+    loaded = results.result_load(_lines(spark, data_dir))
+    results.register_result_views(loaded)
+    return loaded
+
+
+def result_load_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result rows as four text columns, registered as callOption and PutOption."""
+    loaded = results.result_load_legacy(_lines(spark, data_dir))
+    results.register_result_views(loaded, results.LEGACY_COLUMNS)
+    return loaded
+
+
+def result_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL sees through callOption and PutOption after loading."""
+    result_load(spark, data_dir)
+    return results.result_views(spark)
+
+
+def result_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded results summarised per ticker, side and variation."""
+    return results.result_stats(results.result_load(_lines(spark, data_dir)))
+
+
+def result_latest_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the latest result file of each ticker and side."""
+    lines = _lines(spark, data_dir)
+    return results.result_latest_per_ticker(lines, results.result_load(lines))
+
+
+def result_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kind and line counts of every file left by earlier runs."""
+    return results.result_file_audit(_lines(spark, data_dir))
+
+
+def result_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result data lines that cannot be fully typed, with the reason."""
+    return results.result_line_quarantine(_lines(spark, data_dir))
+
+
+def scenario_report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of earlier scenario reports."""
+    return results.scenario_report_scan(_lines(spark, data_dir))
+
+
+def price_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated prices of earlier price logs, numbered by run."""
+    return results.price_log_scan(_lines(spark, data_dir))

@@ -21,20 +21,25 @@ from __future__ import annotations
 import functools
 import math
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from optionframe.functions import kernel
 from optionframe.functions.pricing import (
-    black_scholes,
     discount,
     forward_amplitude,
     inputs_valid,
     intrinsic_at_forward,
     side_sign,
+    with_black_scholes,
 )
 
+# The kernel travels with each job, so executors need not have this package
+# installed.
+cloudpickle.register_pickle_by_value(kernel)
+
 
 def _parallelism(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -73,7 +78,15 @@ def simulate(grid: DataFrame, key: list[str], n: int, seed: int = 0, shared: boo
         # At most ceil(n / BLOCK) rows: a bounded broadcast.
         block_ids = grid.sparkSession.range(blocks).withColumnRenamed("id", "_block")
         work = params.crossJoin(F.broadcast(block_ids))
-    work = work.repartition(_parallelism(grid), *[F.col(c) for c in key], F.col("_block"))
+    # Spread the (row, block) pairs over the cluster.  Each block gets its own
+    # share of partitions, so a task meets few blocks of shared draws, and
+    # rows are sorted by block so the kernel generates each block once.
+    per_block = max(1, _parallelism(grid) // blocks)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(per_block))
+    work = (work.withColumn("_part", F.col("_block") * per_block + spread)
+            .repartition(blocks * per_block, "_part")
+            .drop("_part")
+            .sortWithinPartitions("_block"))
 
     out_fields = [f for f in work.schema.fields if f.name not in kernel.PARAM_COLUMNS + ["_rkey"]]
     out_schema = T.StructType(out_fields + [
@@ -143,10 +156,8 @@ def independent_value(grid: DataFrame, n: int = 100, seed: int = 0) -> DataFrame
 
 def black_scholes_value(grid: DataFrame) -> DataFrame:
     """Closed-form price of every grid row: what the estimates converge to."""
-    sign = side_sign(F.col("option_type"))
-    bs = black_scholes(F.col("spot"), F.col("strike"), F.col("iv"), F.col("rate"), F.col("t"), sign)
-    return grid.select("request_id", "option_type", "row_no", "variation_no", "day", "t", "strike",
-                       bs.alias("bs_price"))
+    return with_black_scholes(grid, "bs_price").select(
+        "request_id", "option_type", "row_no", "variation_no", "day", "t", "strike", "bs_price")
 
 
 def valuation_with_error(grid: DataFrame, n: int = 10_000, seed: int = 0) -> DataFrame:
