@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from optionframe.operators import horizon, intake, market, matching, results, scenarios, valuation
-from optionframe.plans import chain, curves
+from optionframe.config import fresh_dir
+from optionframe.plans import chain, curves, runs
+from optionframe.sinks import files
 from optionframe.plans import scenarios as plan_scenarios
 from optionframe.sources.tables import read_table
 
@@ -136,13 +138,8 @@ def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final outcome of every request."""
-    validated = _validated(spark, data_dir)
-    valid = intake.valid_requests(validated)
-    spots = _spots(spark, data_dir)
-    matches = _matches(spark, data_dir)
-    unmatched = matching.unmatched_requests(valid, spots, matches)
-    return matching.request_intake(_parsed(spark, data_dir), validated, unmatched, matches)
+    """Final outcome of every request, written apart by status."""
+    return runs.run_request_intake(spark, data_dir, fresh_dir(spark, "request_intake"))
 
 
 def matched_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,10 +198,11 @@ def _intake(spark, data_dir):
 def chain_valuation(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
     """Prices of every matched contract for each day before the requested expiry.
 
-    This returns the price table only; ``plans.chain_job.run_chain_valuation``
-    also writes the request outcomes, chain snapshots and result files.
+    Runs the whole job into a new folder under the checkpoint root: request
+    outcomes by status, current chain snapshots, the price table and the
+    result CSVs (see ``plans.runs``); returns the stored prices.
     """
-    return chain.chain_valuation(_contracts(spark, data_dir), n, seed)
+    return runs.run_chain_valuation(spark, data_dir, fresh_dir(spark, "chain_valuation"), n, seed)
 
 
 def request_summary(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
@@ -241,8 +239,9 @@ def scenario_grid(spark: SparkSession, data_dir: str, shock_set: str = "base") -
 
 
 def call_put_curve(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 0) -> DataFrame:
-    """Each valued spec as call and put for every day through expiry."""
-    return curves.call_put_curve(_specs(spark, data_dir), n, seed).select(*curves.CURVE_COLUMNS)
+    """Each valued spec as call and put for every day through expiry, with price logs."""
+    curve = runs.run_call_put_curve(spark, data_dir, fresh_dir(spark, "call_put_curve"), n, seed)
+    return curve.select(*curves.CURVE_COLUMNS)
 
 
 def parity_check(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 0) -> DataFrame:
@@ -253,16 +252,18 @@ def parity_check(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int
 def scenario_valuation(spark: SparkSession, data_dir: str, shock_set: str = "base",
                        n_call: int = 1_000_000, n_put: int = 10_000_000,
                        seed: int = 0) -> DataFrame:
-    """Each valued spec under each scenario of a shock set, shared draws per side."""
-    return plan_scenarios.scenario_valuation(scenario_grid(spark, data_dir, shock_set),
-                                             n_call, n_put, seed)
+    """Each valued spec under each scenario of a shock set, shared draws per side,
+    with one report per spec."""
+    return runs.run_scenario_valuation(spark, data_dir, fresh_dir(spark, "scenario_valuation"),
+                                       shock_set, n_call, n_put, seed)
 
 
 def scenario_price_change(spark: SparkSession, data_dir: str, shock_set: str = "base",
                           n_call: int = 1_000_000, n_put: int = 10_000_000,
                           seed: int = 0) -> DataFrame:
     """Price change of each shifted scenario against scenario 0."""
-    valued = scenario_valuation(spark, data_dir, shock_set, n_call, n_put, seed)
+    grid = scenario_grid(spark, data_dir, shock_set)
+    valued = plan_scenarios.scenario_valuation(grid, n_call, n_put, seed)
     return plan_scenarios.scenario_price_change(valued)
 
 
@@ -344,3 +345,35 @@ def scenario_report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated prices of earlier price logs, numbered by run."""
     return results.price_log_scan(_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- file outputs
+
+def chain_snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the latest current chain per ticker and side; return the files as text rows."""
+    path = fresh_dir(spark, "chain_snapshots")
+    files.write_chain_snapshot(_current(spark, data_dir), path)
+    return files.read_chain_snapshot(spark, path)
+
+
+def result_csv_sink(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
+    """Write result CSVs of the chain valuation; return the files read back."""
+    out = fresh_dir(spark, "result_csv")
+    runs.run_chain_valuation(spark, data_dir, out, n, seed)
+    return files.read_results(spark, f"{out}/results")
+
+
+def scenario_report_sink(spark: SparkSession, data_dir: str, shock_set: str = "base",
+                         n_call: int = 1_000_000, n_put: int = 10_000_000,
+                         seed: int = 0) -> DataFrame:
+    """Write a scenario report per spec; return the files read back."""
+    out = fresh_dir(spark, "scenario_reports")
+    runs.run_scenario_valuation(spark, data_dir, out, shock_set, n_call, n_put, seed)
+    return files.read_scenario_reports(spark, f"{out}/reports")
+
+
+def price_log_sink(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 0) -> DataFrame:
+    """Append one run of curve prices to the price logs; return the logs read back."""
+    out = fresh_dir(spark, "price_logs")
+    runs.run_call_put_curve(spark, data_dir, out, n, seed)
+    return files.read_price_logs(spark, f"{out}/logs")
