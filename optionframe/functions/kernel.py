@@ -13,6 +13,8 @@ uniforms in (0, 1), and the Box-Muller (1958) transform gives one normal.
 
 from __future__ import annotations
 
+import sys
+import types
 from collections import OrderedDict
 
 import numpy as np
@@ -66,45 +68,139 @@ def block_size(n: int, block: int) -> int:
     return max(0, min(BLOCK, n - block * BLOCK))
 
 
-_SORTED_CACHE: OrderedDict = OrderedDict()
-_CACHE_ENTRIES = 8
+def _process_cache() -> OrderedDict:
+    """A cache that lives as long as the Python worker process.
 
+    The kernel module is shipped to executors by value, so its own globals
+    are rebuilt for every task; the cache is kept on an entry of
+    ``sys.modules`` instead, which reused workers keep between tasks.
+    """
+    holder = sys.modules.get(_CACHE_HOLDER)
+    if holder is None:
+        holder = types.ModuleType(_CACHE_HOLDER)
+        holder.entries = OrderedDict()
+        sys.modules[_CACHE_HOLDER] = holder
+    return holder.entries
+
+
+_CACHE_HOLDER = "optionframe_draw_cache"
+_CACHE_ENTRIES = 24
+
+# Binned summation of exp(v * z) over sorted draws: bin width and the order of
+# the Taylor expansion of exp(v * (z - centre)) inside a bin.  With
+# |v * (z - centre)| <= v * 2^-11 the truncation error is below double
+# rounding for any v up to _BIN_MAX_VOL; larger v falls back to direct sums.
+_BIN_WIDTH = 2.0 ** -10
+_BIN_ORDER = 6
+_BIN_MAX_VOL = 64.0
+_FACTORIALS = np.array([float(np.prod(np.arange(1, m + 1))) for m in range(_BIN_ORDER + 1)])
+
+
+class SortedDraws:
+    """One segment of shared draws, sorted, with per-bin power moments.
+
+    For a row the payoff is positive on one side of a threshold, so its sums
+    need Sum exp(v z) and Sum exp(2 v z) over a tail of the sorted draws.
+    Whole bins contribute exp(v c_b) * Sum_m v^m / m! * P_m(b), where
+    P_m(b) = Sum over the bin of (z - c_b)^m; the bin that holds the
+    threshold is summed draw by draw.  This is the same sum as over every
+    draw, to rounding, at a cost of one exponential per bin.
+    """
+
+    def __init__(self, z: np.ndarray):
+        self.z = z
+        self.n = len(z)
+        first = np.floor(z[0] / _BIN_WIDTH) if self.n else 0.0
+        idx = (np.floor(z / _BIN_WIDTH) - first).astype(np.int64)
+        nbins = int(idx[-1]) + 1 if self.n else 0
+        self.first = first
+        self.centres = (first + np.arange(nbins) + 0.5) * _BIN_WIDTH
+        self.starts = np.searchsorted(idx, np.arange(nbins + 1), side="left")
+        moments = np.zeros((_BIN_ORDER + 1, nbins))
+        if self.n:
+            d = z - self.centres[idx]
+            occupied = np.flatnonzero(np.diff(self.starts) > 0)
+            power = np.ones_like(d)
+            for m in range(_BIN_ORDER + 1):
+                moments[m, occupied] = np.add.reduceat(power, self.starts[occupied])
+                power = power * d
+        self.moments = moments
+
+    def _bin_of(self, x: float) -> int:
+        b = int(np.floor(x / _BIN_WIDTH) - self.first)
+        return min(max(b, 0), len(self.centres))
 
-def sorted_block(seed: int, block: int, n: int) -> np.ndarray:
-    """The shared draws of one block, sorted; cached per Python worker."""
+    def _binned(self, v: float, lo: int, hi: int):
+        """Sum exp(v z) and Sum exp(2 v z) over whole bins lo..hi-1."""
+        if hi <= lo:
+            return 0.0, 0.0
+        w = np.exp(v * self.centres[lo:hi])
+        powers = v ** np.arange(_BIN_ORDER + 1) / _FACTORIALS
+        powers2 = (2.0 * v) ** np.arange(_BIN_ORDER + 1) / _FACTORIALS
+        block = self.moments[:, lo:hi]
+        return float(np.dot(w, powers @ block)), float(np.dot(w * w, powers2 @ block))
+
+    def tail_sums(self, v: float, threshold: float, upper: bool):
+        """Count, Sum exp(v z) and Sum exp(2 v z) over draws above (or below) threshold."""
+        z = self.z
+        if upper:
+            cut = int(np.searchsorted(z, threshold, side="right"))
+            count = self.n - cut
+            if v > _BIN_MAX_VOL or count < 8 * max(1, len(self.centres) - self._bin_of(threshold)):
+                e = np.exp(v * z[cut:])
+                return count, float(e.sum()), float(np.dot(e, e))
+            b = self._bin_of(threshold) + 1
+            edge = int(self.starts[b]) if b <= len(self.centres) else self.n
+            e = np.exp(v * z[cut:edge])
+            s, s2 = self._binned(v, b, len(self.centres))
+            return count, float(e.sum()) + s, float(np.dot(e, e)) + s2
+        cut = int(np.searchsorted(z, threshold, side="left"))
+        count = cut
+        if v > _BIN_MAX_VOL or count < 8 * max(1, self._bin_of(threshold)):
+            e = np.exp(v * z[:cut])
+            return count, float(e.sum()), float(np.dot(e, e))
+        b = self._bin_of(threshold)
+        edge = int(self.starts[b])
+        e = np.exp(v * z[edge:cut])
+        s, s2 = self._binned(v, 0, b)
+        return count, float(e.sum()) + s, float(np.dot(e, e)) + s2
+
+    def payoff_sums(self, amp: float, vol: float, strike: float, sign: float):
+        """Sum of payoffs and of squared payoffs of one row over these draws.
+
+        On the in-the-money side p = sign * (amp * e - strike) with
+        e = exp(vol * z), so Sum p and Sum p^2 follow from the count,
+        Sum e and Sum e^2.
+        """
+        threshold = np.log(strike / amp) / vol
+        count, se, se2 = self.tail_sums(vol, threshold, upper=sign > 0)
+        s1 = sign * (amp * se - strike * count)
+        s2 = amp * amp * se2 - 2.0 * amp * strike * se + strike * strike * count
+        return max(s1, 0.0), max(s2, 0.0)
+
+
+def sorted_block(seed: int, block: int, n: int) -> SortedDraws:
+    """The shared draws of one block, sorted and binned; cached per worker."""
     count = block_size(n, block)
-    cache_key = (seed, block, count)
-    hit = _SORTED_CACHE.get(cache_key)
+    cache = _process_cache()
+    key = ("block", seed, block, count)
+    hit = cache.get(key)
     if hit is None:
-        hit = np.sort(normals(stream_key(seed), block * BLOCK, count))
-        _SORTED_CACHE[cache_key] = hit
-        while len(_SORTED_CACHE) > _CACHE_ENTRIES:
-            _SORTED_CACHE.popitem(last=False)
+        hit = SortedDraws(np.sort(normals(stream_key(seed), block * BLOCK, count)))
+        cache[key] = hit
+        while len(cache) > _CACHE_ENTRIES:
+            cache.popitem(last=False)
     else:
-        _SORTED_CACHE.move_to_end(cache_key)
+        cache.move_to_end(key)
     return hit
 
 
-def _shared_sums(z: np.ndarray, amp, vol, strike, sign):
-    """Payoff sums over sorted shared draws ``z`` for each row.
-
-    Only draws in the money are evaluated: a call pays when z is above
-    ln(strike / amp) / vol, a put when it is below, and the sorted draws turn
-    that set into one slice.
-    """
+def _shared_sums(draws: SortedDraws, amp, vol, strike, sign):
+    """Payoff sums of each row over one block of shared draws."""
     s1 = np.zeros(len(amp))
     s2 = np.zeros(len(amp))
-    thresholds = np.log(strike / amp) / vol
     for i in range(len(amp)):
-        if sign[i] > 0:
-            zs = z[np.searchsorted(z, thresholds[i], side="right"):]
-            p = amp[i] * np.exp(vol[i] * zs) - strike[i]
-        else:
-            zs = z[:np.searchsorted(z, thresholds[i], side="left")]
-            p = strike[i] - amp[i] * np.exp(vol[i] * zs)
-        p = np.maximum(p, 0.0)
-        s1[i] = p.sum()
-        s2[i] = np.dot(p, p)
+        s1[i], s2[i] = draws.payoff_sums(amp[i], vol[i], strike[i], sign[i])
     return s1, s2
 
 
@@ -141,8 +237,8 @@ def payoff_sums(batches, n: int, seed: int, shared: bool):
         for b in np.unique(blocks[ok]):
             idx = np.flatnonzero(ok & (blocks == b))
             if shared:
-                z = sorted_block(seed, int(b), n)
-                r1, r2 = _shared_sums(z, amp[idx], vol[idx], strike[idx], sign[idx])
+                draws = sorted_block(seed, int(b), n)
+                r1, r2 = _shared_sums(draws, amp[idx], vol[idx], strike[idx], sign[idx])
             else:
                 keys = pdf["_rkey"].to_numpy(dtype=np.int64)[idx].view(np.uint64)
                 r1, r2 = _independent_sums(keys, int(b) * BLOCK, block_size(n, int(b)),
@@ -158,3 +254,66 @@ def payoff_sums(batches, n: int, seed: int, shared: bool):
 def payoff_sums_frame(pdf: pd.DataFrame, n: int, seed: int, shared: bool) -> pd.DataFrame:
     """``payoff_sums`` on one pandas frame (for tests and local checks)."""
     return next(payoff_sums(iter([pdf]), n, seed, shared))
+
+
+# ---------------------------------------------------------------- convergence
+
+def convergence_counts(start: int = 1000, levels: int = 14) -> list[int]:
+    """Draw counts tried in turn: start * 2^k for k = 0..levels-1."""
+    return [start * 2 ** k for k in range(levels)]
+
+
+def sorted_segments(seed: int, counts: tuple[int, ...]) -> list[SortedDraws]:
+    """The shared stream cut at the given counts, each new segment sorted.
+
+    Segment k holds draws counts[k-1]..counts[k]-1, so the first counts[k]
+    draws are exactly segments 0..k.  Cached per worker.
+    """
+    cache = _process_cache()
+    key = ("segments", seed, counts)
+    hit = cache.get(key)
+    if hit is None:
+        skey = stream_key(seed)
+        bounds = (0,) + counts
+        hit = [SortedDraws(np.sort(normals(skey, lo, hi - lo)))
+               for lo, hi in zip(bounds[:-1], bounds[1:])]
+        cache[key] = hit
+    return hit
+
+
+def converge(batches, seed: int, target: float, counts: tuple[int, ...]):
+    """mapInPandas body: raise each row's draw count through ``counts`` until
+    the standard error of its price is at most ``target``.
+
+    Adds ``_n`` (count used), ``_s1`` and ``_s2`` (payoff sums over the first
+    ``_n`` shared draws).  Work per row is the count it ends at.
+    """
+    segments = None
+    for pdf in batches:
+        rows = len(pdf)
+        n_used = np.zeros(rows, dtype=np.int64)
+        s1_out = np.zeros(rows)
+        s2_out = np.zeros(rows)
+        ok = pdf["_ok"].to_numpy(dtype=bool)
+        if ok.any() and segments is None:
+            segments = sorted_segments(seed, counts)
+        amp = pdf["_amp"].to_numpy(dtype=np.float64)
+        vol = pdf["_vol"].to_numpy(dtype=np.float64)
+        strike = pdf["_strike"].to_numpy(dtype=np.float64)
+        sign = pdf["_sign"].to_numpy(dtype=np.float64)
+        disc = pdf["_disc"].to_numpy(dtype=np.float64)
+        for i in np.flatnonzero(ok):
+            s1 = s2 = 0.0
+            for draws, n in zip(segments, counts):
+                a, b = draws.payoff_sums(amp[i], vol[i], strike[i], sign[i])
+                s1 += a
+                s2 += b
+                var = max(0.0, (s2 - s1 * s1 / n) / (n - 1))
+                if disc[i] * np.sqrt(var / n) <= target:
+                    break
+            n_used[i], s1_out[i], s2_out[i] = n, s1, s2
+        out = pdf.drop(columns=[c for c in PARAM_COLUMNS + ["_disc"] if c in pdf.columns])
+        out["_n"] = n_used
+        out["_s1"] = s1_out
+        out["_s2"] = s2_out
+        yield out

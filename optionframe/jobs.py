@@ -377,3 +377,9 @@ def price_log_sink(spark: SparkSession, data_dir: str, n: int = 10_000, seed: in
     out = fresh_dir(spark, "price_logs")
     runs.run_call_put_curve(spark, data_dir, out, n, seed)
     return files.read_price_logs(spark, f"{out}/logs")
+
+
+def convergence_run(spark: SparkSession, data_dir: str, target: float = 0.005,
+                    seed: int = 0) -> DataFrame:
+    """Draw counts doubled from 1,000 per grid row until the standard error meets the target."""
+    return valuation.convergence_run(_grid(spark, data_dir), target, seed)

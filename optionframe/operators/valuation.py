@@ -167,3 +167,60 @@ def valuation_with_error(grid: DataFrame, n: int = 10_000, seed: int = 0) -> Dat
     return priced.select("request_id", "option_type", "row_no", "variation_no", "day", "price",
                          "std_error", (F.col("price") - half).alias("ci_low"),
                          (F.col("price") + half).alias("ci_high"))
+
+
+CONVERGENCE_COLUMNS = ["request_id", "option_type", "row_no", "variation_no", "day", "n_used",
+                       "price", "std_error", "converged"]
+
+
+def convergence_run(grid: DataFrame, target: float = 0.005, seed: int = 0,
+                    start: int = 1000, levels: int = 14) -> DataFrame:
+    """Raise each row's draw count (start, 2*start, ... up to start * 2^(levels-1))
+    until its standard error is at most ``target``.
+
+    Counts are prefixes of one shared stream, so each level only adds the new
+    draws: a row costs the count it stops at, never the sum of all levels.
+    ``n_used`` is the first count meeting the target, or the cap with
+    ``converged`` false.  Rows with invalid inputs get NULLs; zero volatility
+    converges at once with the exact price.
+    """
+    counts = tuple(kernel.convergence_counts(start, levels))
+    spot, strike, iv, rate, t = (F.col(c) for c in ("spot", "strike", "iv", "rate", "t"))
+    sign = side_sign(F.col("option_type"))
+    valid = F.coalesce(inputs_valid(spot, strike, iv, rate, t) & sign.isNotNull(), F.lit(False))
+    params = grid.select(
+        *GRID_KEY, "spot", "strike", "iv", "rate", "t",
+        forward_amplitude(spot, iv, rate, t).alias("_amp"),
+        (iv * F.sqrt(t)).alias("_vol"),
+        strike.alias("_strike"),
+        sign.alias("_sign"),
+        F.lit(0).cast("long").alias("_block"),
+        discount(rate, t).alias("_disc"),
+        (valid & (iv > 0)).alias("_ok"),
+    ).repartition(_parallelism(grid), *[F.col(c) for c in GRID_KEY])
+    out_fields = [f for f in params.schema.fields if f.name not in kernel.PARAM_COLUMNS + ["_disc"]]
+    out_schema = T.StructType(out_fields + [
+        T.StructField("_n", T.LongType()),
+        T.StructField("_s1", T.DoubleType()),
+        T.StructField("_s2", T.DoubleType()),
+    ])
+    body = functools.partial(kernel.converge, seed=seed, target=target, counts=counts)
+    sums = params.mapInPandas(body, out_schema)
+    n = F.col("_n").cast("double")
+    disc = discount(rate, t)
+    mc_se = disc * F.sqrt(F.greatest(F.lit(0.0), (F.col("_s2") - F.col("_s1") * F.col("_s1") / n)
+                                     / (n - 1)) / n)
+    zero_vol = iv == 0
+    n_used = (F.when(~valid, F.lit(None).cast("long"))
+              .when(zero_vol, F.lit(counts[0]).cast("long"))
+              .otherwise(F.col("_n")))
+    price = (F.when(~valid, F.lit(None).cast("double"))
+             .when(zero_vol, intrinsic_at_forward(spot, strike, rate, t, sign))
+             .otherwise(disc * F.col("_s1") / n))
+    std_error = (F.when(~valid, F.lit(None).cast("double"))
+                 .when(zero_vol, F.lit(0.0))
+                 .otherwise(mc_se))
+    return (sums.select(*GRID_KEY, n_used.alias("n_used"), price.alias("price"),
+                        std_error.alias("std_error"))
+            .withColumn("converged", F.coalesce(F.col("std_error") <= F.lit(target), F.lit(False)))
+            .select(*CONVERGENCE_COLUMNS))
