@@ -43,21 +43,25 @@ def normalise_side(c):
             .when(s.isin("call", "put", "both"), s))
 
 
-def parse_requests(raw: DataFrame) -> DataFrame:
-    """One typed row per distinct request id.
+def parse_request_rows(raw: DataFrame) -> DataFrame:
+    """Typed fields of each request row, without removing repeated copies.
 
     The valuation date is the UTC date on which the request was made.
     """
-    return (raw.dropDuplicates(["request_id"])
-            .select(
-                "request_id",
-                "requested_at",
-                utc_date(F.col("requested_at")).alias("valuation_date"),
-                normalise_ticker(F.col("ticker")).alias("ticker"),
-                normalise_side(F.col("side")).alias("side"),
-                (parse_decimal(F.col("rate_pct")) / 100.0).alias("rate"),
-                parse_dmy_date(F.col("expiry_text")).alias("requested_expiry"),
-            ))
+    return raw.select(
+        "request_id",
+        "requested_at",
+        utc_date(F.col("requested_at")).alias("valuation_date"),
+        normalise_ticker(F.col("ticker")).alias("ticker"),
+        normalise_side(F.col("side")).alias("side"),
+        (parse_decimal(F.col("rate_pct")) / 100.0).alias("rate"),
+        parse_dmy_date(F.col("expiry_text")).alias("requested_expiry"),
+    )
+
+
+def parse_requests(raw: DataFrame) -> DataFrame:
+    """One typed row per distinct request id (repeated copies count once)."""
+    return parse_request_rows(raw.dropDuplicates(["request_id"]))
 
 
 def request_status(c=F.col) -> "F.Column":
