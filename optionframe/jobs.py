@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from optionframe.operators import horizon, intake, market, matching, results, scenarios, valuation
 from optionframe.config import fresh_dir
-from optionframe.plans import chain, curves, runs
+from optionframe.plans import chain, curves, daily, history, late_data, runs
 from optionframe.sinks import files
 from optionframe.plans import scenarios as plan_scenarios
 from optionframe.sources.tables import read_table
@@ -383,3 +383,26 @@ def convergence_run(spark: SparkSession, data_dir: str, target: float = 0.005,
                     seed: int = 0) -> DataFrame:
     """Draw counts doubled from 1,000 per grid row until the standard error meets the target."""
     return valuation.convergence_run(_grid(spark, data_dir), target, seed)
+
+
+# ---------------------------------------------------------------- standing tables and daily runs
+
+def price_history_upsert(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
+    """Chain valuation prices merged into a standing table, latest request winning."""
+    table = fresh_dir(spark, "price_history")
+    prices = chain.chain_valuation(_contracts(spark, data_dir), n, seed)
+    history.upsert_price_history(prices, _parsed(spark, data_dir), table)
+    return history.read_price_history(spark, table)
+
+
+def daily_chain_valuation(spark: SparkSession, data_dir: str, first_date=None, last_date=None,
+                          n: int = 100, seed: int = 0) -> DataFrame:
+    """Chain valuation run date by date into date partitions."""
+    return daily.run_daily_chain_valuation(spark, data_dir, fresh_dir(spark, "daily_chain_valuation"),
+                                           first_date, last_date, n, seed)
+
+
+def late_data_revaluation(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
+    """Requests re-valued after a later quote correction or chain re-download."""
+    return late_data.late_data_revaluation(read_table(spark, data_dir, "pricing_requests"),
+                                           _quotes(spark, data_dir), _chain(spark, data_dir), n, seed)
