@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from optionframe.operators.matching import MATCHED_CONTRACTS_SQL
+
 DAYS_PER_YEAR = 365.0
 
 GRID_COLUMNS = [
@@ -62,3 +64,22 @@ def result_order(grid: DataFrame) -> DataFrame:
          .orderBy("row_no", "variation_no", "day"))
     return grid.select("request_id", "option_type", "row_no", "variation_no", "day",
                        F.row_number().over(w).cast("long").alias("seq"))
+
+
+# Reference SQL (DuckDB) for the grid of matched contracts, expiry day included.
+
+HORIZON_EXPAND_SQL = f"""
+WITH m AS ({MATCHED_CONTRACTS_SQL}),
+d AS (SELECT *, unnest(generate_series(1, CAST(requested_expiry - valuation_date AS BIGINT))) AS day
+      FROM m WHERE requested_expiry - valuation_date >= 1)
+SELECT request_id, option_type, row_no, 0 AS variation_no, 'Original' AS variation, day,
+  day / 365 AS t, CAST(valuation_date + CAST(day AS INTEGER) AS DATE) AS date, strike, iv, spot, rate
+FROM d
+"""
+
+# Reference SQL (DuckDB) for the file order of grid rows.
+RESULT_ORDER_SQL = f"""
+SELECT request_id, option_type, row_no, variation_no, day,
+  row_number() OVER (PARTITION BY request_id, option_type ORDER BY row_no, variation_no, day) AS seq
+FROM ({HORIZON_EXPAND_SQL}) AS g
+"""

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optionframe.functions.parsing import round_volatility
-from optionframe.operators.intake import PARSED_REQUEST_COLUMNS
+from optionframe.operators.intake import (
+    PARSED_REQUEST_COLUMNS,
+    PARSED_REQUESTS_SQL,
+    VALIDATED_REQUESTS_SQL,
+)
+from optionframe.operators.market import CURRENT_CHAIN_SQL, LATEST_OPEN_QUOTE_SQL
 
 SPOT_COLUMNS = ["request_id", "ticker", "valuation_date", "side", "rate", "requested_expiry", "spot"]
 
@@ -122,3 +127,89 @@ def matched_contracts(matches: DataFrame, spots: DataFrame) -> DataFrame:
     return (matches.join(quoted, "request_id", "inner")
             .withColumn("iv", round_volatility(F.col("iv")))
             .select(*CONTRACT_COLUMNS))
+
+
+# Reference SQL (DuckDB), used to test the matching operators.
+
+VALID_REQUESTS_SQL = f"SELECT * FROM ({VALIDATED_REQUESTS_SQL}) AS v WHERE status = 'ok'"
+
+# Valid requests with the usable current open of their ticker-day as spot.
+SPOT_JOIN_SQL = f"""
+SELECT v.request_id, v.ticker, v.valuation_date, v.side, v.rate, v.requested_expiry, q.open AS spot
+FROM ({VALID_REQUESTS_SQL}) AS v
+JOIN ({LATEST_OPEN_QUOTE_SQL}) AS q
+  ON q.ticker = v.ticker AND q.quote_date = v.valuation_date AND q.usable
+"""
+
+# Chain rows at the first listed expiry on or after the requested one.
+EXPIRY_ASOF_JOIN_SQL = f"""
+WITH s AS (
+  SELECT request_id, ticker, valuation_date, requested_expiry,
+         unnest(CASE WHEN side = 'both' THEN ['call', 'put'] ELSE [side] END) AS option_type
+  FROM ({VALID_REQUESTS_SQL}) AS v WHERE ticker IS NOT NULL),
+c AS ({CURRENT_CHAIN_SQL}),
+m AS (
+  SELECT s.request_id, s.option_type, min(c.expiry) AS expiry
+  FROM s JOIN c ON c.ticker = s.ticker AND c.snapshot_date = s.valuation_date
+               AND c.option_type = s.option_type AND c.expiry >= s.requested_expiry
+  GROUP BY s.request_id, s.option_type)
+SELECT m.request_id, m.option_type, c.row_no, s.ticker, s.requested_expiry, m.expiry,
+       c.contract_symbol, c.strike, c.iv
+FROM m JOIN s ON s.request_id = m.request_id AND s.option_type = m.option_type
+JOIN c ON c.ticker = s.ticker AND c.snapshot_date = s.valuation_date
+      AND c.option_type = m.option_type AND c.expiry = m.expiry
+"""
+
+# Valid requests without a usable quote, then without any matched side.
+UNMATCHED_REQUESTS_SQL = f"""
+WITH v AS ({VALID_REQUESTS_SQL}), sp AS ({SPOT_JOIN_SQL}), mt AS ({EXPIRY_ASOF_JOIN_SQL})
+SELECT request_id, ticker, valuation_date, side,
+  CASE WHEN request_id NOT IN (SELECT request_id FROM sp) THEN 'no_quote' ELSE 'no_chain' END AS status
+FROM v
+WHERE request_id NOT IN (SELECT request_id FROM sp) OR request_id NOT IN (SELECT request_id FROM mt)
+"""
+
+# Final outcome per request with matched expiries per side.
+REQUEST_INTAKE_SQL = f"""
+WITH val AS ({VALIDATED_REQUESTS_SQL}), u AS ({UNMATCHED_REQUESTS_SQL}), mt AS ({EXPIRY_ASOF_JOIN_SQL}),
+e AS (
+  SELECT request_id, min(CASE WHEN option_type = 'call' THEN expiry END) AS call_expiry,
+         min(CASE WHEN option_type = 'put' THEN expiry END) AS put_expiry
+  FROM mt GROUP BY request_id),
+f AS (
+  SELECT val.*, CASE WHEN val.status <> 'ok' THEN val.status WHEN u.status IS NOT NULL THEN u.status
+                     ELSE 'ok' END AS final_status
+  FROM val LEFT JOIN u ON u.request_id = val.request_id)
+SELECT f.request_id, f.valuation_date, f.ticker, f.side, f.rate, f.requested_expiry,
+  f.final_status AS status,
+  CASE WHEN f.final_status = 'ok' THEN e.call_expiry END AS call_expiry,
+  CASE WHEN f.final_status = 'ok' THEN e.put_expiry END AS put_expiry
+FROM f LEFT JOIN e ON e.request_id = f.request_id
+"""
+
+# Matched chain rows of quoted requests, with spot, rate and rounded volatility.
+MATCHED_CONTRACTS_SQL = f"""
+WITH sp AS ({SPOT_JOIN_SQL}), mt AS ({EXPIRY_ASOF_JOIN_SQL})
+SELECT mt.request_id, mt.option_type, mt.row_no, mt.ticker, sp.valuation_date, mt.requested_expiry,
+  mt.expiry, mt.contract_symbol, mt.strike,
+  CASE WHEN isfinite(mt.iv) THEN CAST(round(CAST(CAST(mt.iv AS VARCHAR) AS DECIMAL(38, 18)), 4) AS DOUBLE) END AS iv,
+  sp.spot, sp.rate
+FROM mt JOIN sp ON sp.request_id = mt.request_id
+"""
+
+# Per ticker-day coverage of market data and requests.
+MARKET_DATA_COVERAGE_SQL = f"""
+WITH q AS ({LATEST_OPEN_QUOTE_SQL}), c AS ({CURRENT_CHAIN_SQL}),
+k AS (SELECT ticker, quote_date AS day FROM open_quotes UNION SELECT ticker, snapshot_date FROM option_chain),
+dl AS (SELECT ticker, snapshot_date AS day, count(DISTINCT fetched_at) AS n FROM option_chain GROUP BY ALL),
+cur AS (SELECT ticker, snapshot_date AS day, count(*) AS n, count(DISTINCT expiry) AS ex FROM c GROUP BY ALL),
+rq AS (SELECT ticker, valuation_date AS day, count(DISTINCT request_id) AS n
+       FROM ({PARSED_REQUESTS_SQL}) AS p WHERE ticker IS NOT NULL GROUP BY ALL)
+SELECT k.ticker, k.day, coalesce(q.usable, false) AS has_quote, coalesce(dl.n, 0) AS downloads,
+  coalesce(cur.n, 0) AS current_rows, coalesce(cur.ex, 0) AS expiries, coalesce(rq.n, 0) AS requests
+FROM k
+LEFT JOIN q ON q.ticker = k.ticker AND q.quote_date = k.day
+LEFT JOIN dl ON dl.ticker = k.ticker AND dl.day = k.day
+LEFT JOIN cur ON cur.ticker = k.ticker AND cur.day = k.day
+LEFT JOIN rq ON rq.ticker = k.ticker AND rq.day = k.day
+"""

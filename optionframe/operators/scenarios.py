@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from optionframe.operators.horizon import expand_days, variation_label
+from optionframe.operators.intake import SPEC_INTAKE_SQL
 from optionframe.sources.tables import SHOCK_STEPS
 
 SHIFTS = (("strike", "d_strike", "c_strike"), ("iv", "d_iv", "c_iv"),
@@ -101,3 +102,21 @@ FROM shock_steps
 WINDOW w AS (PARTITION BY shock_set ORDER BY step),
        p AS (PARTITION BY shock_set ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
+
+# Reference SQL (DuckDB) for valued specs shifted by the scenarios of the 'base' set.
+SCENARIO_APPLY_SQL = f"""
+WITH s AS (SELECT * FROM ({SPEC_INTAKE_SQL}) AS i WHERE status IN ('ok', 'bad_inputs')),
+l AS (SELECT * FROM ({SCENARIO_LADDER_SQL}) AS x WHERE shock_set = 'base')
+SELECT s.spec_id, l.variation_no, l.variation, s.option_type, s.spot + l.c_spot AS spot,
+  s.strike + l.c_strike AS strike, s.iv + l.c_iv AS iv, s.rate + l.c_rate AS rate, s.start_date, s.days
+FROM s CROSS JOIN l
+"""
+
+# Reference SQL (DuckDB) for the scenario grid of the 'base' set.
+SCENARIO_GRID_SQL = f"""
+WITH a AS ({SCENARIO_APPLY_SQL}),
+d AS (SELECT *, unnest(generate_series(1, CAST(days AS BIGINT))) AS day FROM a WHERE days >= 1)
+SELECT spec_id, variation_no, day, variation, option_type, day / 365 AS t,
+  CAST(start_date + CAST(day AS INTEGER) AS DATE) AS date, spot, strike, iv, rate
+FROM d
+"""

@@ -142,7 +142,7 @@ def read_results(spark: SparkSession, path: str) -> DataFrame:
     side = F.lower(F.regexp_extract(F.col("file"), r"^(.*)_MC_(Call|Put)_Result\.csv$", 2))
     fields = F.split(F.col("line"), ",", -1)
     return lines.select(name.alias("ticker"), side.alias("option_type"), "line_no",
-                        *[F.element_at(fields, i + 1).alias(c)
+                        *[F.try_element_at(fields, F.lit(i + 1)).alias(c)
                           for i, c in enumerate(["date", "variation", "price", "strike"])])
 
 
@@ -167,7 +167,7 @@ def read_scenario_reports(spark: SparkSession, path: str) -> DataFrame:
     lines = _file_lines(spark, path)
     fields = F.split(F.col("line"), ",", -1)
     return lines.select(F.col("spec_id").cast("long").alias("spec_id"), "line_no",
-                        *[F.element_at(fields, i + 1).alias(c)
+                        *[F.try_element_at(fields, F.lit(i + 1)).alias(c)
                           for i, c in enumerate(["date", "variation", "price"])])
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
+from conftest import data_root
 from optionframe import jobs
-from optionframe.operators import intake, market, results, scenarios
+from optionframe.operators import horizon, intake, market, matching, results, scenarios
 
 CASES = [
     (jobs.request_parse, intake.PARSED_REQUESTS_SQL),
@@ -19,20 +20,40 @@ CASES = [
     (jobs.chain_side_filter, market.CHAIN_CALLS_SQL),
     (jobs.chain_project, market.CHAIN_PROJECT_SQL),
     (jobs.chain_count, market.CHAIN_COUNT_SQL),
+    (jobs.market_data_coverage, matching.MARKET_DATA_COVERAGE_SQL),
+    (jobs.spot_join, matching.SPOT_JOIN_SQL),
+    (jobs.expiry_asof_join, matching.EXPIRY_ASOF_JOIN_SQL),
+    (jobs.unmatched_requests, matching.UNMATCHED_REQUESTS_SQL),
+    (jobs.request_intake, matching.REQUEST_INTAKE_SQL),
+    (jobs.matched_contracts, matching.MATCHED_CONTRACTS_SQL),
+    (jobs.horizon_expand, horizon.HORIZON_EXPAND_SQL),
+    (jobs.result_order, horizon.RESULT_ORDER_SQL),
     (jobs.scenario_ladder, scenarios.SCENARIO_LADDER_SQL),
+    (jobs.scenario_apply, scenarios.SCENARIO_APPLY_SQL),
+    (jobs.scenario_grid, scenarios.SCENARIO_GRID_SQL),
     (jobs.result_scan, results.RESULT_SCAN_SQL),
     (jobs.result_header_filter, results.RESULT_HEADER_FILTER_SQL),
+    (jobs.result_project, results.RESULT_PROJECT_SQL),
+    (jobs.result_load, results.RESULT_PROJECT_SQL),
+    (jobs.result_load_legacy, results.RESULT_LOAD_LEGACY_SQL),
+    (jobs.result_views, results.RESULT_VIEWS_SQL),
+    (jobs.result_stats, results.RESULT_STATS_SQL),
+    (jobs.result_latest_per_ticker, results.RESULT_LATEST_PER_TICKER_SQL),
     (jobs.result_file_audit, results.RESULT_FILE_AUDIT_SQL),
+    (jobs.result_line_quarantine, results.RESULT_LINE_QUARANTINE_SQL),
+    (jobs.scenario_report_scan, results.SCENARIO_REPORT_SCAN_SQL),
+    (jobs.price_log_scan, results.PRICE_LOG_SCAN_SQL),
 ]
 
+IDS = [c[0].__name__ for c in CASES]
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+
+@pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_matches_reference_sql(spark, sf_mid, job, sql):
     assert_same_rows(job(spark, sf_mid), sf_mid, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:6], ids=[c[0].__name__ for c in CASES[:6]])
+@pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_matches_reference_sql_on_odd_rows(spark, job, sql):
-    from conftest import data_root
-    odd = f"{data_root()}/../odd" if not data_root().endswith("testdata") else f"{data_root()}/odd"
+    odd = f"{data_root()}/odd"
     assert_same_rows(job(spark, odd), odd, sql)
