@@ -86,97 +86,208 @@ def _process_cache() -> OrderedDict:
 _CACHE_HOLDER = "optionframe_draw_cache"
 _CACHE_ENTRIES = 24
 
-# Binned summation of exp(v * z) over sorted draws: bin width and the order of
-# the Taylor expansion of exp(v * (z - centre)) inside a bin.  With
-# |v * (z - centre)| <= v * 2^-11 the truncation error is below double
-# rounding for any v up to _BIN_MAX_VOL; larger v falls back to direct sums.
-_BIN_WIDTH = 2.0 ** -10
-_BIN_ORDER = 6
-_BIN_MAX_VOL = 64.0
+# Binned summation of exp(v * z) over sorted draws.  Bins come in levels of
+# widths 2^-1, 2^-4, 2^-7, ...; every bin splits into 8 bins of the next
+# level, and levels are added until the fullest bin of the finest level holds
+# at most _FINEST_DRAWS draws.  Inside a bin exp(v * z) = exp(v * c) * exp(v * (z - c)) is
+# expanded to order _BIN_ORDER; a row uses the coarsest level where
+# |v * (z - c)| <= _BIN_EPS, which keeps the truncation error (below 1e-18
+# relative, even for exp(2 v z)) far under double rounding.  Rows with v above _BIN_MAX_VOL are
+# summed draw by draw.
+_COARSEST_WIDTH = 0.5
+_MAX_LEVELS = 5
+_FINEST_DRAWS = 32
+_BIN_ORDER = 12
+_BIN_EPS = 0.1
+_BIN_MAX_VOL = 30.0
+_ROWS_PER_CHUNK = 1024
 _FACTORIALS = np.array([float(np.prod(np.arange(1, m + 1))) for m in range(_BIN_ORDER + 1)])
 
 
+class _Level:
+    """Bins of one width: centres, draw ranges and power moments, padded by
+    empty bins on both sides so lookups never leave the arrays (16 bins below
+    the coarsest level, where children of a neighbouring parent are read)."""
+
+    def __init__(self, z: np.ndarray, width: float, pad: int):
+        self.width = width
+        self.first = int(np.floor(z[0] / width)) - pad
+        last = int(np.floor(z[-1] / width)) + pad
+        nbins = last - self.first + 1
+        idx = np.floor(z / width).astype(np.int64) - self.first
+        self.centres = (np.arange(nbins) + self.first + 0.5) * width
+        self.starts = np.searchsorted(idx, np.arange(nbins + 1), side="left")
+        self.moments = np.zeros((_BIN_ORDER + 1, nbins))
+        d = z - self.centres[idx]
+        power = np.ones_like(d)
+        for m in range(_BIN_ORDER + 1):
+            self.moments[m] = np.bincount(idx, weights=power, minlength=nbins)
+            power = power * d
+        self.moments_by_bin = np.ascontiguousarray(self.moments.T)
+        self.widest = int(np.diff(self.starts).max()) if nbins else 0
+
+    def bin_of(self, x: np.ndarray) -> np.ndarray:
+        return np.floor(x / self.width).astype(np.int64) - self.first
+
+
+def _taylor(v: np.ndarray) -> np.ndarray:
+    """Rows of v^m / m! for m = 0.._BIN_ORDER."""
+    return v[:, None] ** np.arange(_BIN_ORDER + 1) / _FACTORIALS
+
+
+def _expand(coefficients: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    """Sum_m coefficients[r, m] * moments: (rows, M+1) with (M+1, bins) or
+    (rows, k, M+1) moments.
+
+    ``einsum`` without optimisation sums in a fixed order per element, so a
+    row's result does not depend on the other rows of the batch.
+    """
+    if moments.ndim == 2:
+        return np.einsum("rm,mk->rk", coefficients, moments)
+    return np.einsum("rm,rkm->rk", coefficients, moments)
+
+
 class SortedDraws:
-    """One segment of shared draws, sorted, with per-bin power moments.
-
-    For a row the payoff is positive on one side of a threshold, so its sums
-    need Sum exp(v z) and Sum exp(2 v z) over a tail of the sorted draws.
-    Whole bins contribute exp(v c_b) * Sum_m v^m / m! * P_m(b), where
-    P_m(b) = Sum over the bin of (z - c_b)^m; the bin that holds the
-    threshold is summed draw by draw.  This is the same sum as over every
-    draw, to rounding, at a cost of one exponential per bin.
+    """One segment of shared draws, sorted, with multi-level bin moments.
+
+    For a row the payoff is positive on one side of a threshold z*, so its
+    sums need the count, Sum exp(v z) and Sum exp(2 v z) over a tail of the
+    sorted draws.  The tail splits exactly into whole bins of a coarse level
+    beyond z*'s bin, then at each finer level the children of z*'s parent
+    bin beyond z*'s bin, then the draws of z*'s finest bin beyond z*.  Whole
+    bins contribute exp(v c) * Sum_m v^m / m! * P_m, P_m being the bin's
+    power moments.  This is the sum over every draw, to rounding, at a cost
+    of a few dozen exponentials per row, evaluated for many rows at once.
     """
 
     def __init__(self, z: np.ndarray):
         self.z = z
         self.n = len(z)
-        first = np.floor(z[0] / _BIN_WIDTH) if self.n else 0.0
-        idx = (np.floor(z / _BIN_WIDTH) - first).astype(np.int64)
-        nbins = int(idx[-1]) + 1 if self.n else 0
-        self.first = first
-        self.centres = (first + np.arange(nbins) + 0.5) * _BIN_WIDTH
-        self.starts = np.searchsorted(idx, np.arange(nbins + 1), side="left")
-        moments = np.zeros((_BIN_ORDER + 1, nbins))
-        if self.n:
-            d = z - self.centres[idx]
-            occupied = np.flatnonzero(np.diff(self.starts) > 0)
-            power = np.ones_like(d)
-            for m in range(_BIN_ORDER + 1):
-                moments[m, occupied] = np.add.reduceat(power, self.starts[occupied])
-                power = power * d
-        self.moments = moments
-
-    def _bin_of(self, x: float) -> int:
-        b = int(np.floor(x / _BIN_WIDTH) - self.first)
-        return min(max(b, 0), len(self.centres))
-
-    def _binned(self, v: float, lo: int, hi: int):
-        """Sum exp(v z) and Sum exp(2 v z) over whole bins lo..hi-1."""
-        if hi <= lo:
-            return 0.0, 0.0
-        w = np.exp(v * self.centres[lo:hi])
-        powers = v ** np.arange(_BIN_ORDER + 1) / _FACTORIALS
-        powers2 = (2.0 * v) ** np.arange(_BIN_ORDER + 1) / _FACTORIALS
-        block = self.moments[:, lo:hi]
-        return float(np.dot(w, powers @ block)), float(np.dot(w * w, powers2 @ block))
-
-    def tail_sums(self, v: float, threshold: float, upper: bool):
-        """Count, Sum exp(v z) and Sum exp(2 v z) over draws above (or below) threshold."""
+        self.levels = []
+        width = _COARSEST_WIDTH
+        while self.n and len(self.levels) < _MAX_LEVELS:
+            self.levels.append(_Level(z, width, 2 if not self.levels else 16))
+            if self.levels[-1].widest <= _FINEST_DRAWS:
+                break
+            width /= 8.0
+        self.widths = [level.width for level in self.levels]
+
+    # -- direct sums, for very large volatilities ---------------------------
+    def _direct(self, v, threshold, upper):
         z = self.z
         if upper:
             cut = int(np.searchsorted(z, threshold, side="right"))
-            count = self.n - cut
-            if v > _BIN_MAX_VOL or count < 8 * max(1, len(self.centres) - self._bin_of(threshold)):
-                e = np.exp(v * z[cut:])
-                return count, float(e.sum()), float(np.dot(e, e))
-            b = self._bin_of(threshold) + 1
-            edge = int(self.starts[b]) if b <= len(self.centres) else self.n
-            e = np.exp(v * z[cut:edge])
-            s, s2 = self._binned(v, b, len(self.centres))
-            return count, float(e.sum()) + s, float(np.dot(e, e)) + s2
+            e = np.exp(v * z[cut:])
+            return self.n - cut, float(e.sum()), float(np.dot(e, e))
         cut = int(np.searchsorted(z, threshold, side="left"))
-        count = cut
-        if v > _BIN_MAX_VOL or count < 8 * max(1, self._bin_of(threshold)):
-            e = np.exp(v * z[:cut])
-            return count, float(e.sum()), float(np.dot(e, e))
-        b = self._bin_of(threshold)
-        edge = int(self.starts[b])
-        e = np.exp(v * z[edge:cut])
-        s, s2 = self._binned(v, 0, b)
-        return count, float(e.sum()) + s, float(np.dot(e, e)) + s2
-
-    def payoff_sums(self, amp: float, vol: float, strike: float, sign: float):
-        """Sum of payoffs and of squared payoffs of one row over these draws.
+        e = np.exp(v * z[:cut])
+        return cut, float(e.sum()), float(np.dot(e, e))
+
+    @staticmethod
+    def _masked_sums(e, q1, q2, counts, keep):
+        count = np.where(keep, counts, 0.0).sum(axis=1)
+        s1 = np.where(keep, e * q1, 0.0).sum(axis=1)
+        s2 = np.where(keep, e * e * q2, 0.0).sum(axis=1)
+        return count, s1, s2
+
+    def _tail_binned(self, v, zs, upper, coarse):
+        """count, Sum e^{vz}, Sum e^{2vz} over the tail, rows sharing level ``coarse``."""
+        t1, t2 = _taylor(v), _taylor(2.0 * v)
+        top = self.levels[coarse]
+        # Coarse level: every bin beyond the threshold's bin.
+        t0 = top.bin_of(zs)
+        nb = len(top.centres)
+        keep = np.arange(nb) > t0[:, None] if upper else np.arange(nb) < t0[:, None]
+        e = np.exp(v[:, None] * top.centres)
+        count, s1, s2 = self._masked_sums(e, _expand(t1, top.moments), _expand(t2, top.moments),
+                                          top.moments[0], keep)
+        # Finer levels: the 8 children of the threshold's parent bin.
+        for lv in range(coarse + 1, len(self.levels)):
+            parent, level = self.levels[lv - 1], self.levels[lv]
+            children = (8 * (parent.bin_of(zs) + parent.first))[:, None] + np.arange(8) - level.first
+            t = level.bin_of(zs)[:, None]
+            keep = children > t if upper else children < t
+            mom = level.moments_by_bin[children]                  # (rows, 8, M+1)
+            e = np.exp(v[:, None] * level.centres[children])
+            c, a, b = self._masked_sums(e, _expand(t1, mom), _expand(t2, mom), mom[..., 0], keep)
+            count += c
+            s1 += a
+            s2 += b
+        # The draws of the threshold's finest bin on the in-the-money side, one
+        # by one: a ragged sum over exactly those draws, row by row.
+        finest = self.levels[-1]
+        fb = finest.bin_of(zs)
+        cut = np.searchsorted(self.z, zs, side="right" if upper else "left")
+        start = cut if upper else finest.starts[fb]
+        end = finest.starts[fb + 1] if upper else cut
+        lengths = np.maximum(end - start, 0)
+        total = int(lengths.sum())
+        if total:
+            offsets = np.cumsum(lengths) - lengths
+            flat = np.arange(total) - np.repeat(offsets, lengths) + np.repeat(start, lengths)
+            e = np.exp(np.repeat(v, lengths) * self.z[flat])
+            nonempty = lengths > 0
+            first = offsets[nonempty]
+            s1[nonempty] += np.add.reduceat(e, first)
+            s2[nonempty] += np.add.reduceat(e * e, first)
+            count += lengths
+        return count, s1, s2
+
+    def tail_sums_many(self, v: np.ndarray, threshold: np.ndarray, upper: np.ndarray):
+        """count, Sum exp(v z) and Sum exp(2 v z) over draws above (upper) or
+        below the threshold, for many rows."""
+        rows = len(v)
+        count = np.zeros(rows)
+        s1 = np.zeros(rows)
+        s2 = np.zeros(rows)
+        if self.n == 0 or rows == 0:
+            return count, s1, s2
+        # A threshold beyond the draws selects all or none of them; clipping it
+        # to just outside keeps every bin lookup inside the padded arrays.
+        zs = np.clip(threshold, self.z[0] - self.widths[-1], self.z[-1] + self.widths[-1])
+        level = np.full(rows, -1)
+        for lv in range(len(self.widths) - 1, -1, -1):
+            level = np.where(v * self.widths[lv] / 2.0 <= _BIN_EPS, lv, level)
+        level = np.where(v > _BIN_MAX_VOL, -1, level)
+        for lv in np.unique(level):
+            idx = np.flatnonzero(level == lv)
+            if lv < 0:
+                for i in idx:
+                    count[i], s1[i], s2[i] = self._direct(v[i], zs[i], bool(upper[i]))
+                continue
+            for side in (True, False):
+                part = idx[upper[idx] == side]
+                for lo in range(0, len(part), _ROWS_PER_CHUNK):
+                    chunk = part[lo:lo + _ROWS_PER_CHUNK]
+                    c, a, b = self._tail_binned(v[chunk], zs[chunk], side, int(lv))
+                    count[chunk], s1[chunk], s2[chunk] = c, a, b
+        return count, s1, s2
+
+    def payoff_sums_many(self, amp, vol, strike, sign):
+        """Sums of payoffs and of squared payoffs of many rows over these draws.
 
         On the in-the-money side p = sign * (amp * e - strike) with
         e = exp(vol * z), so Sum p and Sum p^2 follow from the count,
         Sum e and Sum e^2.
         """
-        threshold = np.log(strike / amp) / vol
-        count, se, se2 = self.tail_sums(vol, threshold, upper=sign > 0)
-        s1 = sign * (amp * se - strike * count)
-        s2 = amp * amp * se2 - 2.0 * amp * strike * se + strike * strike * count
-        return max(s1, 0.0), max(s2, 0.0)
+        amp = np.asarray(amp, dtype=np.float64)
+        vol = np.asarray(vol, dtype=np.float64)
+        strike = np.asarray(strike, dtype=np.float64)
+        sign = np.asarray(sign, dtype=np.float64)
+        with np.errstate(divide="ignore", over="ignore", invalid="ignore"):
+            threshold = np.log(strike / amp) / vol
+            bad = np.isnan(threshold)
+            count, se, se2 = self.tail_sums_many(vol, np.where(bad, 0.0, threshold), sign > 0)
+            s1 = sign * (amp * se - strike * count)
+            s2 = amp * amp * se2 - 2.0 * amp * strike * se + strike * strike * count
+        s1 = np.where(bad, np.nan, np.maximum(s1, 0.0))
+        s2 = np.where(bad, np.nan, np.maximum(s2, 0.0))
+        return s1, s2
+
+    def payoff_sums(self, amp: float, vol: float, strike: float, sign: float):
+        """``payoff_sums_many`` for one row."""
+        s1, s2 = self.payoff_sums_many([amp], [vol], [strike], [sign])
+        return float(s1[0]), float(s2[0])
 
 
 def sorted_block(seed: int, block: int, n: int) -> SortedDraws:
@@ -197,11 +308,7 @@ def sorted_block(seed: int, block: int, n: int) -> SortedDraws:
 
 def _shared_sums(draws: SortedDraws, amp, vol, strike, sign):
     """Payoff sums of each row over one block of shared draws."""
-    s1 = np.zeros(len(amp))
-    s2 = np.zeros(len(amp))
-    for i in range(len(amp)):
-        s1[i], s2[i] = draws.payoff_sums(amp[i], vol[i], strike[i], sign[i])
-    return s1, s2
+    return draws.payoff_sums_many(amp, vol, strike, sign)
 
 
 def _independent_sums(keys, start, count, amp, vol, strike, sign):
@@ -286,34 +393,37 @@ def converge(batches, seed: int, target: float, counts: tuple[int, ...]):
     the standard error of its price is at most ``target``.
 
     Adds ``_n`` (count used), ``_s1`` and ``_s2`` (payoff sums over the first
-    ``_n`` shared draws).  Work per row is the count it ends at.
+    ``_n`` shared draws).  All rows of a batch advance together, level by
+    level, and a row leaves as soon as it meets the target, so its work is
+    the count it stops at.
     """
     segments = None
     for pdf in batches:
         rows = len(pdf)
         n_used = np.zeros(rows, dtype=np.int64)
-        s1_out = np.zeros(rows)
-        s2_out = np.zeros(rows)
+        s1 = np.zeros(rows)
+        s2 = np.zeros(rows)
         ok = pdf["_ok"].to_numpy(dtype=bool)
-        if ok.any() and segments is None:
-            segments = sorted_segments(seed, counts)
         amp = pdf["_amp"].to_numpy(dtype=np.float64)
         vol = pdf["_vol"].to_numpy(dtype=np.float64)
         strike = pdf["_strike"].to_numpy(dtype=np.float64)
         sign = pdf["_sign"].to_numpy(dtype=np.float64)
         disc = pdf["_disc"].to_numpy(dtype=np.float64)
-        for i in np.flatnonzero(ok):
-            s1 = s2 = 0.0
-            for draws, n in zip(segments, counts):
-                a, b = draws.payoff_sums(amp[i], vol[i], strike[i], sign[i])
-                s1 += a
-                s2 += b
-                var = max(0.0, (s2 - s1 * s1 / n) / (n - 1))
-                if disc[i] * np.sqrt(var / n) <= target:
-                    break
-            n_used[i], s1_out[i], s2_out[i] = n, s1, s2
+        active = np.flatnonzero(ok)
+        if len(active) and segments is None:
+            segments = sorted_segments(seed, counts)
+        for draws, n in zip(segments or [], counts):
+            if not len(active):
+                break
+            a, b = draws.payoff_sums_many(amp[active], vol[active], strike[active], sign[active])
+            s1[active] += a
+            s2[active] += b
+            n_used[active] = n
+            var = np.maximum(0.0, (s2[active] - s1[active] ** 2 / n) / (n - 1))
+            std_error = disc[active] * np.sqrt(var / n)
+            active = active[~(std_error <= target) & np.isfinite(std_error)]
         out = pdf.drop(columns=[c for c in PARAM_COLUMNS + ["_disc"] if c in pdf.columns])
         out["_n"] = n_used
-        out["_s1"] = s1_out
-        out["_s2"] = s2_out
+        out["_s1"] = s1
+        out["_s2"] = s2
         yield out

@@ -2,8 +2,9 @@
 
 The layout is the one ``sinks.files.write_chain_snapshot`` produces: one
 folder per ticker and side (``ticker=<T>/option_type=<side>``), CSV files
-with a header.  Columns are taken by header name, so reordered or extra
-columns read the same.
+with a header.  Every file is read against its own header, so files whose
+columns come in another order, with extra columns or without ``row_no`` all
+read the same.  Chain files hold numbers and symbols, never quoted commas.
 """
 
 from __future__ import annotations
@@ -19,20 +20,32 @@ CHAIN_SCAN_COLUMNS = ["ticker", "option_type", "row_no", "expiry", "strike", "iv
 def read_chain(spark: SparkSession, path: str) -> DataFrame:
     """Typed chain rows of saved CSV folders.
 
-    Expiry, strike and iv are typed (empty gives NULL).  ``row_no`` is read
-    when the files have it, else rows are numbered from 0 within ticker and
-    side by expiry, strike, then iv.
+    Expiry, strike and iv are typed by column name (empty gives NULL).
+    ``row_no`` is read when the file has it, else rows are numbered from 0
+    within ticker and side by expiry, strike, then iv.  Each file is read
+    by one task; a saved file holds one ticker-side snapshot.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("enforceSchema", False).csv(path))
-    typed = raw.select(
-        F.col("ticker").cast("string").alias("ticker"),
-        F.col("option_type").cast("string").alias("option_type"),
-        F.try_to_date(F.col("expiry"), "yyyy-MM-dd").alias("expiry"),
-        parse_decimal(F.col("strike")).alias("strike"),
-        parse_decimal(F.col("iv")).alias("iv"),
-        *([F.col("row_no").try_cast("long").alias("row_no")] if "row_no" in raw.columns else []))
-    if "row_no" not in raw.columns:
-        w = Window.partitionBy("ticker", "option_type").orderBy("expiry", "strike", "iv")
-        typed = typed.withColumn("row_no", (F.row_number().over(w) - 1).cast("long"))
-    return typed.select(*CHAIN_SCAN_COLUMNS)
+    files = spark.read.text(path, wholetext=True)
+    lines = F.split(F.regexp_replace(F.col("value"), r"\r?\n\z", ""), r"\r?\n", -1)
+    exploded = (files.select(F.col("ticker").cast("string").alias("ticker"),
+                             F.col("option_type").cast("string").alias("option_type"),
+                             F.split(F.element_at(lines, 1), ",", -1).alias("_header"),
+                             F.posexplode(lines).alias("_pos", "_line"))
+                .filter((F.col("_pos") > 0) & (F.col("_line") != "")))
+    fields = F.split(F.col("_line"), ",", -1)
+
+    def cell(name):
+        position = F.array_position(F.col("_header"), name)
+        return F.when(position > 0, F.try_element_at(fields, position.cast("int")))
+
+    typed = exploded.select(
+        "ticker", "option_type",
+        cell("row_no").try_cast("long").alias("row_no"),
+        F.try_to_date(cell("expiry"), "yyyy-MM-dd").alias("expiry"),
+        parse_decimal(cell("strike")).alias("strike"),
+        parse_decimal(cell("iv")).alias("iv"))
+    numbered = Window.partitionBy("ticker", "option_type", F.col("row_no").isNull()).orderBy(
+        "expiry", "strike", "iv")
+    return (typed.withColumn("row_no", F.coalesce(
+        F.col("row_no"), (F.row_number().over(numbered) - 1).cast("long")))
+        .select(*CHAIN_SCAN_COLUMNS))
