@@ -136,13 +136,14 @@ def write_results(prices: DataFrame, path: str, intake: DataFrame | None = None)
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
-    """The result files read back: one row per line, the header as line 1."""
+    """The result files read back: one row per line, the header as line 1,
+    empty fields as NULL (as a CSV reader gives them)."""
     lines = _file_lines(spark, path)
     name = F.regexp_extract(F.col("file"), r"^(.*)_MC_(Call|Put)_Result\.csv$", 1)
     side = F.lower(F.regexp_extract(F.col("file"), r"^(.*)_MC_(Call|Put)_Result\.csv$", 2))
     fields = F.split(F.col("line"), ",", -1)
     return lines.select(name.alias("ticker"), side.alias("option_type"), "line_no",
-                        *[F.try_element_at(fields, F.lit(i + 1)).alias(c)
+                        *[F.nullif(F.try_element_at(fields, F.lit(i + 1)), F.lit("")).alias(c)
                           for i, c in enumerate(["date", "variation", "price", "strike"])])
 
 
@@ -167,7 +168,7 @@ def read_scenario_reports(spark: SparkSession, path: str) -> DataFrame:
     lines = _file_lines(spark, path)
     fields = F.split(F.col("line"), ",", -1)
     return lines.select(F.col("spec_id").cast("long").alias("spec_id"), "line_no",
-                        *[F.try_element_at(fields, F.lit(i + 1)).alias(c)
+                        *[F.nullif(F.try_element_at(fields, F.lit(i + 1)), F.lit("")).alias(c)
                           for i, c in enumerate(["date", "variation", "price"])])
 
 
