@@ -18,7 +18,6 @@ import types
 from collections import OrderedDict
 
 import numpy as np
-import pandas as pd
 
 # Draws per block.  A task holds one block of shared draws in memory
 # (8 MiB for 2^20 doubles); larger draw counts are spread over blocks that
@@ -84,16 +83,16 @@ def _process_cache() -> OrderedDict:
 
 
 _CACHE_HOLDER = "optionframe_draw_cache"
-_CACHE_ENTRIES = 24
+_CACHE_ENTRIES = 12
 
 # Binned summation of exp(v * z) over sorted draws.  Bins come in levels of
 # widths 2^-1, 2^-4, 2^-7, ...; every bin splits into 8 bins of the next
-# level, and levels are added until the fullest bin of the finest level holds
-# at most _FINEST_DRAWS draws.  Inside a bin exp(v * z) = exp(v * c) * exp(v * (z - c)) is
-# expanded to order _BIN_ORDER; a row uses the coarsest level where
-# |v * (z - c)| <= _BIN_EPS, which keeps the truncation error (below 1e-18
-# relative, even for exp(2 v z)) far under double rounding.  Rows with v above _BIN_MAX_VOL are
-# summed draw by draw.
+# level, and levels are added (at most _MAX_LEVELS) until the fullest bin of
+# the finest level holds at most _FINEST_DRAWS draws.  Inside a bin
+# exp(v * z) = exp(v * c) * exp(v * (z - c)) is expanded to order _BIN_ORDER;
+# a row uses the coarsest level where |v * (z - c)| <= _BIN_EPS, which keeps
+# the truncation error (below 1e-18 relative, even for exp(2 v z)) far under
+# double rounding.  Rows with v above _BIN_MAX_VOL are summed draw by draw.
 _COARSEST_WIDTH = 0.5
 _MAX_LEVELS = 5
 _FINEST_DRAWS = 32
@@ -117,13 +116,13 @@ class _Level:
         idx = np.floor(z / width).astype(np.int64) - self.first
         self.centres = (np.arange(nbins) + self.first + 0.5) * width
         self.starts = np.searchsorted(idx, np.arange(nbins + 1), side="left")
-        self.moments = np.zeros((_BIN_ORDER + 1, nbins))
+        # moments_by_bin[b, m] = Sum over bin b of (z - c_b)^m
+        self.moments_by_bin = np.empty((nbins, _BIN_ORDER + 1))
         d = z - self.centres[idx]
         power = np.ones_like(d)
         for m in range(_BIN_ORDER + 1):
-            self.moments[m] = np.bincount(idx, weights=power, minlength=nbins)
+            self.moments_by_bin[:, m] = np.bincount(idx, weights=power, minlength=nbins)
             power = power * d
-        self.moments_by_bin = np.ascontiguousarray(self.moments.T)
         self.widest = int(np.diff(self.starts).max()) if nbins else 0
 
     def bin_of(self, x: np.ndarray) -> np.ndarray:
@@ -136,14 +135,14 @@ def _taylor(v: np.ndarray) -> np.ndarray:
 
 
 def _expand(coefficients: np.ndarray, moments: np.ndarray) -> np.ndarray:
-    """Sum_m coefficients[r, m] * moments: (rows, M+1) with (M+1, bins) or
-    (rows, k, M+1) moments.
+    """Sum_m coefficients[r, m] * moments[..., m], for (rows, M+1)
+    coefficients and (bins, M+1) or (rows, k, M+1) moments.
 
     ``einsum`` without optimisation sums in a fixed order per element, so a
     row's result does not depend on the other rows of the batch.
     """
     if moments.ndim == 2:
-        return np.einsum("rm,mk->rk", coefficients, moments)
+        return np.einsum("rm,km->rk", coefficients, moments)
     return np.einsum("rm,rkm->rk", coefficients, moments)
 
 
@@ -199,8 +198,8 @@ class SortedDraws:
         nb = len(top.centres)
         keep = np.arange(nb) > t0[:, None] if upper else np.arange(nb) < t0[:, None]
         e = np.exp(v[:, None] * top.centres)
-        count, s1, s2 = self._masked_sums(e, _expand(t1, top.moments), _expand(t2, top.moments),
-                                          top.moments[0], keep)
+        mom = top.moments_by_bin
+        count, s1, s2 = self._masked_sums(e, _expand(t1, mom), _expand(t2, mom), mom[:, 0], keep)
         # Finer levels: the 8 children of the threshold's parent bin.
         for lv in range(coarse + 1, len(self.levels)):
             parent, level = self.levels[lv - 1], self.levels[lv]
@@ -358,11 +357,6 @@ def payoff_sums(batches, n: int, seed: int, shared: bool):
         yield out
 
 
-def payoff_sums_frame(pdf: pd.DataFrame, n: int, seed: int, shared: bool) -> pd.DataFrame:
-    """``payoff_sums`` on one pandas frame (for tests and local checks)."""
-    return next(payoff_sums(iter([pdf]), n, seed, shared))
-
-
 # ---------------------------------------------------------------- convergence
 
 def convergence_counts(start: int = 1000, levels: int = 14) -> list[int]:

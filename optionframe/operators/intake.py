@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optionframe.functions.parsing import (
-    is_finite,
     parse_decimal,
     parse_dmy_date,
     strip_space,
@@ -139,12 +138,6 @@ def valuable_specs(specs: DataFrame) -> DataFrame:
     return specs.filter(F.col("status").isin("ok", "bad_inputs"))
 
 
-def inputs_valid(spot, strike, iv, rate, t):
-    """The pricing null rule: all inputs finite, iv not negative, spot and strike above 0."""
-    return (is_finite(spot) & is_finite(strike) & is_finite(iv) & is_finite(rate) & is_finite(t)
-            & (iv >= 0) & (spot > 0) & (strike > 0))
-
-
 # Reference SQL (DuckDB) for the typed requests, used to test parse_requests.
 _WS = "' ' || chr(9) || chr(13) || chr(10)"
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -13,14 +12,14 @@ from optionframe.operators import intake, scenarios
 from optionframe.plans import curves, daily, history
 from optionframe.plans import scenarios as scenario_plans
 from optionframe.plans.chain import chain_valuation
+from optionframe.sources.tables import read_table
 
 
 def test_daily_runs_resume_and_equal_the_whole(spark, sf_small, scratch_dir):
     whole = {(r.request_id, r.option_type, r.row_no, r.day): r.price
              for r in chain_valuation(jobs._contracts(spark, sf_small), n=100, seed=0).collect()}
     out = f"{scratch_dir}/daily"
-    dates = daily._dates_in(spark, jobs._parsed(spark, sf_small).withColumnRenamed("x", "x")
-                            .select(F.col("requested_at")), None, None)
+    dates = daily._dates_in(spark, read_table(spark, sf_small, "pricing_requests"), None, None)
     middle = dates[len(dates) // 2]
     daily.run_daily_chain_valuation(spark, sf_small, out, last_date=middle, dates_per_job=3)
     done = daily._finished(spark, out)

@@ -7,7 +7,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 import model
 from optionframe.functions import kernel
@@ -25,12 +24,12 @@ def _grid(spark, cases):
     return spark.createDataFrame(data, GRID_SCHEMA)
 
 
-# Parameter sets of the original single-contract jobs: (spot, strike, iv, rate).
+# Three single-contract parameter sets: (spot, strike, iv, rate).
 FIXED_SETS = [(7.37, 7.0, 0.3672, 0.0024), (160.38, 140.0, 0.5171, 0.0072),
               (838.21, 835.5, 0.2240, 0.0076)]
 
 
-def test_closed_form_matches_reference_formula(spark):
+def test_closed_form_matches_independent_formula(spark):
     cases = [(side, s, k, v, r, day) for s, k, v, r in FIXED_SETS for side in ("call", "put")
              for day in (1, 18, 200)]
     cases += [("call", 110.0, 100.0, 0.0, 0.0, 5), ("put", 110.0, 100.0, 0.0, 0.0, 5)]
@@ -42,7 +41,7 @@ def test_closed_form_matches_reference_formula(spark):
 
 
 def test_published_closed_form_values(spark):
-    # Black-Scholes values of the original small contract at day 1 and day 18.
+    # Black-Scholes values of the first parameter set at day 1 and day 18.
     cases = [("call", 7.37, 7.0, 0.3672, 0.0024, 1), ("put", 7.37, 7.0, 0.3672, 0.0024, 1),
              ("call", 7.37, 7.0, 0.3672, 0.0024, 18), ("put", 7.37, 7.0, 0.3672, 0.0024, 18)]
     got = [r.bs_price for r in valuation.black_scholes_value(_grid(spark, cases)).orderBy("request_id").collect()]
