@@ -21,6 +21,7 @@ Layout under ``out_dir``:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from optionframe.operators import intake as intake_ops
@@ -40,31 +41,51 @@ def _store(df: DataFrame, path: str, partition_cols: list[str] | None = None) ->
 
 
 def _market(spark: SparkSession, data_dir: str):
+    """Current chain, spots, matches and request outcomes of one run.
+
+    The first three feed several outputs, so they are persisted for the run
+    (memory, spilling to disk); a lost block is recomputed from its lineage.
+    ``_release`` frees them.
+    """
     parsed = intake_ops.parse_requests(read_table(spark, data_dir, "pricing_requests"))
     validated = intake_ops.validate_requests(parsed)
     valid = intake_ops.valid_requests(validated)
-    current = market.chain_latest_snapshot(read_table(spark, data_dir, "option_chain"))
-    spots = matching.spot_join(valid, market.latest_open_quote(read_table(spark, data_dir, "open_quotes")))
-    matches = matching.expiry_asof_join(valid, current)
+    current = market.chain_latest_snapshot(read_table(spark, data_dir, "option_chain")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    spots = matching.spot_join(
+        valid, market.latest_open_quote(read_table(spark, data_dir, "open_quotes"))).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    matches = matching.expiry_asof_join(valid, current).persist(StorageLevel.MEMORY_AND_DISK)
     unmatched = matching.unmatched_requests(valid, spots, matches)
     outcome = matching.request_intake(parsed, validated, unmatched, matches)
     return current, spots, matches, outcome
 
 
+def _release(*frames: DataFrame) -> None:
+    for frame in frames:
+        frame.unpersist()
+
+
 def run_request_intake(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write every request's outcome, partitioned by status, and return it."""
-    _, _, _, outcome = _market(spark, data_dir)
-    return _store(outcome, f"{out_dir}/requests", ["status"])
+    current, spots, matches, outcome = _market(spark, data_dir)
+    try:
+        return _store(outcome, f"{out_dir}/requests", ["status"])
+    finally:
+        _release(current, spots, matches)
 
 
 def run_chain_valuation(spark: SparkSession, data_dir: str, out_dir: str, n: int = 100,
                         seed: int = 0) -> DataFrame:
     """The main job: outcomes, chain snapshots, prices and result CSVs."""
     current, spots, matches, outcome = _market(spark, data_dir)
-    stored_outcome = _store(outcome, f"{out_dir}/requests", ["status"])
-    files.write_chain_snapshot(current, f"{out_dir}/chain_snapshots")
-    contracts = matching.matched_contracts(matches, spots)
-    prices = _store(chain.chain_valuation(contracts, n, seed), f"{out_dir}/prices")
+    try:
+        stored_outcome = _store(outcome, f"{out_dir}/requests", ["status"])
+        files.write_chain_snapshot(current, f"{out_dir}/chain_snapshots")
+        contracts = matching.matched_contracts(matches, spots)
+        prices = _store(chain.chain_valuation(contracts, n, seed), f"{out_dir}/prices")
+    finally:
+        _release(current, spots, matches)
     files.write_results(prices, f"{out_dir}/results", stored_outcome)
     return prices
 
