@@ -41,10 +41,14 @@ def _file_lines(spark: SparkSession, path: str) -> DataFrame:
     whole by one task; the writers above bound the size of every file.
     """
     raw = spark.read.text(path, wholetext=True).withColumn("_file", F.col("_metadata.file_path"))
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return (raw.select("*", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
+    keep = [c for c in raw.columns if c != "value"]
+    split = raw.select(*keep, F.split(F.regexp_replace(F.col("value"), r"\n\z", ""), "\n", -1)
+                       .alias("_lines"))
+    # Only the split array feeds the generator, so a line never carries the
+    # file's whole text.
+    return (split.select(*keep, F.posexplode("_lines").alias("_pos", "line"))
             .withColumn("line_no", (F.col("_pos") + 1).cast("long"))
-            .drop("value", "_pos"))
+            .drop("_pos"))
 
 
 # ---------------------------------------------------------------- chain snapshots

@@ -9,10 +9,11 @@ read the same.  Chain files hold numbers and symbols, never quoted commas.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionframe.functions.parsing import parse_decimal
+from optionframe.operators.numbering import number_rows
 
 CHAIN_SCAN_COLUMNS = ["ticker", "option_type", "row_no", "expiry", "strike", "iv"]
 
@@ -27,10 +28,15 @@ def read_chain(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.text(path, wholetext=True)
     lines = F.split(F.regexp_replace(F.col("value"), r"\r?\n\z", ""), r"\r?\n", -1)
-    exploded = (files.select(F.col("ticker").cast("string").alias("ticker"),
-                             F.col("option_type").cast("string").alias("option_type"),
-                             F.split(F.element_at(lines, 1), ",", -1).alias("_header"),
-                             F.posexplode(lines).alias("_pos", "_line"))
+    # Split each file and take its header before exploding, so a line carries
+    # only the header and itself, never the file's whole text.
+    split = files.select(F.col("ticker").cast("string").alias("ticker"),
+                         F.col("option_type").cast("string").alias("option_type"),
+                         lines.alias("_lines"))
+    split = split.select("ticker", "option_type", "_lines",
+                         F.split(F.element_at("_lines", 1), ",", -1).alias("_header"))
+    exploded = (split.select("ticker", "option_type", "_header",
+                             F.posexplode("_lines").alias("_pos", "_line"))
                 .filter((F.col("_pos") > 0) & (F.col("_line") != "")))
     fields = F.split(F.col("_line"), ",", -1)
 
@@ -44,8 +50,7 @@ def read_chain(spark: SparkSession, path: str) -> DataFrame:
         F.try_to_date(cell("expiry"), "yyyy-MM-dd").alias("expiry"),
         parse_decimal(cell("strike")).alias("strike"),
         parse_decimal(cell("iv")).alias("iv"))
-    numbered = Window.partitionBy("ticker", "option_type", F.col("row_no").isNull()).orderBy(
-        "expiry", "strike", "iv")
-    return (typed.withColumn("row_no", F.coalesce(
-        F.col("row_no"), (F.row_number().over(numbered) - 1).cast("long")))
-        .select(*CHAIN_SCAN_COLUMNS))
+    given = typed.filter(F.col("row_no").isNotNull())
+    missing = number_rows(typed.filter(F.col("row_no").isNull()).drop("row_no"),
+                          ["ticker", "option_type"], ["expiry", "strike", "iv"], "row_no")
+    return given.select(*CHAIN_SCAN_COLUMNS).unionByName(missing.select(*CHAIN_SCAN_COLUMNS))

@@ -125,3 +125,23 @@ def test_chunked_running_count_equals_brute_force(spark):
     for _, pos, flag in data:
         assert got[pos] == running
         running += flag
+
+
+def test_distributed_numbering_equals_a_window(spark):
+    from pyspark.sql import Window
+
+    from optionframe.operators.numbering import number_rows
+    data = [("hot" if i % 3 else f"c{i % 7}", i % 11, (i * 37) % 101) for i in range(3000)]
+    df = spark.createDataFrame(data, "g string, a long, b long").repartition(9)
+    got = {(r.g, r.a, r.b, r.n) for r in number_rows(df, ["g"], ["a", "b"], "n").collect()}
+    want = {(r.g, r.a, r.b, r.n) for r in df.withColumn(
+        "n", F.row_number().over(Window.partitionBy("g").orderBy("a", "b")) - 1).collect()}
+    assert len(got) == 3000
+    # ties in (a, b) may swap numbers, so compare the numbers each (g, a, b) receives
+    by_key = {}
+    for g, a, b, n in got:
+        by_key.setdefault((g, a, b), set()).add(n)
+    by_key_want = {}
+    for g, a, b, n in want:
+        by_key_want.setdefault((g, a, b), set()).add(n)
+    assert by_key == by_key_want
