@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from optionframe.functions.parsing import is_finite
+from optionframe.functions.formatting import fixed as fixed_decimals
+from optionframe.operators.market import CURRENT_CHAIN_SQL
 
 
 def fixed(c: Column, decimals: int) -> Column:
-    """Number text with exactly ``decimals`` decimals; NULL (an empty field) when not finite."""
-    return F.when(is_finite(c), F.format_string(f"%.{decimals}f", c))
+    """Number text with exactly ``decimals`` decimals, rounded on the exact
+    binary value; NULL (an empty field) when not finite."""
+    return fixed_decimals(c, decimals)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str,
@@ -228,3 +230,20 @@ def read_price_logs(spark: SparkSession, path: str) -> DataFrame:
     return (lines.drop("_mtime").join(offsets, ["log", "_file"])
             .select(side.alias("option_type"), (F.col("_offset") + F.col("line_no")).alias("line_no"),
                     "line"))
+
+
+def _sql_fixed(x: str) -> str:
+    return f"CASE WHEN isfinite({x}) THEN printf('%.4f', {x}) END"
+
+
+# Reference SQL (DuckDB) for the saved chain snapshots as text rows.
+CHAIN_SNAPSHOT_SQL = f"""
+WITH c AS ({CURRENT_CHAIN_SQL}),
+l AS (SELECT ticker, option_type, max(snapshot_date) AS snapshot_date FROM c GROUP BY ticker, option_type)
+SELECT c.ticker, c.option_type, CAST(c.row_no AS VARCHAR) AS row_no,
+  CAST(c.snapshot_date AS VARCHAR) AS snapshot_date, CAST(c.expiry AS VARCHAR) AS expiry,
+  c.contract_symbol, {_sql_fixed('c.strike')} AS strike, {_sql_fixed('c.iv')} AS iv,
+  {_sql_fixed('c.last_price')} AS last_price, {_sql_fixed('c.bid')} AS bid, {_sql_fixed('c.ask')} AS ask,
+  CAST(c.volume AS VARCHAR) AS volume, CAST(c.open_interest AS VARCHAR) AS open_interest
+FROM c JOIN l ON l.ticker = c.ticker AND l.option_type = c.option_type AND l.snapshot_date = c.snapshot_date
+"""

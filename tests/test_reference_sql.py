@@ -57,3 +57,8 @@ def test_matches_reference_sql(spark, sf_mid, job, sql):
 def test_matches_reference_sql_on_odd_rows(spark, job, sql):
     odd = f"{data_root()}/odd"
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_chain_snapshot_files_match_reference_sql(spark, sf_mid):
+    from optionframe.sinks import files
+    assert_same_rows(jobs.chain_snapshot_sink(spark, sf_mid), sf_mid, files.CHAIN_SNAPSHOT_SQL)

@@ -38,7 +38,7 @@ def test_result_files(spark, scratch_dir):
     assert aaa == [(1, "DATE", "VARIATION", "PRICE", "STRIKE PRICE"),
                    (2, "2024-01-04", "Original", "10.00", "140.0"),
                    (3, "2024-01-05", "Original", None, "140.0"),
-                   (4, "2024-01-05", "Original", "2.68", "142.5")]
+                   (4, "2024-01-05", "Original", "2.67", "142.5")]
     assert os.path.isdir(f"{path}/file=AAA_MC_Call_Result.csv")
     assert os.path.isdir(f"{path}/file=BBB_MC_Put_Result.csv")
     # a later run for AAA replaces AAA's file and leaves BBB's alone
