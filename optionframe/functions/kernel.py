@@ -30,8 +30,10 @@ _M2 = np.uint64(0x94D049BB133111EB)
 _TWO_PI = 2.0 * np.pi
 _UNIT = 2.0 ** -53
 
-# Columns the valuation plan adds for the kernel.
+# Columns the valuation plan adds for the kernel, and those the kernel
+# consumes (``_block`` is passed through to order the block sums).
 PARAM_COLUMNS = ["_block", "_amp", "_vol", "_strike", "_sign", "_ok"]
+CONSUMED_COLUMNS = ["_amp", "_vol", "_strike", "_sign", "_ok", "_rkey", "_disc"]
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -351,7 +353,7 @@ def payoff_sums(batches, n: int, seed: int, shared: bool):
                                            amp[idx], vol[idx], strike[idx], sign[idx])
             s1[idx] = r1
             s2[idx] = r2
-        out = pdf.drop(columns=[c for c in PARAM_COLUMNS + ["_rkey"] if c in pdf.columns])
+        out = pdf.drop(columns=[c for c in CONSUMED_COLUMNS if c in pdf.columns])
         out["_s1"] = s1
         out["_s2"] = s2
         yield out
@@ -416,7 +418,7 @@ def converge(batches, seed: int, target: float, counts: tuple[int, ...]):
             var = np.maximum(0.0, (s2[active] - s1[active] ** 2 / n) / (n - 1))
             std_error = disc[active] * np.sqrt(var / n)
             active = active[~(std_error <= target) & np.isfinite(std_error)]
-        out = pdf.drop(columns=[c for c in PARAM_COLUMNS + ["_disc"] if c in pdf.columns])
+        out = pdf.drop(columns=[c for c in CONSUMED_COLUMNS if c in pdf.columns])
         out["_n"] = n_used
         out["_s1"] = s1
         out["_s2"] = s2

@@ -88,7 +88,7 @@ def simulate(grid: DataFrame, key: list[str], n: int, seed: int = 0, shared: boo
             .drop("_part")
             .sortWithinPartitions("_block"))
 
-    out_fields = [f for f in work.schema.fields if f.name not in kernel.PARAM_COLUMNS + ["_rkey"]]
+    out_fields = [f for f in work.schema.fields if f.name not in kernel.CONSUMED_COLUMNS]
     out_schema = T.StructType(out_fields + [
         T.StructField("_s1", T.DoubleType()),
         T.StructField("_s2", T.DoubleType()),
@@ -96,16 +96,21 @@ def simulate(grid: DataFrame, key: list[str], n: int, seed: int = 0, shared: boo
     body = functools.partial(kernel.payoff_sums, n=n, seed=seed, shared=shared)
     sums = work.mapInPandas(body, out_schema)
     if blocks > 1:
-        others = [f.name for f in out_fields if f.name not in key]
+        # A row has at most ``blocks`` partial sums: add them in block order,
+        # so the price does not depend on the order partials arrive in.
+        others = [f.name for f in out_fields if f.name not in key + ["_block"]]
+        parts = F.array_sort(F.collect_list(F.struct("_block", "_s1", "_s2")))
         sums = (sums.groupBy(*key)
-                .agg(*[F.first(c).alias(c) for c in others],
-                     F.sum("_s1").alias("_s1"), F.sum("_s2").alias("_s2")))
+                .agg(*[F.first(c).alias(c) for c in others], parts.alias("_parts"))
+                .withColumn("_s1", F.aggregate("_parts", F.lit(0.0), lambda acc, x: acc + x["_s1"]))
+                .withColumn("_s2", F.aggregate("_parts", F.lit(0.0), lambda acc, x: acc + x["_s2"]))
+                .drop("_parts"))
 
     disc = discount(rate, t)
     price = (F.when(~F.coalesce(valid, F.lit(False)), F.lit(None).cast("double"))
              .when(iv == 0, intrinsic_at_forward(spot, strike, rate, t, sign))
              .otherwise(disc * F.col("_s1") / F.lit(float(n))))
-    result = sums.withColumn("price", price)
+    result = sums.drop("_block").withColumn("price", price)
     if with_error:
         if n > 1:
             var = F.greatest(F.lit(0.0), (F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1))
@@ -198,7 +203,7 @@ def convergence_run(grid: DataFrame, target: float = 0.005, seed: int = 0,
         discount(rate, t).alias("_disc"),
         (valid & (iv > 0)).alias("_ok"),
     ).repartition(_parallelism(grid), *[F.col(c) for c in GRID_KEY])
-    out_fields = [f for f in params.schema.fields if f.name not in kernel.PARAM_COLUMNS + ["_disc"]]
+    out_fields = [f for f in params.schema.fields if f.name not in kernel.CONSUMED_COLUMNS]
     out_schema = T.StructType(out_fields + [
         T.StructField("_n", T.LongType()),
         T.StructField("_s1", T.DoubleType()),

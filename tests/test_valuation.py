@@ -181,3 +181,16 @@ def test_plan_stays_in_the_jvm_until_the_kernel(spark):
     plan = valuation.value_shared(grid, n=1000)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "MapInPandas" in plan or "MapInArrow" in plan or "PythonMapInArrow" in plan
+
+
+def test_many_blocks_give_identical_prices_however_split(spark):
+    n = 2 * kernel.BLOCK + 17
+    cases = [(side, 100.0 + i, 100.0, 0.2 + i / 50, 0.01, 10 + i) for i in range(6) for side in ("call", "put")]
+    grid = _grid(spark, cases)
+    a = {r.request_id: r.price for r in valuation.value_shared(grid.repartition(1), n=n, seed=9).collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = {r.request_id: r.price for r in valuation.value_shared(grid.repartition(5), n=n, seed=9).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert a == b
