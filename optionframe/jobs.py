@@ -67,8 +67,9 @@ def request_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed requests with their validation status."""
-    return _validated(spark, data_dir)
+    """Typed requests with their validation status, valid and rejected ones
+    written apart."""
+    return runs.run_request_validate(spark, data_dir, fresh_dir(spark, "request_validate"))
 
 
 def spec_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +95,9 @@ def chain_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chain_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpriceable rows of the current chain, with the first reason."""
-    return market.chain_quarantine(_current(spark, data_dir))
+    """Unpriceable rows of the current chain, with the first reason, written
+    apart from the priceable rows."""
+    return runs.run_chain_quarantine(spark, data_dir, fresh_dir(spark, "chain_quarantine"))
 
 
 def chain_side_filter(spark: SparkSession, data_dir: str, option_type: str = "call") -> DataFrame:
@@ -333,8 +335,9 @@ def result_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Result data lines that cannot be fully typed, with the reason."""
-    return results.result_line_quarantine(_lines(spark, data_dir))
+    """Result data lines that cannot be fully typed, with the reason, written
+    apart from the typed lines."""
+    return runs.run_result_line_quarantine(spark, data_dir, fresh_dir(spark, "result_lines"))
 
 
 def scenario_report_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,10 @@ Layout under ``out_dir``:
 * ``requests/status=<status>/`` -- every request with its outcome; the
   ``ok`` partition is the table of valid requests, the others hold the
   rejected and unmatched ones;
+* ``chain/`` and ``chain_quarantine/`` -- priceable rows of the current chain,
+  and the rows that cannot be priced with their reason;
+* ``result_lines/`` and ``result_line_quarantine/`` -- result-file data lines
+  that type fully, and the others with their reason;
 * ``chain_snapshots/ticker=<T>/option_type=<side>/`` -- the current chain;
 * ``prices/`` -- chain valuation prices;
 * ``results/file=<TICKER>_MC_<Side>_Result.csv/`` -- result CSVs;
@@ -25,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from optionframe.operators import intake as intake_ops
-from optionframe.operators import market, matching, scenarios
+from optionframe.operators import market, matching, results, scenarios
 from optionframe.plans import chain, curves
 from optionframe.plans import scenarios as scenario_plans
 from optionframe.sinks import files
@@ -82,6 +86,7 @@ def run_chain_valuation(spark: SparkSession, data_dir: str, out_dir: str, n: int
     try:
         stored_outcome = _store(outcome, f"{out_dir}/requests", ["status"])
         files.write_chain_snapshot(current, f"{out_dir}/chain_snapshots")
+        market.chain_quarantine(current).write.mode("overwrite").parquet(f"{out_dir}/chain_quarantine")
         contracts = matching.matched_contracts(matches, spots)
         prices = _store(chain.chain_valuation(contracts, n, seed), f"{out_dir}/prices")
     finally:
@@ -111,3 +116,36 @@ def run_scenario_valuation(spark: SparkSession, data_dir: str, out_dir: str,
                     f"{out_dir}/scenarios")
     files.write_scenario_reports(valued, f"{out_dir}/reports")
     return valued
+
+
+def run_request_validate(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Validate requests; write valid and rejected ones apart, by status."""
+    validated = intake_ops.validate_requests(
+        intake_ops.parse_requests(read_table(spark, data_dir, "pricing_requests")))
+    return _store(validated, f"{out_dir}/requests", ["status"])
+
+
+def run_chain_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the priceable current chain and its quarantined rows apart;
+    return the quarantine."""
+    current = market.chain_latest_snapshot(read_table(spark, data_dir, "option_chain")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = _store(market.chain_quarantine(current), f"{out_dir}/chain_quarantine")
+        keys = ["ticker", "snapshot_date", "expiry", "option_type", "row_no"]
+        current.join(bad.select(*keys), keys, "left_anti").write.mode("overwrite").parquet(
+            f"{out_dir}/chain")
+    finally:
+        _release(current)
+    return bad
+
+
+def run_result_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write fully typed result lines and the quarantined ones apart; return
+    the quarantine."""
+    lines = read_table(spark, data_dir, "result_lines")
+    bad = _store(results.result_line_quarantine(lines), f"{out_dir}/result_line_quarantine")
+    typed = (results.result_header_filter(results.result_scan(lines))
+             .join(bad.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti"))
+    results.result_project(typed).write.mode("overwrite").parquet(f"{out_dir}/result_lines")
+    return bad
