@@ -54,7 +54,12 @@ def normals(key, start: int, count: int) -> np.ndarray:
     ``key`` is a scalar (one stream, result of shape (count,)) or an array of
     shape (R, 1) (R streams, result of shape (R, count)).
     """
-    j = np.arange(start, start + count, dtype=np.uint64)
+    return normals_at(key, np.arange(start, start + count, dtype=np.uint64))
+
+
+def normals_at(key, j: np.ndarray) -> np.ndarray:
+    """Draws number ``j`` (0-based, any order) of the stream(s) ``key``."""
+    j = np.asarray(j, dtype=np.uint64)
     with np.errstate(over="ignore"):
         base = key + (np.uint64(2) * j + np.uint64(1)) * _GOLDEN
         x1 = _mix(base)
@@ -423,3 +428,13 @@ def converge(batches, seed: int, target: float, counts: tuple[int, ...]):
         out["_s1"] = s1
         out["_s2"] = s2
         yield out
+
+
+def draw_rows(batches, seed: int):
+    """mapInPandas body: the shared draw of every ``draw_id`` (1-based)."""
+    key = stream_key(seed)
+    for pdf in batches:
+        ids = pdf["draw_id"].to_numpy(dtype=np.int64)
+        out = pdf[["draw_id"]].copy()
+        out["z"] = normals_at(key, (ids - 1).astype(np.uint64)) if len(ids) else np.zeros(0)
+        yield out

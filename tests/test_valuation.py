@@ -194,3 +194,10 @@ def test_many_blocks_give_identical_prices_however_split(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_draw_table_is_the_shared_stream(spark):
+    from optionframe.sources.draws import draw_table
+    rows_ = draw_table(spark, 5000, seed=0, partitions=7).orderBy("draw_id").collect()
+    assert [r.draw_id for r in rows_] == list(range(1, 5001))
+    assert np.array_equal(np.array([r.z for r in rows_]), kernel.normals(kernel.stream_key(0), 0, 5000))
