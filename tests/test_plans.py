@@ -113,3 +113,21 @@ def test_request_summary(spark, sf_small):
         if r.status != "ok":
             assert (r.contracts, r.priced_rows, r.null_prices, r.max_price) == (0, 0, 0, None)
         assert r.null_prices <= r.priced_rows
+
+
+def test_chain_scenario_zero_equals_call_and_put_values(spark, sf_small):
+    from optionframe.operators import valuation
+    from optionframe.plans.scenarios import chain_scenario_valuation
+    contracts = jobs._contracts(spark, sf_small)
+    ladder = scenarios.scenario_ladder(read_table(spark, sf_small, "shock_steps"))
+    shifted = chain_scenario_valuation(contracts, ladder, "base", n=3000, seed=4)
+    key = ["request_id", "option_type", "row_no", "day"]
+    zero = {tuple(r[k] for k in key): r.price for r in shifted.filter("variation_no = 0").collect()}
+    grid = jobs._grid(spark, sf_small)
+    plain = {}
+    for frame in (valuation.call_value(grid, n=3000, seed=4), valuation.put_value(grid, n=3000, seed=4)):
+        plain.update({tuple(r[k] for k in key): r.price for r in frame.collect()})
+    assert zero == plain and len(zero) > 0
+    per_contract = shifted.groupBy("request_id", "option_type", "row_no").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("variation_no").alias("v"))
+    assert per_contract.filter("n % v != 0").count() == 0
