@@ -201,3 +201,15 @@ def test_draw_table_is_the_shared_stream(spark):
     rows_ = draw_table(spark, 5000, seed=0, partitions=7).orderBy("draw_id").collect()
     assert [r.draw_id for r in rows_] == list(range(1, 5001))
     assert np.array_equal(np.array([r.z for r in rows_]), kernel.normals(kernel.stream_key(0), 0, 5000))
+
+
+def test_standard_errors_match_the_model(spark):
+    n = 20_000
+    cases = [(side, s, k, v, r, day) for s, k, v, r in FIXED_SETS for side in ("call", "put")
+             for day in (5, 60)]
+    got = valuation.valuation_with_error(_grid(spark, cases), n=n, seed=2).orderBy("request_id").collect()
+    for (side, s, k, v, r, day), row in zip(cases, got):
+        _, sd = model.payoff_moments(s, k, v, r, day / 365.0, side)
+        if sd > 1e-6:
+            assert abs(row.std_error - sd / math.sqrt(n)) <= 0.1 * sd / math.sqrt(n)
+        assert row.ci_low <= row.price <= row.ci_high
