@@ -100,6 +100,8 @@ def test_shared_draws_give_exact_parity_and_monotone_strikes(spark):
     assert all(a >= b for a, b in zip(calls, calls[1:]))
     assert all(a <= b for a, b in zip(puts, puts[1:]))
     disc = math.exp(-0.02 * 45 / 365)
+    assert all(0.0 <= p <= k * disc for p, k in zip(puts, strikes))
+    assert all(c >= 0.0 for c in calls)
     forward_terms = [c - p + k * disc for c, p, k in zip(calls, puts, strikes)]
     assert max(forward_terms) - min(forward_terms) < 1e-9
 
