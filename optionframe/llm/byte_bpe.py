@@ -82,6 +82,7 @@ class Codec:
         self.ids = [ranks[token] for token in self.table.slots]
         self.tokens = {i: token for token, i in ranks.items()}
         self.pieces = Memo(self.encode_piece)
+        self.known = Memo(self.encode_stretch, 100_000)
 
     def encode_piece(self, piece: str) -> list[int]:
         """The ids of one pre-token."""
@@ -97,7 +98,8 @@ class Codec:
         return [i for piece in PRE_TOKEN.findall(stretch) for i in self.pieces[piece]]
 
     def encode(self, text: str) -> list[int]:
-        return [i for block in stretches(text) for stretch in block for i in self.encode_stretch(stretch)]
+        known = self.known
+        return [i for block in stretches(text) for stretch in block for i in known[stretch]]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(self.tokens[i] for i in ids)

@@ -80,6 +80,20 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: int = 2, seed: int =
                     (F.col("size") * F.col("copies")).cast("long").alias("taken")))
 
 
+def mixed_documents(docs: DataFrame, share: float = 1.5, most: int = 2, seed: int = 0) -> DataFrame:
+    """The documents of the mix, with all their columns, each as often as it is taken.
+
+    Rows that agree in doc_id, source and size are taken equally often, as the
+    least of them is.
+    """
+    taken = (mix_sources(docs, share, most, seed).where("copies > 0")
+             .groupBy(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "source", "size"))).agg(F.min("copies").alias("_copies")))
+    sized = docs.withColumn("_words", words_in(F.col("text")))
+    return (sized.join(taken, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source"))
+                       & (F.col("_words") == F.col("_size")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
+
+
 def _last_finish(offers: DataFrame, budget: DataFrame) -> DataFrame:
     """One row: the finish time of the last offer that the budget covers, in order of finish time."""
     ranged = offers.withColumn("bin", F.least(F.floor(F.col("finish") * (BINS // 2)), F.lit(BINS - 1)))

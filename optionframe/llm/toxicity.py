@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from optionframe.llm.bytepairs import Memo, stretches
 #: Labelled documents of each class that the lexicon is learned from, at most about.
 SAMPLE = 4000
 MAX_TERMS = 2000
-MIN_EVIDENCE = 10.0
-BEGINNINGS = (4, 5, 6, 7, 8)
+MIN_EVIDENCE = 14.0
+BEGINNINGS = (4, 5, 6)
 #: Words on either side of a term in which quotation marks are looked for.
 CONTEXT = 12
 QUOTED = 0.3
@@ -151,31 +152,35 @@ def is_quoted(words: list[str], at: int) -> bool:
     return any(_CLOSING.search(w) for w in words[at : at + CONTEXT])
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Score each whole text from 0 to 1: the chance that one of its terms is meant as abuse.
+def text_toxicity(text: str, known: Memo) -> float:
+    """The chance that one of a text's terms is meant as abuse; `known` gives the weight of the term in a stretch."""
+    clean = 1.0
+    for block in stretches(text):
+        weights = [known[stretch] for stretch in block]
+        for i in (i for i, w in enumerate(weights) if w) if any(weights) else ():
+            context = [s.strip() for s in block[max(0, i - CONTEXT) : i + CONTEXT]]
+            clean *= 1 - weights[i] * (QUOTED if is_quoted(context, min(i, CONTEXT)) else 1)
+    return min(1.0, max(0.0, 1 - clean))
+
 
-    Reads `doc_id` and `text`; returns doc_id, score and predicted (1 from a score of
-    0.5 on).  A null or empty text scores 0.  The lexicon holds at most `MAX_TERMS`
-    terms and travels with the job.
+def toxicity_of(text: str, lexicon: Lexicon) -> Column:
+    """Score the whole text in a column from 0 to 1; a null or empty text scores 0.
+
+    The lexicon holds at most `MAX_TERMS` terms and travels with the job.
     """
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         trie = TermTrie(lexicon)
         known = Memo(lambda stretch: max([trie.weight(w) for w in _WORD.findall(stretch.lower())], default=0.0))
-        for batch in batches:
-            found = []
-            for text in batch.column("text"):
-                clean = 1.0
-                for block in stretches(text.as_py() or ""):
-                    weights = [known[stretch] for stretch in block]
-                    if any(weights):
-                        for i, w in enumerate(weights):
-                            if w:
-                                clean *= 1 - w * (QUOTED if is_quoted([s.strip() for s in block[max(0, i - CONTEXT) : i + CONTEXT]], min(i, CONTEXT)) else 1)
-                found.append(min(1.0, max(0.0, 1 - clean)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.float64())], names=["doc_id", "score"])
-
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(scores, "doc_id long, score double")
+        for texts in batches:
+            yield pd.Series([text_toxicity(t or "", known) for t in texts], dtype="float64")
+
+    return score(text)
+
+
+def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """doc_id, score and predicted (1 from a score of 0.5 on) of each row."""
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), toxicity_of("text", lexicon).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
