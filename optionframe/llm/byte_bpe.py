@@ -63,12 +63,16 @@ class PerfectHash:
         return slot if self.slots[slot] == key else None
 
 
+#: A prime below 2**61, so that keys as numbers modulo it are spread and all but surely differ.
+_PRIME = 0x1FFFFFFFFFFFFFFF
+
+
 def _hash(key: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(key, digest_size=8).digest())
+    return int.from_bytes(b"\1" + key) * 0x9E3779B97F4A7C15 % _PRIME
 
 
 def _slot(h: int, move: int, n: int) -> int:
-    return ((h >> 16) * (2 * move + 1) % 0x1FFFFFFFFFFFFFFF + (h >> 7) * move) % n
+    return (h + move * (h >> 20 | 1)) % _PRIME % n
 
 
 class Codec:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
 
 import regex
 
@@ -37,33 +37,42 @@ def merge(symbols: list[int], ranks: dict[int, int]) -> int:
     `ranks` maps `pair(a, b)` to the symbol that replaces the two, which is also
     the rank.  The symbols form a linked list: a merged symbol stays at its left
     part's place and the right part's place becomes -1.  A heap holds ranks with
-    places; a pair that has changed meanwhile is recognised by its rank and
+    places; a pair that has changed meanwhile has another rank by then and is
     passed over.  Returns the number of merges.
     """
     n = len(symbols)
     find = ranks.get
-    heap = [r << 32 | i for i in range(n - 1) if (r := find(symbols[i] << 32 | symbols[i + 1])) is not None]
+    # The rank of the pair that begins at each place; -1 for none.
+    begun = [find(a << 32 | b, -1) for a, b in zip(symbols, symbols[1:])]
+    bits = 8 if n < 256 else 40
+    heap = [r << bits | i for i, r in enumerate(begun) if r >= 0]
     if not heap:
         return 0
-    heapq.heapify(heap)
+    begun.append(-1)
+    heapify(heap)
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    merges = 0
+    low, merges = (1 << bits) - 1, 0
     while heap:
-        top = heapq.heappop(heap)
-        r, i = top >> 32, top & 0xFFFFFFFF
-        j = after[i]
-        if j == n or find(symbols[i] << 32 | symbols[j]) != r:
+        top = heappop(heap)
+        r, i = top >> bits, top & low
+        if begun[i] != r:
             continue
-        symbols[i], symbols[j] = r, -1
+        j = after[i]
+        symbols[i], symbols[j], begun[j] = r, -1, -1
         merges += 1
         after[i] = k = after[j]
         if k < n:
             before[k] = i
-            if (s := find(r << 32 | symbols[k])) is not None:
-                heapq.heappush(heap, s << 32 | i)
+            begun[i] = s = find(r << 32 | symbols[k], -1)
+            if s >= 0:
+                heappush(heap, s << bits | i)
+        else:
+            begun[i] = -1
         h = before[i]
-        if h >= 0 and (s := find(symbols[h] << 32 | r)) is not None:
-            heapq.heappush(heap, s << 32 | h)
+        if h >= 0:
+            begun[h] = s = find(symbols[h] << 32 | r, -1)
+            if s >= 0:
+                heappush(heap, s << bits | h)
     return merges
 
 
@@ -79,7 +88,7 @@ class Memo(dict):
     those still in use come back one by one.
     """
 
-    def __init__(self, compute: Callable, size: int = 250_000):
+    def __init__(self, compute: Callable, size: int = 400_000):
         super().__init__()
         self.compute = compute
         self.size = size
