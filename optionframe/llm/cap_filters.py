@@ -29,6 +29,8 @@ PARTS = 4
 WORDS = 13
 #: In standard deviations of a random vector's product with a direction.
 THRESHOLD = 3.0
+#: A vector that exceeds fewer filters is decoded to so many of its best ones.
+LEAST_FILTERS = 24
 TILE = 512
 ENTRIES_A_GROUP = 2048
 
@@ -80,8 +82,8 @@ def decode(vectors: np.ndarray) -> list[np.ndarray]:
     """All filters that each vector exceeds, in rising order.
 
     Scores of the first parts and of the last parts are combined once each, and
-    a filter's score is the sum of the two.  A vector that exceeds no filter gets
-    its best one.
+    a filter's score is the sum of the two.  A vector whose parts suit few words
+    gets its `LEAST_FILTERS` best filters, so that it can meet its neighbours too.
     """
     rotation, words = _directions(vectors.shape[1])
     turned = (vectors / np.linalg.norm(vectors / np.abs(vectors).max(axis=1, keepdims=True), axis=1, keepdims=True)
@@ -95,7 +97,10 @@ def decode(vectors: np.ndarray) -> list[np.ndarray]:
     for a, b in zip(first, last, strict=True):
         able = np.flatnonzero(a >= least - b.max())
         x, y = np.nonzero(a[able, None] + b >= least)
-        found.append((able[x] * len(b) + y).astype(np.int32) if len(x) else np.array([a.argmax() * len(b) + b.argmax()], np.int32))
+        own = able[x] * len(b) + y
+        if len(own) < LEAST_FILTERS:
+            own = np.sort(np.argpartition(-(a[:, None] + b).ravel(), min(LEAST_FILTERS, len(a) * len(b)) - 1)[:LEAST_FILTERS])
+        found.append(own.astype(np.int32))
     return found
 
 

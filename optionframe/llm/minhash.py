@@ -81,7 +81,8 @@ def shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     word = span_hashes(data, starts, ends)
     shingle = np.zeros(len(word), dtype=np.uint64)
     for k in range(WIDTH):
-        shingle[: len(word) - k] = shingle[: len(word) - k] * _STEP + word[k:]
+        n = max(0, len(word) - k)
+        shingle[:n] = shingle[:n] * _STEP + word[k:]
     shingle = mix(shingle)
     first = np.searchsorted(doc, np.arange(batch.num_rows + 1))
     for i in range(batch.num_rows):

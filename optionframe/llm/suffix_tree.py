@@ -219,12 +219,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             hashes = span_hashes(data, starts, ends).view(np.int64)
             place = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
             here = known[place] == hashes if len(known) else np.zeros(len(hashes), dtype=bool)
-            summed = np.bincount(doc[here], weights=logs[place[here]], minlength=n) if len(known) else np.zeros(n)
+            summed = np.bincount(doc[here], weights=logs[place[here]], minlength=n).astype(np.float64) if len(known) else np.zeros(n)
             chance = np.where(here, times[place] / (in_words + 1), 0.0) if len(known) else np.zeros(len(hashes))
             rare = np.concatenate([[0], np.cumsum(np.bincount(doc[~here], minlength=n))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), piece.column("training"), pa.array(np.bincount(doc, minlength=n) + 1),
-                 pa.array(np.bincount(doc[here], minlength=n)), pa.array(summed),
+                 pa.array(np.bincount(doc[here], minlength=n)), pa.array(summed, pa.float64()),
                  pa.array(tree.score(*token_bytes(data, starts, ends, doc, n), chance, spelled)),
                  pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~here]))],
                 names=["doc_id", "training", "n_tokens", "n_common", "common_log", "score", "rare"])
