@@ -76,9 +76,7 @@ def chain_latest_snapshot(chain: DataFrame) -> DataFrame:
     group = ["ticker", "snapshot_date", "expiry"]
     latest = chain.groupBy(*group).agg(F.max("fetched_at").alias("fetched_at"))
     current = chain.join(latest, on=group + ["fetched_at"], how="left_semi")
-    # The join keys are a subset of these, so the de-duplication reuses the
-    # join's partitioning when the join is shuffled.
-    return current.dropDuplicates(group + ["fetched_at", "option_type", "row_no"]).select(*CHAIN_COLUMNS)
+    return current.select(*CHAIN_COLUMNS).distinct()
 
 
 def chain_reason(c=F.col):

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from optionframe.functions.parsing import round_volatility
 from optionframe.operators.intake import (
-    PARSED_REQUEST_COLUMNS,
     PARSED_REQUESTS_SQL,
     VALIDATED_REQUESTS_SQL,
 )
@@ -108,8 +107,7 @@ def request_intake(parsed: DataFrame, validated: DataFrame, unmatched: DataFrame
     status = (F.when(F.col("status") != "ok", F.col("status"))
               .when(F.col("missing").isNotNull(), F.col("missing"))
               .otherwise(F.lit("ok")))
-    out = (validated.select("request_id", "status")
-           .join(parsed.select(*PARSED_REQUEST_COLUMNS), "request_id")
+    out = (validated
            .join(missing, "request_id", "left")
            .join(matched_expiries(matches), "request_id", "left")
            .withColumn("status", status))

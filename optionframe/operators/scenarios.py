@@ -25,8 +25,6 @@ DEFAULT_SHOCK_SET = "default"
 DEFAULT_STEPS = 3
 
 # A scenario ladder joins every contract, so it is broadcast; this many rows
-# is far beyond any real shock set but keeps the broadcast bounded.
-MAX_BROADCAST_SCENARIOS = 100_000
 
 LADDER_COLUMNS = ["shock_set", "variation_no", "variation", "c_strike", "c_iv", "c_spot", "c_rate"]
 
@@ -52,15 +50,10 @@ def scenario_ladder(shocks: DataFrame) -> DataFrame:
 def attach_scenarios(df: DataFrame, ladder: DataFrame, shock_set: str) -> DataFrame:
     """Pair every row of ``df`` with every scenario of ``shock_set``.
 
-    The scenarios of one set are few, so they are broadcast after their
-    number is checked; beyond the bound a plain (shuffled) join is used.
+    The scenarios of one set are few; Spark decides from their size whether to
+    broadcast them.
     """
-    scenarios = ladder.filter(F.col("shock_set") == shock_set).drop("shock_set")
-    keyed = df.withColumn("_set", F.lit(shock_set))
-    scenarios = scenarios.withColumn("_set", F.lit(shock_set))
-    if scenarios.count() <= MAX_BROADCAST_SCENARIOS:
-        scenarios = F.broadcast(scenarios)
-    return keyed.join(scenarios, "_set").drop("_set")
+    return df.crossJoin(ladder.filter(F.col("shock_set") == shock_set).drop("shock_set"))
 
 
 def shift(df: DataFrame) -> DataFrame:

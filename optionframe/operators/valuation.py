@@ -83,8 +83,8 @@ def simulate(grid: DataFrame, key: list[str], n: int, seed: int = 0, shared: boo
     # rows are sorted by block so the kernel generates each block once.
     per_block = max(1, _parallelism(grid) // blocks)
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(per_block))
-    work = (work.withColumn("_part", F.col("_block") * per_block + spread)
-            .repartition(blocks * per_block, "_part")
+    work = (work.withColumn("_part", (F.col("_block") * per_block + spread).cast("int"))
+            .repartitionById(blocks * per_block, "_part")
             .drop("_part")
             .sortWithinPartitions("_block"))
 

@@ -1,12 +1,12 @@
 """Re-valuing requests after late market data.
 
-A request is priced when it arrives, with the market data published by then.
-Later, a quote correction or a chain re-download for its ticker and
-valuation date may arrive.  This job finds such requests and prices them
-twice: as they were priced on arrival (quotes published and chains fetched
-no later than ``received_at``) and with all data now known.  Both
-valuations use the same draws per contract and day (common random numbers),
-so the change reflects the data alone.
+A request is first priced as soon as it has arrived and its first quote and
+first download with a fitting expiry exist.  Later, a quote correction or a
+chain re-download for its ticker and valuation date may arrive.  This job finds
+such requests and prices them twice: with the market data of the first pricing
+and with all data now known.  Draws are those of the chain valuation, so the
+later price equals it, and the change of a row that keeps its place in the
+chain reflects the data alone.
 
 Market data as of a request is found at download granularity: the
 publication times and (ticker, day, expiry, fetched_at) downloads, never
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from optionframe.functions.parsing import round_volatility, usable_price
 from optionframe.operators import intake, market, matching
 from optionframe.operators.horizon import horizon_expand
-from optionframe.operators.valuation import simulate
+from optionframe.operators.valuation import value_independent
 
 LATE_KEY = ["request_id", "option_type", "contract_symbol", "variation_no", "day"]
 LATE_COLUMNS = ["request_id", "ticker", "valuation_date", "received_at", "reason", "option_type",
@@ -30,39 +30,46 @@ LATE_COLUMNS = ["request_id", "ticker", "valuation_date", "received_at", "reason
 
 
 def _late_requests(valid: DataFrame, quotes: DataFrame, chain: DataFrame) -> DataFrame:
-    """Valid requests with a quote or a download for their ticker-day published after arrival."""
+    """Valid requests with a quote or a download for their ticker-day newer than their first pricing, as ``priced_at``."""
     last_quote = (quotes.groupBy("ticker", F.col("quote_date").alias("valuation_date"))
-                  .agg(F.max("published_at").alias("last_published")))
-    last_fetch = (chain.groupBy("ticker", F.col("snapshot_date").alias("valuation_date"))
-                  .agg(F.max("fetched_at").alias("last_fetched")))
-    late = (valid.join(last_quote, ["ticker", "valuation_date"], "left")
-            .join(last_fetch, ["ticker", "valuation_date"], "left")
-            .withColumn("quote_late", F.coalesce(F.col("last_published") > F.col("received_at"), F.lit(False)))
-            .withColumn("chain_late", F.coalesce(F.col("last_fetched") > F.col("received_at"), F.lit(False)))
+                  .agg(F.min(F.when(usable_price(F.col("open")), F.col("published_at"))).alias("first_published"),
+                       F.max("published_at").alias("last_published")))
+    expiries = (chain.groupBy("ticker", F.col("snapshot_date").alias("valuation_date"), "expiry")
+                .agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")))
+    fetched = (valid.select("request_id", "ticker", "valuation_date", "requested_expiry")
+               .join(expiries, ["ticker", "valuation_date"]).filter(F.col("expiry") >= F.col("requested_expiry"))
+               .groupBy("request_id").agg(F.min("first").alias("first_fetched"), F.max("last").alias("last_fetched")))
+    late = (valid.join(last_quote, ["ticker", "valuation_date"])
+            .join(fetched, "request_id")
+            .filter(F.col("first_published").isNotNull())
+            .withColumn("priced_at", F.greatest("received_at", "first_published", "first_fetched"))
+            .withColumn("quote_late", F.col("last_published") > F.col("priced_at"))
+            .withColumn("chain_late", F.col("last_fetched") > F.col("priced_at"))
             .filter(F.col("quote_late") | F.col("chain_late")))
     reason = (F.when(F.col("quote_late") & F.col("chain_late"), F.lit("quote_correction+chain_redownload"))
               .when(F.col("quote_late"), F.lit("quote_correction"))
               .otherwise(F.lit("chain_redownload")))
-    return late.withColumn("reason", reason).drop("last_published", "last_fetched", "quote_late", "chain_late")
+    return late.withColumn("reason", reason).drop(
+        "first_published", "last_published", "first_fetched", "last_fetched", "quote_late", "chain_late")
 
 
 def _spot_as_of(late: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each late request's spot from the quotes published by its arrival."""
-    rows = (late.select("request_id", "ticker", "valuation_date", "received_at")
+    """Each late request's spot from the quotes published by its first pricing."""
+    rows = (late.select("request_id", "ticker", "valuation_date", "priced_at")
             .join(quotes.select("ticker", F.col("quote_date").alias("valuation_date"), "open", "published_at"),
                   ["ticker", "valuation_date"])
-            .filter(F.col("published_at") <= F.col("received_at")))
+            .filter(F.col("published_at") <= F.col("priced_at")))
     latest = rows.groupBy("request_id").agg(F.max_by("open", "published_at").alias("spot"))
     return latest.filter(usable_price(F.col("spot")))
 
 
 def _chain_as_of(late: DataFrame, chain: DataFrame) -> DataFrame:
-    """Chain rows each late request would have matched on arrival."""
+    """Chain rows each late request would have matched at its first pricing."""
     downloads = (chain.select("ticker", F.col("snapshot_date").alias("valuation_date"), "expiry",
                               "fetched_at").distinct())
-    known = (late.select("request_id", "ticker", "valuation_date", "received_at")
+    known = (late.select("request_id", "ticker", "valuation_date", "priced_at")
              .join(downloads, ["ticker", "valuation_date"])
-             .filter(F.col("fetched_at") <= F.col("received_at"))
+             .filter(F.col("fetched_at") <= F.col("priced_at"))
              .groupBy("request_id", "ticker", "valuation_date", "expiry")
              .agg(F.max("fetched_at").alias("fetched_at")))
     rows = chain.select("ticker", F.col("snapshot_date").alias("valuation_date"), "expiry", "fetched_at",
@@ -91,12 +98,12 @@ def _contracts_as_of(late: DataFrame, quotes: DataFrame, chain: DataFrame) -> Da
 
 def _price(contracts: DataFrame, n: int, seed: int) -> DataFrame:
     grid = horizon_expand(contracts, include_expiry=False, keep=["contract_symbol"])
-    return simulate(grid, LATE_KEY, n, seed, shared=False).select(*LATE_KEY, "strike", "date", "price")
+    return value_independent(grid, n, seed).select(*LATE_KEY, "strike", "date", "price")
 
 
 def late_data_revaluation(raw_requests: DataFrame, quotes: DataFrame, chain: DataFrame,
                           n: int = 100, seed: int = 0) -> DataFrame:
-    """Prices on arrival and with all data, for requests whose market data changed later."""
+    """Prices when first priced and with all data, for requests whose market data changed later."""
     parsed = intake.parse_requests(raw_requests)
     received = raw_requests.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
     valid = (intake.valid_requests(intake.validate_requests(parsed))

@@ -41,7 +41,7 @@ def _store(df: DataFrame, path: str, partition_cols: list[str] | None = None) ->
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def _market(spark: SparkSession, data_dir: str):
@@ -132,9 +132,7 @@ def run_chain_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> Da
         StorageLevel.MEMORY_AND_DISK)
     try:
         bad = _store(market.chain_quarantine(current), f"{out_dir}/chain_quarantine")
-        keys = ["ticker", "snapshot_date", "expiry", "option_type", "row_no"]
-        current.join(bad.select(*keys), keys, "left_anti").write.mode("overwrite").parquet(
-            f"{out_dir}/chain")
+        current.filter(market.chain_reason().isNull()).write.mode("overwrite").parquet(f"{out_dir}/chain")
     finally:
         _release(current)
     return bad

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from optionframe.operators.horizon import expand_days
@@ -29,12 +29,12 @@ def scenario_valuation(grid: DataFrame, n_call: int = 1_000_000, n_put: int = 10
 
 def scenario_price_change(valued: DataFrame) -> DataFrame:
     """Change of each shifted scenario's price against scenario 0 on the same day."""
-    base = valued.filter(F.col("variation_no") == 0).select(
-        "spec_id", "day", F.col("price").alias("base_price"))
-    shifted = valued.filter(F.col("variation_no") > 0)
+    day = Window.partitionBy("spec_id", "day")
+    base = F.max(F.when(F.col("variation_no") == 0, F.struct("price"))).over(day)
     change = F.col("price") - F.col("base_price")
     pct = F.when((F.col("base_price") != 0), change / F.col("base_price"))
-    return (shifted.join(base, ["spec_id", "day"], "inner")
+    return (valued.withColumn("_base", base).filter((F.col("variation_no") > 0) & F.col("_base").isNotNull())
+            .withColumn("base_price", F.col("_base.price"))
             .select("spec_id", "variation_no", "day", "variation", "base_price", "price",
                     change.alias("change"), pct.alias("pct_change")))
 

@@ -55,7 +55,7 @@ def _file_lines(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- chain snapshots
 
-SNAPSHOT_FILE_COLUMNS = ["row_no", "snapshot_date", "expiry", "contract_symbol", "strike", "iv",
+SNAPSHOT_FILE_COLUMNS = ["row_no", "snapshot_date", "fetched_at", "expiry", "contract_symbol", "strike", "iv",
                          "last_price", "bid", "ask", "volume", "open_interest"]
 
 
@@ -71,6 +71,7 @@ def write_chain_snapshot(current: DataFrame, path: str) -> None:
     out = rows.select(
         "ticker", "option_type", F.col("row_no").cast("string").alias("row_no"),
         F.col("snapshot_date").cast("string").alias("snapshot_date"),
+        F.col("fetched_at").cast("string").alias("fetched_at"),
         F.col("expiry").cast("string").alias("expiry"), "contract_symbol",
         *[fixed(F.col(c), 4).alias(c) for c in ("strike", "iv", "last_price", "bid", "ask")],
         F.col("volume").cast("string").alias("volume"),
@@ -102,22 +103,19 @@ def result_file_name(ticker: Column, option_type: Column) -> Column:
     return F.concat(ticker, F.lit("_MC_"), side, F.lit("_Result.csv"))
 
 
-def latest_request_rows(prices: DataFrame, intake: DataFrame | None = None) -> DataFrame:
-    """Rows of the highest request id per ticker and side.
+def latest_requests(prices: DataFrame, intake: DataFrame | None = None) -> DataFrame:
+    """The request that each ticker's and side's file shows: the highest request id with prices.
 
-    With ``intake`` (request outcomes) the highest *ok* request that asked
-    for the side decides, even when it produced no rows, so an older
-    request's rows are then not written.
+    With ``intake`` (request outcomes) it is the highest *ok* request with a
+    matched expiry on the side, even when it produced no rows.
     """
     if intake is None:
-        latest = prices.groupBy("ticker", "option_type").agg(F.max("request_id").alias("request_id"))
+        asked = prices
     else:
-        sides = (F.when(F.col("side") == "both", F.array(F.lit("call"), F.lit("put")))
-                 .otherwise(F.array(F.col("side"))))
-        latest = (intake.filter(F.col("status") == "ok")
-                  .select("request_id", "ticker", F.explode(sides).alias("option_type"))
-                  .groupBy("ticker", "option_type").agg(F.max("request_id").alias("request_id")))
-    return prices.join(latest, ["ticker", "option_type", "request_id"], "left_semi")
+        sides = F.array(*[F.when(F.col(f"{side}_expiry").isNotNull(), F.lit(side)) for side in ("call", "put")])
+        asked = (intake.filter(F.col("status") == "ok")
+                 .select("request_id", "ticker", F.explode(F.array_compact(sides)).alias("option_type")))
+    return asked.groupBy("ticker", "option_type").agg(F.max("request_id").alias("request_id"))
 
 
 def write_results(prices: DataFrame, path: str, intake: DataFrame | None = None) -> None:
@@ -125,20 +123,23 @@ def write_results(prices: DataFrame, path: str, intake: DataFrame | None = None)
 
     Lines follow the file order (chain row, scenario, day); price has two
     decimals (empty when NULL) and strike its shortest decimal text.  A
-    pair's file is replaced by the latest request's rows.
+    pair's file is replaced by the latest request's rows.  The header is a row
+    like the others, so the file of a request without prices is replaced too.
     """
-    rows = latest_request_rows(prices, intake)
-    out = rows.select(
-        result_file_name(F.col("ticker"), F.col("option_type")).alias("file"),
+    latest = latest_requests(prices, intake)
+    name = result_file_name(F.col("ticker"), F.col("option_type")).alias("file")
+    order = ["row_no", "variation_no", "day"]
+    heads = latest.select(name, *[F.lit(c).alias(c) for c in RESULT_HEADER],
+                          F.lit(-1).cast("long").alias("row_no"), F.lit(0).alias("variation_no"), F.lit(0).alias("day"))
+    out = prices.join(latest, ["ticker", "option_type", "request_id"], "left_semi").select(
+        name,
         F.col("date").cast("string").alias("DATE"),
         F.col("variation").alias("VARIATION"),
         fixed(F.col("price"), 2).alias("PRICE"),
-        F.col("strike").cast("string").alias("STRIKE PRICE"),
-        "row_no", "variation_no", "day")
-    ordered = (out.repartition("file")
-               .sortWithinPartitions("file", "row_no", "variation_no", "day")
-               .drop("row_no", "variation_no", "day"))
-    _overwrite_partitions(ordered, path, ["file"], "csv")
+        F.col("strike").cast("string").alias("STRIKE PRICE"), *order)
+    ordered = (heads.unionByName(out).repartition("file")
+               .sortWithinPartitions("file", *order).drop(*order))
+    _overwrite_partitions(ordered, path, ["file"], "csv", header=False)
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
@@ -241,7 +242,8 @@ CHAIN_SNAPSHOT_SQL = f"""
 WITH c AS ({CURRENT_CHAIN_SQL}),
 l AS (SELECT ticker, option_type, max(snapshot_date) AS snapshot_date FROM c GROUP BY ticker, option_type)
 SELECT c.ticker, c.option_type, CAST(c.row_no AS VARCHAR) AS row_no,
-  CAST(c.snapshot_date AS VARCHAR) AS snapshot_date, CAST(c.expiry AS VARCHAR) AS expiry,
+  CAST(c.snapshot_date AS VARCHAR) AS snapshot_date,
+  CAST(CAST(c.fetched_at AS TIMESTAMP) AS VARCHAR) AS fetched_at, CAST(c.expiry AS VARCHAR) AS expiry,
   c.contract_symbol, {_sql_fixed('c.strike')} AS strike, {_sql_fixed('c.iv')} AS iv,
   {_sql_fixed('c.last_price')} AS last_price, {_sql_fixed('c.bid')} AS bid, {_sql_fixed('c.ask')} AS ask,
   CAST(c.volume AS VARCHAR) AS volume, CAST(c.open_interest AS VARCHAR) AS open_interest

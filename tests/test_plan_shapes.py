@@ -3,6 +3,8 @@ scans, partial aggregation before shuffles, and no row-at-a-time Python."""
 
 from __future__ import annotations
 
+import re
+
 from optionframe import jobs
 
 
@@ -39,4 +41,4 @@ def test_side_filter_reaches_the_scan(spark, sf_small):
 
 def test_valuation_spreads_work_before_the_kernel(spark, sf_small):
     plan = _plan(jobs.call_value(spark, sf_small))
-    assert "Exchange hashpartitioning(_part" in plan
+    assert re.search(r"Exchange [^\n]*_part", plan) and "hashpartitioning(_part" not in plan

@@ -48,14 +48,17 @@ def test_result_files(spark, scratch_dir):
     assert again.filter("ticker = 'BBB'").count() == 2
 
 
-def test_latest_ok_request_without_rows_writes_nothing(spark, scratch_dir):
+def test_latest_ok_request_without_rows_leaves_only_the_header(spark, scratch_dir):
     prices = _prices(spark, [(1, "AAA", "call", 0, 140.0, 1, 9.5)])
+    day = dt.date(2024, 2, 2)
     intake = spark.createDataFrame(
-        [(1, "AAA", "call", "ok"), (2, "AAA", "both", "ok"), (3, "AAA", "put", "bad_rate")],
-        "request_id long, ticker string, side string, status string")
+        [(1, "AAA", "ok", day, None), (2, "AAA", "ok", day, None), (3, "AAA", "bad_rate", None, None)],
+        "request_id long, ticker string, status string, call_expiry date, put_expiry date")
     path = f"{scratch_dir}/results"
+    files.write_results(prices, path)
+    assert files.read_results(spark, path).count() == 2
     files.write_results(prices, path, intake)
-    assert not os.path.exists(f"{path}/file=AAA_MC_Call_Result.csv")
+    assert [(r.line_no, r.date) for r in files.read_results(spark, path).collect()] == [(1, "DATE")]
 
 
 def test_scenario_reports(spark, scratch_dir):
