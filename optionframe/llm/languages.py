@@ -56,20 +56,22 @@ class LanguageModel:
             for group, times in Counter(_groups(word)).items():
                 groups[group][index[lang]] += n * times
         self.words = _log_shares({w: c for w, c in words.items() if sum(c) > 1}, len(index))
-        self.groups = _log_shares({g: c for g, c in groups.items() if sum(c) > 2}, len(index))
+        # A group of n letters counts for each of its letters, so each time for one part in n.
+        self.groups = {g: tuple(share / len(g) for share in shares) for g, shares in
+                       _log_shares({g: c for g, c in groups.items() if sum(c) > 2}, len(index)).items()}
         self.none = (0.0,) * len(index)
 
     def score(self, word: str) -> tuple[float, ...]:
         """Log frequency of a word in each language, up to a constant."""
-        if word in self.words:
-            return self.words[word]
-        padded, total = f" {word} ", self.none
+        if (known := self.words.get(word)) is not None:
+            return known
+        padded, find, found = f" {word} ", self.groups.get, []
         for i in range(len(padded)):
-            for n in range(min(LONGEST, len(padded) - i), 0, -1):
-                if (found := self.groups.get(padded[i : i + n])) is not None:
-                    total = tuple(t + f / n for t, f in zip(total, found, strict=True))
+            for end in range(min(i + LONGEST, len(padded)), i, -1):
+                if (shares := find(padded[i:end])) is not None:
+                    found.append(shares)
                     break
-        return total
+        return tuple(map(sum, zip(*found, strict=True))) if found else self.none
 
 
 def _groups(word: str) -> Iterator[str]:
@@ -102,9 +104,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             if not words:
                 return 0
             rows.append(None)
-            table[len(rows)] = np.sum([model.score(w) for w in words], axis=0)
+            scores = [word_scores[w] for w in words]
+            table[len(rows)] = scores[0] if len(scores) == 1 else tuple(map(sum, zip(*scores, strict=True)))
             return len(rows)
 
+        word_scores = Memo(model.score)
         known = Memo(row)
         for batch in batches:
             found = []
@@ -115,7 +119,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                         rows.clear()
                         known.clear()
                         known.old = {}
-                    places = np.fromiter((known[s] for s in block), dtype=np.int64, count=len(block))
+                    places = np.fromiter(map(known.__getitem__, block), dtype=np.int64, count=len(block))
                     letters = letters or bool(places.any())
                     total += table[places].sum(axis=0, dtype=np.float64)
                 if letters and len(total):
