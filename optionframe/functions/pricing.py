@@ -83,7 +83,7 @@ def with_black_scholes(df: DataFrame, out: str, spot: str = "spot", strike: str
 
     d1 and d2 are staged as columns so each distribution-function evaluation
     reads a column instead of repeating the whole expression (which would
-    overflow the generated code).  When iv is 0 the price is the discounted
+    overflow the generated code).  When iv or t is 0 the price is the discounted
     payoff at the forward price.
     """
     S, K, v, r, tt = F.col(spot), F.col(strike), F.col(iv), F.col(rate), F.col(t)
@@ -105,7 +105,36 @@ def with_black_scholes(df: DataFrame, out: str, spot: str = "spot", strike: str
     price = F.greatest(F.lit(0.0), F.when(sg > 0, call).otherwise(put))
     valid = F.coalesce(inputs_valid(S, K, v, r, tt), F.lit(False)) & sg.isNotNull()
     value = (F.when(~valid, F.lit(None).cast("double"))
-             .when(v == 0, intrinsic_at_forward(S, K, r, tt, sg))
+             .when((v == 0) | (tt == 0), intrinsic_at_forward(S, K, r, tt, sg))
              .otherwise(price))
     return staged.withColumn(out, value).drop(
         "_bs_sign", "_bs_volt", "_bs_d1", "_bs_d2", "_bs_n1", "_bs_n2", "_bs_m1", "_bs_m2")
+
+
+# Range and number of halvings of the search for an implied volatility.
+IMPLIED_LOW, IMPLIED_HIGH, IMPLIED_STEPS = 0.001, 5.0, 48
+
+
+def _bound(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def implied_volatility(price: Column, spot: Column, strike: Column, rate: Column, t: Column, sign: Column) -> Column:
+    """The volatility at which the closed-form price equals ``price``, else NULL.
+
+    The price never falls as volatility rises, so halving steps from
+    ``IMPLIED_LOW`` close in on it within ``IMPLIED_HIGH``.
+    """
+    def price_at(vol: Column) -> Column:
+        spread = vol * F.sqrt(t)
+        d1 = (F.log(spot / strike) + (rate + vol * vol / 2.0) * t) / spread
+        return sign * (spot * _bound(sign * d1, norm_cdf)
+                       - strike * discount(rate, t) * _bound(sign * (d1 - spread), norm_cdf))
+
+    width = IMPLIED_HIGH - IMPLIED_LOW
+    steps = F.array(*[F.lit(width / 2.0 ** i) for i in range(1, IMPLIED_STEPS + 1)])
+    found = F.aggregate(steps, F.lit(IMPLIED_LOW), lambda low, step: _bound(
+        low + step, lambda vol: F.when(price_at(vol) <= price, vol).otherwise(low)))
+    known = inputs_valid(spot, strike, F.lit(IMPLIED_LOW), rate, t) & (t > 0) & is_finite(price)
+    return F.when(known, F.when((price_at(F.lit(IMPLIED_LOW)) <= price) & (price <= price_at(F.lit(IMPLIED_HIGH))), found))

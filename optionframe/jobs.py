@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from optionframe.config import fresh_dir
 from optionframe.operators import horizon, intake, market, matching, results, scenarios, valuation
-from optionframe.plans import chain, curves, daily, history, late_data, runs
+from optionframe.plans import chain, curves, daily, history, late_data, market_checks, runs
 from optionframe.plans import scenarios as plan_scenarios
 from optionframe.sinks import files
 from optionframe.sources.tables import read_table
@@ -55,6 +55,13 @@ def _contracts(spark, data_dir):
     return matching.matched_contracts(_matches(spark, data_dir), _spots(spark, data_dir))
 
 
+def _quoted_contracts(spark, data_dir):
+    """Contracts to value with the bid and ask of the same chain row."""
+    valid = intake.valid_requests(_validated(spark, data_dir))
+    matches = matching.expiry_asof_join(valid, _current(spark, data_dir), ("bid", "ask"))
+    return matching.matched_contracts(matches, _spots(spark, data_dir), ("bid", "ask"))
+
+
 def _grid(spark, data_dir, include_expiry=True, keep=None):
     return horizon.horizon_expand(_contracts(spark, data_dir), include_expiry, keep)
 
@@ -207,6 +214,28 @@ def chain_valuation(spark: SparkSession, data_dir: str, n: int = 100, seed: int
     return runs.run_chain_valuation(spark, data_dir, fresh_dir(spark, "chain_valuation"), n, seed)
 
 
+def chain_valuation_as_of(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
+    """Prices on arrival: each request with the market data published by then."""
+    return chain.chain_valuation_as_of(read_table(spark, data_dir, "pricing_requests"), _quotes(spark, data_dir),
+                                       _chain(spark, data_dir), n, seed)
+
+
+def market_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model price of every matched contract against its market bid and ask."""
+    return market_checks.market_price_check(_quoted_contracts(spark, data_dir))
+
+
+def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volatility that each matched contract's market price implies."""
+    return market_checks.implied_volatilities(_quoted_contracts(spark, data_dir))
+
+
+def valuation_backtest(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
+    """Mean prices against mean payoffs at maturity, by ticker, side and day."""
+    return market_checks.valuation_backtest(_contracts(spark, data_dir),
+                                            market.latest_open_quote(_quotes(spark, data_dir)), n, seed)
+
+
 def request_summary(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
     """Outcome, contract count, priced rows, NULL prices and top price per request."""
     contracts = _contracts(spark, data_dir)

@@ -50,14 +50,15 @@ def asked_sides(requests: DataFrame) -> DataFrame:
     return requests.withColumn("option_type", F.explode(sides))
 
 
-def expiry_asof_join(valid: DataFrame, current_chain: DataFrame) -> DataFrame:
+def expiry_asof_join(valid: DataFrame, current_chain: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Chain rows for each valid request and asked side at the matched expiry.
 
     The matched expiry is the first listed expiry on or after the requested
     one, among the current chain of the request's ticker on its valuation
     date.  The forward as-of match is made against the distinct expiries
     (a handful per ticker-day), and only the winners are joined back to the
-    chain rows, so the range condition never meets the full chain.
+    chain rows, so the range condition never meets the full chain.  ``keep`` names further
+    chain columns to carry along.
     """
     wanted = (asked_sides(valid.filter(F.col("ticker").isNotNull()))
               .select("request_id", "ticker", "valuation_date", "option_type", "requested_expiry"))
@@ -71,10 +72,10 @@ def expiry_asof_join(valid: DataFrame, current_chain: DataFrame) -> DataFrame:
                .agg(F.min("listed_expiry").alias("expiry")))
     chain_rows = current_chain.select(
         "ticker", F.col("snapshot_date").alias("valuation_date"), "option_type", "expiry",
-        "row_no", "contract_symbol", "strike", "iv")
+        "row_no", "contract_symbol", "strike", "iv", *keep)
     return (matched.join(chain_rows, on=["ticker", "valuation_date", "option_type", "expiry"],
                          how="inner")
-            .select(*MATCH_COLUMNS))
+            .select(*MATCH_COLUMNS, *keep))
 
 
 def unmatched_requests(valid: DataFrame, spots: DataFrame, matches: DataFrame) -> DataFrame:
@@ -118,13 +119,13 @@ def request_intake(parsed: DataFrame, validated: DataFrame, unmatched: DataFrame
         F.when(ok, F.col("put_expiry")).alias("put_expiry"))
 
 
-def matched_contracts(matches: DataFrame, spots: DataFrame) -> DataFrame:
+def matched_contracts(matches: DataFrame, spots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Contracts to value: every matched chain row of a quoted request, with
     spot, rate and volatility rounded as saved chains carried it."""
     quoted = spots.select("request_id", "valuation_date", "spot", "rate")
     return (matches.join(quoted, "request_id", "inner")
             .withColumn("iv", round_volatility(F.col("iv")))
-            .select(*CONTRACT_COLUMNS))
+            .select(*CONTRACT_COLUMNS, *keep))
 
 
 # Reference SQL (DuckDB), used to test the matching operators.

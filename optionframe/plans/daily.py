@@ -11,6 +11,9 @@ snapshot dates are pushed down to the scans.
 Draws are keyed by the seed and each row's key, so the union over dates
 equals the chain valuation over the whole input, price for price, however
 the dates are split into runs.
+
+Each written date also gets one row without a request id, so that a date which
+has no prices any more is replaced too.  ``read_daily_prices`` leaves it out.
 """
 
 from __future__ import annotations
@@ -48,8 +51,9 @@ def _finished(spark: SparkSession, out_dir: str) -> set[dt.date]:
     return {r.valuation_date for r in spark.read.parquet(path).select("valuation_date").collect()}
 
 
-def _write_by_date(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _write_by_date(df: DataFrame, path: str, dates: list[dt.date]) -> None:
+    marks = df.sparkSession.createDataFrame([(d,) for d in dates], "valuation_date date")
+    (df.unionByName(marks, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("valuation_date").parquet(path))
 
 
@@ -69,10 +73,10 @@ def value_dates(spark: SparkSession, data_dir: str, out_dir: str, dates: list[dt
     matches = matching.expiry_asof_join(valid, market.chain_latest_snapshot(chain))
     unmatched = matching.unmatched_requests(valid, spots, matches)
     outcomes = matching.request_intake(parsed, validated, unmatched, matches)
-    _write_by_date(outcomes, f"{out_dir}/outcomes")
+    _write_by_date(outcomes, f"{out_dir}/outcomes", dates)
     prices = chain_valuation(matching.matched_contracts(matches, spots), n, seed)
     daily = prices.withColumn("valuation_date", F.date_sub(F.col("date"), F.col("day")))
-    _write_by_date(daily.select(*DAILY_COLUMNS), f"{out_dir}/prices")
+    _write_by_date(daily.select(*DAILY_COLUMNS), f"{out_dir}/prices", dates)
     spark.createDataFrame([(d,) for d in dates], "valuation_date date").write.mode(
         "append").parquet(f"{out_dir}/progress")
 
@@ -84,8 +88,11 @@ def run_daily_chain_valuation(spark: SparkSession, data_dir: str, out_dir: str,
     """Value every valuation date in range that is not finished yet (all with ``redo``)."""
     raw = read_table(spark, data_dir, "pricing_requests")
     dates = _dates_in(spark, raw, first_date, last_date)
-    done = set() if redo else _finished(spark, out_dir)
-    todo = [d for d in dates if d not in done]
+    done = _finished(spark, out_dir)
+    if redo:  # dates that have lost all their requests are emptied
+        todo = sorted({*dates, *(d for d in done if (first_date or d) <= d <= (last_date or d))})
+    else:
+        todo = [d for d in dates if d not in done]
     for i in range(0, len(todo), dates_per_job):
         value_dates(spark, data_dir, out_dir, todo[i:i + dates_per_job], n, seed)
     return read_daily_prices(spark, out_dir, first_date, last_date)
@@ -99,7 +106,7 @@ def read_daily_prices(spark: SparkSession, out_dir: str, first_date: dt.date | N
                 "row_no long, contract_symbol string, strike double, variation_no int, day int, " \
                 "date date, price double"
         return spark.createDataFrame([], empty)
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(path).filter(F.col("request_id").isNotNull())
     if first_date is not None:
         df = df.filter(F.col("valuation_date") >= F.lit(first_date))
     if last_date is not None:

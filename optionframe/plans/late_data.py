@@ -7,11 +7,6 @@ such requests and prices them twice: with the market data of the first pricing
 and with all data now known.  Draws are those of the chain valuation, so the
 later price equals it, and the change of a row that keeps its place in the
 chain reflects the data alone.
-
-Market data as of a request is found at download granularity: the
-publication times and (ticker, day, expiry, fetched_at) downloads, never
-the chain rows, meet the requests in the range conditions; only the chosen
-downloads are joined back to chain rows.
 """
 
 from __future__ import annotations
@@ -19,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from optionframe.functions.parsing import round_volatility, usable_price
+from optionframe.functions.parsing import usable_price
 from optionframe.operators import intake, market, matching
+from optionframe.operators.as_of import contracts_as_of
 from optionframe.operators.horizon import horizon_expand
 from optionframe.operators.valuation import value_independent
 
@@ -53,49 +49,6 @@ def _late_requests(valid: DataFrame, quotes: DataFrame, chain: DataFrame) -> Dat
         "first_published", "last_published", "first_fetched", "last_fetched", "quote_late", "chain_late")
 
 
-def _spot_as_of(late: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each late request's spot from the quotes published by its first pricing."""
-    rows = (late.select("request_id", "ticker", "valuation_date", "priced_at")
-            .join(quotes.select("ticker", F.col("quote_date").alias("valuation_date"), "open", "published_at"),
-                  ["ticker", "valuation_date"])
-            .filter(F.col("published_at") <= F.col("priced_at")))
-    latest = rows.groupBy("request_id").agg(F.max_by("open", "published_at").alias("spot"))
-    return latest.filter(usable_price(F.col("spot")))
-
-
-def _chain_as_of(late: DataFrame, chain: DataFrame) -> DataFrame:
-    """Chain rows each late request would have matched at its first pricing."""
-    downloads = (chain.select("ticker", F.col("snapshot_date").alias("valuation_date"), "expiry",
-                              "fetched_at").distinct())
-    known = (late.select("request_id", "ticker", "valuation_date", "priced_at")
-             .join(downloads, ["ticker", "valuation_date"])
-             .filter(F.col("fetched_at") <= F.col("priced_at"))
-             .groupBy("request_id", "ticker", "valuation_date", "expiry")
-             .agg(F.max("fetched_at").alias("fetched_at")))
-    rows = chain.select("ticker", F.col("snapshot_date").alias("valuation_date"), "expiry", "fetched_at",
-                        "option_type", "row_no", "contract_symbol", "strike", "iv")
-    return (known.join(rows, ["ticker", "valuation_date", "expiry", "fetched_at"])
-            .dropDuplicates(["request_id", "fetched_at", "option_type", "row_no"])
-            .drop("fetched_at"))
-
-
-def _contracts_as_of(late: DataFrame, quotes: DataFrame, chain: DataFrame) -> DataFrame:
-    spots = _spot_as_of(late, quotes)
-    current = _chain_as_of(late, chain)
-    wanted = (matching.asked_sides(late.filter(F.col("ticker").isNotNull()))
-              .select("request_id", "option_type", "requested_expiry"))
-    current = current.join(wanted.select("request_id", "requested_expiry").distinct(), "request_id")
-    matched = (wanted.drop("requested_expiry")
-               .join(current.select("request_id", "option_type", "expiry", "requested_expiry").distinct(),
-                     ["request_id", "option_type"])
-               .filter(F.col("expiry") >= F.col("requested_expiry"))
-               .groupBy("request_id", "option_type").agg(F.min("expiry").alias("expiry")))
-    return (matched.join(current, ["request_id", "option_type", "expiry"])
-            .join(spots, "request_id")
-            .join(late.select("request_id", "rate"), "request_id")
-            .withColumn("iv", round_volatility(F.col("iv"))))
-
-
 def _price(contracts: DataFrame, n: int, seed: int) -> DataFrame:
     grid = horizon_expand(contracts, include_expiry=False, keep=["contract_symbol"])
     return value_independent(grid, n, seed).select(*LATE_KEY, "strike", "date", "price")
@@ -110,7 +63,7 @@ def late_data_revaluation(raw_requests: DataFrame, quotes: DataFrame, chain: Dat
              .join(received, "request_id"))
     late = _late_requests(valid, quotes, chain)
 
-    before = _price(_contracts_as_of(late, quotes, chain), n, seed)
+    before = _price(contracts_as_of(late, quotes, chain), n, seed)
     current = market.chain_latest_snapshot(chain)
     late_valid = late.select(*intake.VALIDATED_REQUEST_COLUMNS)
     spots_now = matching.spot_join(late_valid, market.latest_open_quote(quotes))
