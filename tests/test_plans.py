@@ -33,6 +33,21 @@ def test_daily_runs_resume_and_equal_the_whole(spark, sf_small, scratch_dir):
     assert daily.read_daily_prices(spark, out).count() == len(whole)
 
 
+def test_a_redone_date_without_requests_is_emptied(spark, scratch_dir):
+    quotes = [("AAA", day, 100.0, f"{day}T09:00:00", "primary") for day in ("2024-01-02", "2024-01-03")]
+    chain = [("AAA", day, f"{day}T10:00:00", "call", 0, "2024-01-12", 100.0, 0.3) for day in ("2024-01-02", "2024-01-03")]
+    asked = [(i, f"2024-01-0{i + 1}T12:00:00", "AAA", "call", "2", "12-01-2024") for i in (1, 2)]
+    left = []
+    for name, given in (("both", asked), ("one", asked[:1])):
+        data = f"{scratch_dir}/{name}"
+        rows.requests(spark, given).write.parquet(f"{data}/pricing_requests.parquet")
+        rows.quotes(spark, quotes).write.parquet(f"{data}/open_quotes.parquet")
+        rows.chain(spark, chain).write.parquet(f"{data}/option_chain.parquet")
+        priced = daily.run_daily_chain_valuation(spark, data, f"{scratch_dir}/out", redo=True)
+        left.append({r.request_id for r in priced.select("request_id").collect()})
+    assert left == [{1, 2}, {1}]
+
+
 def test_price_history_merge_is_order_free(spark, sf_small, scratch_dir):
     parsed = jobs._parsed(spark, sf_small)
     prices = chain_valuation(jobs._contracts(spark, sf_small), n=50, seed=1).cache()
