@@ -17,7 +17,7 @@ ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)(?-i)["']?\x20*[:=]\x20*
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 ENDPOINT = r"(?:https?://|[a-z0-9-]+\.)[A-Za-z0-9.-]*(?:amazonaws\.com|/api/|/v[0-9]+/)"
-BARE = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{20,}={0,2}(?![A-Za-z0-9+/=_-])"
+BARE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{20,}={0,2}(?![A-Za-z0-9+/=_-])"
 #: Parts of one credential start at most so many code points apart.
 SCOPE = 300
 

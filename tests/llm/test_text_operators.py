@@ -117,6 +117,19 @@ def test_secrets_equal_plain_patterns_and_link_parts(spark):
     assert secrets.redact(docs).where("doc_id = 1").first().text == "[secret] then [secret] end"
 
 
+def test_secrets_right_after_an_equals_sign_are_linked(spark):
+    # Credentials made up for the test.
+    access, secret = "AKIA" + "Z9" * 8, "Zk3+/" + "aB9xQ" * 7
+    texts = [f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={secret}\n",
+             f"export AWS_SECRET_ACCESS_KEY={secret}== AWS_ENDPOINT=s3.amazonaws.com", f"SIGNATURE={secret}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in secrets.secret_report(docs).collect()}
+    assert got == {0: "access:18:38,linked:61:101", 1: "linked:29:71", 2: ""}
+    redacted = {r.doc_id: r.text for r in secrets.redact(docs).collect()}
+    assert redacted == {0: "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\n",
+                        1: "export AWS_SECRET_ACCESS_KEY=[secret] AWS_ENDPOINT=s3.amazonaws.com", 2: texts[2]}
+
+
 def test_toxicity_finds_misspelled_terms_and_spares_quotes(spark):
     lexicon = toxicity.Lexicon({"worthless": 0.99, "vequ*": 0.99}, frozenset({"worthiess"}))
     texts = ["you wortless thing", "they said “you worthless thing” and left", "worthiess", "", None, "Vequria!", "fine words " * 9000]
