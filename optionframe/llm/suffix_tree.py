@@ -2,16 +2,15 @@
 
 A text is its lower-cased words, one space after each but the last, and an end
 mark.  The tree holds contexts of up to `DEPTH` preceding bytes.  A context is
-kept if it makes up a least share of the corpus and its next-byte distribution
-diverges from that of the context one byte shorter, so the tree's size is
-bounded whatever the corpus, while its counts cover all of it.  Distributions
-are smoothed towards the shorter context, and a byte is scored in the longest
-context kept.  Words that are common in the corpus are symbols of their own beside
-the bytes.
-
-Beside the model's score there is a plain one from word counts.  Counts of all
-words stay in a table.  The few that make up most of a text are looked up in
-place; the others are joined.
+kept if it occurs often enough to be judged and its next-byte distribution diverges
+from that of the longest shorter context kept, so the tree grows with the corpus.
+Distributions are smoothed towards the shorter context, and a byte is scored in the
+longest context kept.  Words that occur repeatedly are symbols of their own beside
+the bytes.  Beside the model's score there is a plain one from word counts.
+
+Neither the tree nor the word counts have to fit one machine: both stay tables.
+Texts are dealt into groups, and each group is joined with the chances of just
+those byte sequences and words that occur in it.
 """
 
 from __future__ import annotations
@@ -20,22 +19,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from optionframe.config import fresh_dir
 from optionframe.llm.textarrays import slices, span_hashes, words
 
 DEPTH = 5
-#: A context is kept from this share of all bytes on: at most DEPTH / MIN_SHARE contexts.
-MIN_SHARE = 1 / 50_000
+#: Occurrences from which on a context's distribution is judged, whatever the size of the corpus.
+LEAST_CONTEXT = 50
 #: Nats a byte by which a context has to improve on the shorter one.
 MIN_DIVERGENCE = 0.005
 #: Weight of the shorter context's distribution, in occurrences.
 SMOOTHING = 4.0
-#: Words with at least this share of all tokens are looked up in place: at most 1 / COMMON_SHARE words.
-COMMON_SHARE = 1 / 500_000
-#: N-grams that a task gathers before it hands them on.
-GATHERED = 2_000_000
+#: Words that occur so often are symbols; the share of the others is the chance of a word that is spelled.
+LEAST_WORD = 2
+#: Bytes of text that are scored together.
+GROUP_BYTES = 16 << 20
 
 _SPACE, _END = 0x20, 0x0A
 
@@ -65,129 +66,125 @@ def earlier(stream: np.ndarray, offsets: np.ndarray, back: int) -> np.ndarray:
     return moved
 
 
-def _ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of DEPTH + 1 bytes in a row; the last byte is the lowest."""
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        codes, counts = (np.concatenate(c) for c in zip(*parts, strict=True))
-        order = np.argsort(codes)
-        codes, counts = codes[order], counts[order]
-        first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-        return codes[first], np.add.reduceat(counts, first)
+def _ngrams(stream: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte with the DEPTH bytes before it as one number; the byte itself is the lowest."""
+    codes = stream.astype(np.int64)
+    for back in range(1, DEPTH + 1):
+        codes |= earlier(stream, offsets, back).astype(np.int64) << (8 * back)
+    return codes
 
-    def handed_on(parts: list) -> pa.RecordBatch:
-        codes, counts = merged(parts)
-        return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["ngram", "n"])
 
-    parts, held = [], 0
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the groups of about `GROUP_BYTES` that neighbouring texts form."""
+    group, held = TaskContext.get().partitionId() << 32, 0
     for piece in (p for b in batches for p in slices(b)):
-        stream, offsets = token_bytes(*words(piece.column("text")), piece.num_rows)
-        codes = stream.astype(np.int64)
-        for back in range(1, DEPTH + 1):
-            codes |= earlier(stream, offsets, back).astype(np.int64) << (8 * back)
-        codes = np.sort(codes)
-        first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-        parts.append((codes[first], np.diff(np.append(first, len(codes)))))
-        held += len(first)
-        if held > GATHERED:
-            parts = [merged(parts)]
-            held = len(parts[0][0])
-            if held > GATHERED // 2:
-                yield handed_on(parts)
-                parts, held = [], 0
-    if parts:
-        yield handed_on(parts)
-
-
-class SuffixTree:
-    """Next-byte log probabilities of the kept contexts, as tables that whole streams are looked up in."""
-
-    _ROOT, _NONE = 0, 1
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
-        """`levels`: for each depth from 0 on, context, next byte and count of each continuation; all shorter contexts included."""
-        seen = np.unique(np.concatenate([np.array([_SPACE, _END]), levels[0][1]]))
-        self.classes = np.zeros(256, dtype=np.int64)
-        self.classes[seen] = np.arange(1, len(seen) + 1)
-        width = len(seen) + 1
-        contexts = [np.unique(level[0]) for level in levels[1:]]
-        n = 2 + sum(map(len, contexts))
-        self.longer = np.full((n, width), self._NONE, dtype=np.int32)
-        chance = np.zeros((n, width), dtype=np.float64)
-        # All bytes that never occurred share class 0, each with an even part of its chance.
-        root = np.bincount(self.classes[levels[0][1]], weights=levels[0][2], minlength=width)
-        even = np.full(width, 1 / 256)
-        even[0] = 1 - len(seen) / 256
-        chance[self._ROOT] = (root + SMOOTHING * even) / (root.sum() + SMOOTHING)
-        first, shorter, above = 2, np.array([0]), self._ROOT
-        for depth, (known, (context, byte, count)) in enumerate(zip(contexts, levels[1:], strict=True), start=1):
-            nodes = np.arange(first, first + len(known))
-            oldest = 8 * (depth - 1)
-            parents = above + np.searchsorted(shorter, known & ((1 << oldest) - 1))
-            self.longer[parents, self.classes[known >> oldest]] = nodes
-            counts = np.zeros((len(known), width))
-            np.add.at(counts, (np.searchsorted(known, context), self.classes[byte]), count)
-            chance[nodes] = (counts + SMOOTHING * chance[parents]) / (counts.sum(axis=1, keepdims=True) + SMOOTHING)
-            shorter, above, first = known, first, first + len(known)
-        chance[:, 0] /= max(1, 256 - len(seen))
-        with np.errstate(divide="ignore"):
-            self.log_chance = np.log10(chance).astype(np.float32)
-
-    def score(self, stream: np.ndarray, offsets: np.ndarray, word_chance: np.ndarray, spelled: float) -> np.ndarray:
-        """Log10 probability of each text of a byte stream.
-
-        A word comes whole, with its `word_chance`, or with chance `spelled` byte by
-        byte from the tree.  Either way the tree tells whether the text ends after it.
-        """
-        node = np.zeros(len(stream), dtype=np.int32)
-        walk = node
-        for back in range(1, DEPTH + 1):
-            walk = self.longer[walk, self.classes[earlier(stream, offsets, back)]]
-            node = np.where(walk == self._NONE, node, walk)
-        logs = self.log_chance[node, self.classes[stream]].astype(np.float64)
-        stops = np.flatnonzero((stream == _SPACE) | (stream == _END))
-        begins = np.concatenate([[0], stops[:-1] + 1])
-        score = np.add.reduceat(logs, begins)
-        is_word = begins < stops
-        stops, either = stops[is_word], [self.log_chance[node[stops[is_word]], self.classes[b]] for b in (_SPACE, _END)]
-        stop = logs[stops] - np.logaddexp2(*(e * np.log2(10) for e in either)) / np.log2(10)
-        with np.errstate(divide="ignore"):
-            whole = np.log2(word_chance) + stop * np.log2(10)
-        score[is_word] = np.logaddexp2(whole, score[is_word] * np.log2(10) + np.log2(spelled)) / np.log2(10)
-        return np.bincount(np.searchsorted(offsets, begins, side="right") - 1, weights=score, minlength=len(offsets) - 1)
-
-
-def learn_tree(texts: DataFrame) -> SuffixTree:
-    """Fit a tree to all rows of `text`."""
-    spark = texts.sparkSession
-    ngrams = (texts.select("text").mapInArrow(_ngrams, "ngram long, n long")
-              .groupBy("ngram").agg(F.sum("n").alias("n")).checkpoint())
-    total = ngrams.agg(F.sum("n")).first()[0] or 0
-    byte = F.col("ngram").bitwiseAND(0xFF)
-    level = ngrams.groupBy(F.lit(0).cast("long").alias("context"), byte.alias("byte")).agg(F.sum("n").alias("n")).checkpoint()
-    levels = [level]
-    for depth in range(1, DEPTH + 1):
-        mask = (1 << (8 * depth)) - 1
-        counted = ngrams.groupBy(F.shiftright("ngram", 8).bitwiseAND(F.lit(mask)).alias("context"), byte.alias("byte")).agg(F.sum("n").alias("n"))
-        frequent = counted.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= F.lit(total * MIN_SHARE))
-        # Only below a kept context, and each continuation against the same byte in the shorter context.
-        shorter = levels[-1].join(levels[-1].groupBy("context").agg(F.sum("n").alias("above")), "context").select(
-            F.col("context").alias("shorter"), "byte", (F.col("n") / F.col("above")).alias("expected"))
-        joined = (counted.join(frequent, "context").withColumn("shorter", F.col("context").bitwiseAND(F.lit(mask >> 8)))
-                  .join(shorter, ["shorter", "byte"]))
-        kept = (joined.groupBy("context", "all")
-                .agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("all") / F.col("expected"))).alias("gain"))
-                .where(F.col("gain") >= F.col("all") * MIN_DIVERGENCE).select("context"))
-        levels.append(joined.join(kept, "context").select("context", "byte", "n").checkpoint())
-    collected = [level.toPandas() for level in levels]
-    return SuffixTree([tuple(c[name].to_numpy(dtype=np.int64) for name in ("context", "byte", "n")) for c in collected])
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held >= GROUP_BYTES:
+            group, held = group + 1, 0
+        held += piece.column("text").nbytes
+        yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(np.full(piece.num_rows, group))], names=[*piece.schema.names, "group"])
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in rising order with the sums of their counts."""
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(counts, first)
+
+
+def _counted(keys: np.ndarray, taught: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, and how often each occurs in training texts."""
+    every, learned = np.sort(keys), np.sort(keys[taught])
+    every = every[np.concatenate([[True], every[1:] != every[:-1]])]
+    return every, np.diff(np.searchsorted(learned, every), append=len(learned))
+
+
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each group needs to know: its distinct words and byte sequences, with their counts in training texts."""
+    def handed_on(group: int, found: tuple[list, list]) -> Iterator[pa.RecordBatch]:
+        for is_word, parts in enumerate(found):
+            if parts:
+                keys, counts = _summed(*(np.concatenate(c) for c in zip(*parts, strict=True)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keys), group)), pa.array(np.full(len(keys), bool(is_word))), pa.array(keys), pa.array(counts)],
+                    names=["group", "is_word", "key", "n"])
+
+    current, found = None, ([], [])
     for batch in batches:
-        found = [span_hashes(data, starts, ends) for data, starts, ends, _ in (words(p.column("text")) for p in slices(batch))]
-        if found:
-            hashes, counts = np.unique(np.concatenate(found).view(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts)], names=["word", "n"])
+        groups = batch.column("group").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            if end == start:
+                continue
+            if groups[start] != current:
+                yield from handed_on(current, found)
+                current, found = groups[start], ([], [])
+            for piece in slices(batch.slice(start, end - start)):
+                data, starts, ends, doc = words(piece.column("text"))
+                taught = piece.column("training").to_numpy(zero_copy_only=False)
+                stream, offsets = token_bytes(data, starts, ends, doc, piece.num_rows)
+                codes = _ngrams(stream, offsets)
+                found[0].append(_counted(codes, np.repeat(taught, np.diff(offsets))))
+                # Scores also ask how likely a text was to end, or to go on, after each word.
+                stops = np.unique(codes[(stream == _SPACE) | (stream == _END)] ^ (_SPACE ^ _END))
+                found[0].append((stops, np.zeros(len(stops), dtype=np.int64)))
+                if len(starts):
+                    found[1].append(_counted(span_hashes(data, starts, ends).view(np.int64), taught[doc]))
+    yield from handed_on(current, found)
+
+
+def _stored(table: DataFrame) -> DataFrame:
+    """The table, written once; compressed columns take a fraction of a checkpoint's space."""
+    path = fresh_dir(table.sparkSession, "language-model")
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def byte_chances(ngrams: DataFrame) -> DataFrame:
+    """The chance of each byte after the bytes before it, in the longest context kept.
+
+    Reads `key` (a byte, and above it the DEPTH bytes before) and `n` (its count in training
+    texts, which can be 0); returns key and chance.
+    """
+    levels = [ngrams.select(F.shiftright("key", 8).alias("context"), F.col("key").bitwiseAND(0xFF).alias("byte"), "n")]
+    for depth in reversed(range(DEPTH)):
+        shorter = F.col("context").bitwiseAND(F.lit((1 << (8 * depth)) - 1)).alias("context")
+        levels.append(_stored(levels[-1].groupBy(shorter, "byte").agg(F.sum("n").alias("n"))))
+    same = Window.partitionBy("context")
+    chances = None
+    for depth, level in enumerate(reversed(levels)):
+        if chances is None:
+            level = level.withColumn("chance", F.lit(1 / 256))
+        else:
+            above = chances.withColumnRenamed("context", "shorter")
+            level = level.withColumn("shorter", F.col("context").bitwiseAND(F.lit((1 << (8 * (depth - 1))) - 1))).join(above, ["shorter", "byte"])
+        level = (level.withColumn("all", F.sum("n").over(same))
+                 .withColumn("gain", F.sum(F.when(F.col("n") > 0, F.col("n") * F.log(F.col("n") / F.col("all") / F.col("chance")))).over(same)))
+        kept = (F.col("all") >= LEAST_CONTEXT) & (F.col("gain") >= F.col("all") * MIN_DIVERGENCE) if depth else F.lit(True)
+        chances = level.select("context", "byte", F.when(kept, (F.col("n") + SMOOTHING * F.col("chance")) / (F.col("all") + SMOOTHING))
+                               .otherwise(F.col("chance")).alias("chance"))
+        if depth < DEPTH:
+            chances = _stored(chances)
+    return chances.select(F.shiftleft("context", 8).bitwiseOR(F.col("byte")).alias("key"), "chance")
+
+
+def _text_scores(stream: np.ndarray, offsets: np.ndarray, keys: np.ndarray, logs: np.ndarray, word_chance: np.ndarray, spelled: float) -> np.ndarray:
+    """Log10 probability of each text of a byte stream; `logs` (to base 2) belong to the sorted `keys`.
+
+    A word comes whole, with its `word_chance`, or with chance `spelled` byte by
+    byte from the tree.  Either way the tree tells whether the text ends after it.
+    """
+    codes = _ngrams(stream, offsets)
+    own = logs[np.searchsorted(keys, codes)]
+    stops = np.flatnonzero((stream == _SPACE) | (stream == _END))
+    begins = np.concatenate([[0], stops[:-1] + 1])
+    score = np.add.reduceat(own, begins)
+    is_word = begins < stops
+    stops = stops[is_word]
+    stop = own[stops] - np.logaddexp2(own[stops], logs[np.searchsorted(keys, codes[stops] ^ (_SPACE ^ _END))])
+    with np.errstate(divide="ignore"):
+        score[is_word] = np.logaddexp2(np.log2(word_chance) + stop, score[is_word] + np.log2(spelled))
+    return np.bincount(np.searchsorted(offsets, begins, side="right") - 1, weights=score, minlength=len(offsets) - 1) * np.log10(2)
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -199,45 +196,43 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     probability by word counts with one added to each) and score (log10 probability by the
     suffix tree).  Without training texts the tree holds an even distribution.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
-    taught = docs.where("training")
-    counts = taught.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    ended = taught.count()
-    distinct, in_words = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    docs = _stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
+                   .mapInArrow(_grouped, "doc_id long, text string, training boolean, group long"))
+    contents = docs.mapInArrow(_contents, "group long, is_word boolean, key long, n long")
+    counts = _stored(contents.groupBy("is_word", "key").agg(F.sum("n").alias("n")))
+    ended = docs.where("training").count()
+    n = F.col("n")
+    distinct, in_words, repeated = counts.where("is_word").agg(
+        F.count_if(n > 0), F.coalesce(F.sum(n), F.lit(0)), F.coalesce(F.sum(F.when(n >= LEAST_WORD, n)), F.lit(0))).first()
     train_tokens, vocabulary = in_words + ended, distinct + (ended > 0)
-    common = counts.where(F.col("n") >= F.lit(max(2, train_tokens * COMMON_SHARE))).orderBy("word").toPandas()
-    model = docs.sparkSession.sparkContext.broadcast(
-        (learn_tree(taught), common["word"].to_numpy(dtype=np.int64), common["n"].to_numpy(dtype=np.float64)))
-    spelled = 1 - float(common["n"].sum()) / max(1, in_words + 1)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known, times = model.value
-        logs = np.log10(times + 1)
-        for piece in (p for b in batches for p in slices(b)):
-            n = piece.num_rows
+    spelled = 1 - repeated / (in_words + 1)
+    model = (byte_chances(counts.where("not is_word")).select(F.lit(False).alias("is_word"), "key", F.log2("chance").alias("value"))
+             .union(counts.where("is_word").select("is_word", "key", n.cast("double"))))
+
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        is_word, keys, values = (known.column(c).to_numpy() for c in ("is_word", "key", "value"))
+        tables = []
+        for own in (~is_word, is_word):
+            order = np.argsort(keys[own])
+            tables.append((keys[own][order], values[own][order]))
+        (ngrams, logs), (vocabulary_here, times) = tables
+        out = []
+        for piece in (p for b in texts.to_batches() for p in slices(b)):
             data, starts, ends, doc = words(piece.column("text"))
             hashes = span_hashes(data, starts, ends).view(np.int64)
-            place = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-            here = known[place] == hashes if len(known) else np.zeros(len(hashes), dtype=bool)
-            summed = np.bincount(doc[here], weights=logs[place[here]], minlength=n).astype(np.float64) if len(known) else np.zeros(n)
-            chance = np.where(here, times[place] / (in_words + 1), 0.0) if len(known) else np.zeros(len(hashes))
-            rare = np.concatenate([[0], np.cumsum(np.bincount(doc[~here], minlength=n))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), piece.column("training"), pa.array(np.bincount(doc, minlength=n) + 1),
-                 pa.array(np.bincount(doc[here], minlength=n)), pa.array(summed, pa.float64()),
-                 pa.array(tree.score(*token_bytes(data, starts, ends, doc, n), chance, spelled)),
-                 pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~here]))],
-                names=["doc_id", "training", "n_tokens", "n_common", "common_log", "score", "rare"])
-
-    scored = (docs.mapInArrow(score, "doc_id long, training boolean, n_tokens long, n_common long, common_log double, score double, rare array<long>")
-              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
-            .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log")))
-    none = F.lit(0)
-    end_known = F.lit(int(ended > 0))
-    return (scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", none) + end_known).cast("long").alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("common_log") + F.coalesce("rare_log", none) + F.log10(F.lit(ended + 1.0))
-         - F.col("n_tokens") * F.log10(F.lit(float(train_tokens + vocabulary + 1)))).alias("base_score"), "score"))
+            seen = times[np.searchsorted(vocabulary_here, hashes)]
+            chance = np.where(seen >= LEAST_WORD, seen / (in_words + 1), 0.0)
+            total = lambda weights: np.bincount(doc, weights=weights, minlength=piece.num_rows)
+            n_tokens = np.bincount(doc, minlength=piece.num_rows) + 1
+            base = total(np.log10(seen + 1)) + np.log10(ended + 1) - n_tokens * np.log10(train_tokens + vocabulary + 1)
+            stream, offsets = token_bytes(data, starts, ends, doc, piece.num_rows)
+            out.append(pa.table({
+                "doc_id": piece.column("doc_id"), "held_out": pa.array(~piece.column("training").to_numpy(zero_copy_only=False)),
+                "n_tokens": n_tokens, "n_known": total(seen > 0).astype(np.int64) + int(ended > 0),
+                "train_tokens": np.full(piece.num_rows, train_tokens), "base_score": base,
+                "score": _text_scores(stream, offsets, ngrams, logs, chance, spelled)}))
+        return pa.concat_tables(out)
+
+    wanted = contents.select("group", "is_word", "key").join(model, ["is_word", "key"])
+    return docs.groupBy("group").cogroup(wanted.groupBy("group")).applyInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

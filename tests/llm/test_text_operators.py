@@ -93,6 +93,29 @@ def test_word_count_scores_and_held_out_texts(odd_docs, no_docs):
     assert suffix_tree.score_texts(no_docs, F.lit(True)).count() == 0
 
 
+def test_contexts_stay_known_however_large_the_corpus(spark):
+    # Words made up for the test: "qzvk" goes on in 100 ways, among two million other words.
+    texts = ["lorem ipsum " * 100_000] * 10 + [" ".join(f"qzvk{i}" for i in range(100))]
+    rows = [(i, text) for i, text in enumerate(texts)] + [(100, "qzvkm"), (101, "kvzqm")]
+    got = {r.doc_id: r.score for r in suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert got[100] > got[101] + 3
+
+
+def test_contexts_count_below_a_shorter_one_that_tells_nothing(spark):
+    # Each letter mostly repeats the one two places before; the letter just before it tells nothing.
+    rng = random.Random(5)
+
+    def text(n):
+        letters = [0, 1]
+        while len(letters) < n:
+            letters.append(letters[-2] ^ (rng.random() < 0.05))
+        return "".join("ab"[x] for x in letters)
+
+    docs = spark.createDataFrame([(i, text(20_000)) for i in range(11)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") < 10).collect()}
+    assert got[10] / 20_000 > -0.15
+
+
 def test_mix_reaches_targets_and_repeats(spark, odd_docs):
     rows = [(i, "word " * (1 + i % 9), f"s{min(i % 7, 3)}") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
