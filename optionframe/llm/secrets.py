@@ -53,12 +53,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     rows give the same result in each.
     """
     text = F.coalesce("text", F.lit(""))
+    no_spans = F.array().cast(_SPANS)
     found = docs.select(
         F.xxhash64("doc_id", "text").alias("text_key"), spans_of(text, ASSIGN, 2, 12).alias("assign"),
         spans_of(text, ACCESS).alias("access"), spans_of(text, HEX).alias("hex"),
-        F.when(text.rlike(ACCESS) | text.rlike(ENDPOINT), spans_of(text, BARE)).alias("bare"),
-        F.when(text.rlike(BARE), spans_of(text, ENDPOINT)).alias("endpoint"))
-    found = found.where(F.size("assign") + F.size("access") + F.size("hex") + F.coalesce(F.size("bare"), F.lit(0)) > 0).dropDuplicates(["text_key"]).checkpoint()
+        F.when(text.rlike(ACCESS) | text.rlike(ENDPOINT), spans_of(text, BARE)).otherwise(no_spans).alias("bare"),
+        F.when(text.rlike(BARE), spans_of(text, ENDPOINT)).otherwise(no_spans).alias("endpoint"))
+    found = found.where(F.size("assign") + F.size("access") + F.size("hex") + F.size("bare") > 0).dropDuplicates(["text_key"]).checkpoint()
     named = lambda name, place: F.transform(name, lambda s: F.struct(
         s["start"].alias("start"), F.lit(place).alias("place"), F.lit(name).alias("kind"), s["end"].alias("end")))
     linked = _linked(found)
@@ -71,11 +72,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def _linked(found: DataFrame) -> DataFrame:
     """Bare candidates with an access identifier or endpoint in scope: an interval join on bins of the scope's length."""
-    both = found.where((F.size("bare") > 0) & (F.size("access") + F.coalesce(F.size("endpoint"), F.lit(0)) > 0))
+    both = found.where((F.size("bare") > 0) & (F.size("access") + F.size("endpoint") > 0))
     bin_of = lambda c: F.floor(F.col(c) / SCOPE)
     bare = both.select("text_key", F.explode("bare").alias("bare"), F.col("access").alias("known"), F.col("hex").alias("seen")).select(
         "text_key", "bare", bin_of("bare.start").alias("bin")).distinct()
-    parts = F.concat("access", F.coalesce("endpoint", F.array().cast(_SPANS)))
+    parts = F.concat("access", "endpoint")
     anchors = (both.select("text_key", F.explode(parts).alias("part"))
                .select("text_key", "part", F.explode(F.sequence(bin_of("part.start") - 1, bin_of("part.start") + 1)).alias("bin")))
     apart = (F.col("bare.end") <= F.col("part.start")) | (F.col("part.end") <= F.col("bare.start"))

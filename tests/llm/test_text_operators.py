@@ -153,6 +153,17 @@ def test_secrets_right_after_an_equals_sign_are_linked(spark):
                         1: "export AWS_SECRET_ACCESS_KEY=[secret] AWS_ENDPOINT=s3.amazonaws.com", 2: texts[2]}
 
 
+def test_a_single_secret_is_found_without_ansi_mode(spark):
+    # A password made up for the test.
+    docs = spark.createDataFrame([(1, "password=abcdefghijkl")], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert secrets.secret_report(docs).first().spans == "assign:0:21"
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_toxicity_finds_misspelled_terms_and_spares_quotes(spark):
     lexicon = toxicity.Lexicon({"worthless": 0.99, "vequ*": 0.99}, frozenset({"worthiess"}))
     texts = ["you wortless thing", "they said “you worthless thing” and left", "worthiess", "", None, "Vequria!", "fine words " * 9000]
