@@ -23,10 +23,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates; documents without an id or without words are not compared and stay."""
-    kept = minhash.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    one_each = docs.join(kept, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
-    return one_each.select(docs.columns).union(docs.where("doc_id is null"))
+    """Keep one document of each group of near-duplicates, one with an id where there is any; documents without words stay."""
+    highest = docs.agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
+    nameless = docs.where("doc_id is null").withColumn("_id", F.monotonically_increasing_id() + F.lit(highest + 1)).checkpoint()
+    named = docs.where("doc_id is not null").withColumn("_id", F.col("doc_id")).union(nameless)
+    kept = minhash.near_duplicates(named.select(F.col("_id").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_id")).distinct()
+    one_each = named.join(kept, "_id", "left_semi").withColumn("_text", F.xxhash64("text")).dropDuplicates(["_id", "_text"])
+    return one_each.select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

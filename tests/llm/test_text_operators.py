@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from optionframe.llm import byte_bpe, languages, minhash, mixing, secrets, suffix_tree, token_counts, toxicity
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,6 +53,12 @@ def test_loose_copies_of_one_text_equal_all_pairs(spark):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()) == _brute_components(rows)
 
 
+def test_one_of_each_group_stays_when_copies_have_no_ids(spark):
+    rows = [(None, "a b c d e f g")] * 3 + [(7, "h i j k l m n"), (None, "h i j k l m n"), (9, "h i j k l m n"), (None, ""), (None, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, "a b c d e f g"), (7, "h i j k l m n"), (None, ""), (None, None)])
+
+
 def test_encoding_equals_the_library_and_decodes_to_the_text(odd_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
