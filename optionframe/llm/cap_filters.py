@@ -28,9 +28,9 @@ from optionframe.llm.vector_search import finite
 PARTS = 4
 WORDS = 13
 #: In standard deviations of a random vector's product with a direction.
-THRESHOLD = 3.5
+THRESHOLD = 3.0
 #: A vector that exceeds fewer filters is decoded to so many of its best ones.
-LEAST_FILTERS = 20
+LEAST_FILTERS = 24
 TILE = 512
 ENTRIES_A_GROUP = 2048
 

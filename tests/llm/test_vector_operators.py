@@ -48,3 +48,12 @@ def test_links_reach_the_recall_of_all_pairs(vectors, spark):
     assert (found <= links).all() and found.sum() >= 0.97 * links.sum()
     assert (got.loc[[r[0] for r in odd[:5]]].n_links == 0).all() and len(got) == len(rows) + len(odd)
     assert cap_filters.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_pairs_at_the_limit_share_a_filter():
+    rng = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    x, y = unit(rng.standard_normal((5000, 64))), rng.standard_normal((5000, 64))
+    y = 0.93 * x + np.sqrt(1 - 0.93**2) * unit(y - (x * y).sum(axis=1, keepdims=True) * x)
+    missed = sum(not len(np.intersect1d(a, b)) for a, b in zip(cap_filters.decode(x), cap_filters.decode(y), strict=True))
+    assert missed <= 0.008 * len(x)
