@@ -1,8 +1,9 @@
-"""Builders of small input tables for tests.  All rows are made up for the tests."""
+"""Builders of small input tables for tests, and the folder of larger ones.  All rows built here are made up for the tests."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from optionframe.sources.tables import (
     CONTRACT_SPECS,
@@ -16,6 +17,13 @@ from optionframe.sources.tables import (
 UTC = dt.timezone.utc
 
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return root
+
+
 def ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text).replace(tzinfo=UTC)
 

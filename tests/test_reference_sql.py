@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_root
 from optionframe import jobs
 from optionframe.operators import horizon, intake, market, matching, results, scenarios
+from rows import data_root
 
 CASES = [
     (jobs.request_parse, intake.PARSED_REQUESTS_SQL),
