@@ -8,11 +8,13 @@ table and returns the result.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optionframe.llm import byte_bpe, cap_filters, languages, minhash, mixing, secrets, suffix_tree, token_counts, toxicity, vector_search
+from optionframe.config import fresh_dir
+from optionframe.llm import byte_bpe, cap_filters, digest_index, languages, minhash, mixing, secrets, suffix_tree, token_counts, toxicity, vector_search
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +81,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of at least 0.93."""
     return cap_filters.near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with the same text but for the case of A-Z, by way of a new digest index."""
+    index = digest_index.create_index(spark, f"text_digests_{uuid.uuid4().hex}", fresh_dir(spark, "text-digests"))
+    return digest_index.deduplicate(_documents(spark, data_dir), index)
