@@ -46,9 +46,14 @@ def _spots(spark, data_dir):
     return matching.spot_join(valid, market.latest_open_quote(_quotes(spark, data_dir)))
 
 
-def _matches(spark, data_dir):
+def _matched(spark, data_dir):
+    """Matched expiries of the valid requests, without chain rows."""
     valid = intake.valid_requests(_validated(spark, data_dir))
-    return matching.expiry_asof_join(valid, _current(spark, data_dir))
+    return matching.match_expiries(valid, _chain(spark, data_dir))
+
+
+def _matches(spark, data_dir, keep=()):
+    return matching.expiry_asof_join(_matched(spark, data_dir), _chain(spark, data_dir), keep)
 
 
 def _contracts(spark, data_dir):
@@ -57,13 +62,16 @@ def _contracts(spark, data_dir):
 
 def _quoted_contracts(spark, data_dir):
     """Contracts to value with the bid and ask of the same chain row."""
-    valid = intake.valid_requests(_validated(spark, data_dir))
-    matches = matching.expiry_asof_join(valid, _current(spark, data_dir), ("bid", "ask"))
-    return matching.matched_contracts(matches, _spots(spark, data_dir), ("bid", "ask"))
+    return matching.matched_contracts(_matches(spark, data_dir, ("bid", "ask")), _spots(spark, data_dir), ("bid", "ask"))
+
 
+def _grid(spark, data_dir, include_expiry=True):
+    return horizon.horizon_expand(_contracts(spark, data_dir), include_expiry)
 
-def _grid(spark, data_dir, include_expiry=True, keep=None):
-    return horizon.horizon_expand(_contracts(spark, data_dir), include_expiry, keep)
+
+def _spread_grid(spark, data_dir, include_expiry=True):
+    """The grid for pricing: contracts are dealt to the tasks, which then expand their days."""
+    return horizon.horizon_expand(valuation.spread(_contracts(spark, data_dir), horizon.CONTRACT_KEY), include_expiry)
 
 
 # ---------------------------------------------------------------- intake
@@ -143,7 +151,7 @@ def expiry_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid requests without quote or chain."""
     valid = intake.valid_requests(_validated(spark, data_dir))
-    return matching.unmatched_requests(valid, _spots(spark, data_dir), _matches(spark, data_dir))
+    return matching.unmatched_requests(valid, _spots(spark, data_dir), _matched(spark, data_dir))
 
 
 def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,18 +178,18 @@ def result_order(spark: SparkSession, data_dir: str, include_expiry: bool = True
 
 def call_value(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 0) -> DataFrame:
     """Calls of the grid priced with shared draws."""
-    return valuation.call_value(_grid(spark, data_dir), n, seed)
+    return valuation.call_value(_spread_grid(spark, data_dir), n, seed, is_spread=True)
 
 
 def put_value(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 0) -> DataFrame:
     """Puts of the grid priced with shared draws."""
-    return valuation.put_value(_grid(spark, data_dir), n, seed)
+    return valuation.put_value(_spread_grid(spark, data_dir), n, seed, is_spread=True)
 
 
 def independent_value(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 0,
                       include_expiry: bool = True) -> DataFrame:
     """Grid priced with independent draws per row."""
-    return valuation.independent_value(_grid(spark, data_dir, include_expiry), n, seed)
+    return valuation.independent_value(_spread_grid(spark, data_dir, include_expiry), n, seed, is_spread=True)
 
 
 def black_scholes_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,16 +200,7 @@ def black_scholes_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def valuation_with_error(spark: SparkSession, data_dir: str, n: int = 10_000,
                          seed: int = 0) -> DataFrame:
     """Shared-draw prices with standard error and confidence interval."""
-    return valuation.valuation_with_error(_grid(spark, data_dir), n, seed)
-
-
-def _intake(spark, data_dir):
-    validated = _validated(spark, data_dir)
-    valid = intake.valid_requests(validated)
-    spots = _spots(spark, data_dir)
-    matches = _matches(spark, data_dir)
-    unmatched = matching.unmatched_requests(valid, spots, matches)
-    return matching.request_intake(_parsed(spark, data_dir), validated, unmatched, matches)
+    return valuation.valuation_with_error(_spread_grid(spark, data_dir), n, seed, is_spread=True)
 
 
 def chain_valuation(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
@@ -238,9 +237,7 @@ def valuation_backtest(spark: SparkSession, data_dir: str, n: int = 100, seed: i
 
 def request_summary(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
     """Outcome, contract count, priced rows, NULL prices and top price per request."""
-    contracts = _contracts(spark, data_dir)
-    return chain.request_summary(_intake(spark, data_dir), contracts,
-                                 chain.chain_valuation(contracts, n, seed))
+    return runs.run_request_summary(spark, data_dir, fresh_dir(spark, "request_summary"), n, seed)
 
 
 # ---------------------------------------------------------------- specs and scenarios

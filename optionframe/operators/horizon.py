@@ -14,6 +14,8 @@ from optionframe.operators.matching import MATCHED_CONTRACTS_SQL
 
 DAYS_PER_YEAR = 365.0
 
+CONTRACT_KEY = ["request_id", "option_type", "row_no"]
+
 GRID_COLUMNS = [
     "request_id", "option_type", "row_no", "variation_no", "variation", "day", "t", "date",
     "strike", "iv", "spot", "rate",

@@ -126,7 +126,7 @@ def spec_intake(specs: DataFrame) -> DataFrame:
                  "expiry_date",
                  days.alias("days"),
              ))
-    status = (F.when(~F.col("option_type").isin(*SIDES), F.lit("bad_type"))
+    status = (F.when(~F.coalesce(F.col("option_type").isin(*SIDES), F.lit(False)), F.lit("bad_type"))
               .when(F.col("days") < 1, F.lit("no_days"))
               .when(bad_inputs, F.lit("bad_inputs"))
               .otherwise(F.lit("ok")))
@@ -182,7 +182,7 @@ t AS (
          CAST(expiry_date - start_date AS INTEGER) AS days
   FROM s)
 SELECT *,
-  CASE WHEN option_type NOT IN ('call', 'put') THEN 'bad_type'
+  CASE WHEN NOT coalesce(option_type IN ('call', 'put'), false) THEN 'bad_type'
        WHEN days < 1 THEN 'no_days'
        WHEN spot IS NULL OR isnan(spot) OR spot <= 0 OR isnan(strike) OR strike <= 0
             OR iv IS NULL OR isnan(iv) OR iv < 0 THEN 'bad_inputs'

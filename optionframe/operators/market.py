@@ -85,7 +85,7 @@ def chain_reason(c=F.col):
     return (F.when(iv.isNull() | F.isnan(iv), F.lit("iv_missing"))
             .when((iv < 0) | (iv == F.lit(float("inf"))), F.lit("iv_negative"))
             .when(strike <= 0, F.lit("strike_not_positive"))
-            .when(~c("option_type").isin("call", "put"), F.lit("unknown_type")))
+            .when(~F.coalesce(c("option_type").isin("call", "put"), F.lit(False)), F.lit("unknown_type")))
 
 
 def chain_quarantine(current: DataFrame) -> DataFrame:
@@ -210,7 +210,7 @@ r AS (
   SELECT *, CASE WHEN iv IS NULL OR isnan(iv) THEN 'iv_missing'
                  WHEN iv < 0 OR iv = 'inf'::DOUBLE THEN 'iv_negative'
                  WHEN strike <= 0 THEN 'strike_not_positive'
-                 WHEN option_type NOT IN ('call', 'put') THEN 'unknown_type' END AS reason
+                 WHEN NOT coalesce(option_type IN ('call', 'put'), false) THEN 'unknown_type' END AS reason
   FROM c)
 SELECT ticker, snapshot_date, expiry, option_type, row_no, contract_symbol, strike, iv, reason
 FROM r WHERE reason IS NOT NULL

@@ -50,58 +50,78 @@ def asked_sides(requests: DataFrame) -> DataFrame:
     return requests.withColumn("option_type", F.explode(sides))
 
 
-def expiry_asof_join(valid: DataFrame, current_chain: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Chain rows for each valid request and asked side at the matched expiry.
-
-    The matched expiry is the first listed expiry on or after the requested
-    one, among the current chain of the request's ticker on its valuation
-    date.  The forward as-of match is made against the distinct expiries
-    (a handful per ticker-day), and only the winners are joined back to the
-    chain rows, so the range condition never meets the full chain.  ``keep`` names further
-    chain columns to carry along.
+def listed_expiries(chain: DataFrame) -> DataFrame:
+    """The expiries listed per ticker, day and side, in one ascending array ``listed``
+    of (expiry, fetched_at).
+
+    Of each expiry only the latest download counts, so the whole or the current
+    chain give the same.  Only the keys of the chain are read, and the arrays
+    hold a handful of expiries.
+    """
+    day = ["ticker", "valuation_date"]
+    latest = (chain.groupBy("ticker", F.col("snapshot_date").alias("valuation_date"), "expiry", "option_type")
+              .agg(F.max("fetched_at").alias("fetched_at"))
+              .groupBy(*day, "expiry")
+              .agg(F.max("fetched_at").alias("fetched_at"),
+                   F.collect_list(F.struct("option_type", "fetched_at")).alias("_sides")))
+    return (latest.select(*day, "expiry", "fetched_at", F.explode("_sides").alias("_side"))
+            .filter(F.col("_side.fetched_at") == F.col("fetched_at"))
+            .groupBy(*day, F.col("_side.option_type").alias("option_type"))
+            .agg(F.array_sort(F.collect_list(F.struct("expiry", "fetched_at"))).alias("listed")))
+
+
+def match_expiries(valid: DataFrame, chain: DataFrame) -> DataFrame:
+    """The matched expiry of each valid request and asked side, with its latest download.
+
+    It is the first expiry on or after the requested one that the ticker lists for
+    the side on the valuation date.  Each request looks it up in the sorted
+    array of its ticker-day, so the join never multiplies rows.
     """
     wanted = (asked_sides(valid.filter(F.col("ticker").isNotNull()))
               .select("request_id", "ticker", "valuation_date", "option_type", "requested_expiry"))
-    listed = (current_chain
-              .select("ticker", F.col("snapshot_date").alias("valuation_date"), "option_type",
-                      F.col("expiry").alias("listed_expiry"))
-              .distinct())
-    matched = (wanted.join(listed, on=["ticker", "valuation_date", "option_type"], how="inner")
-               .filter(F.col("listed_expiry") >= F.col("requested_expiry"))
-               .groupBy("request_id", "ticker", "valuation_date", "option_type", "requested_expiry")
-               .agg(F.min("listed_expiry").alias("expiry")))
-    chain_rows = current_chain.select(
-        "ticker", F.col("snapshot_date").alias("valuation_date"), "option_type", "expiry",
-        "row_no", "contract_symbol", "strike", "iv", *keep)
-    return (matched.join(chain_rows, on=["ticker", "valuation_date", "option_type", "expiry"],
-                         how="inner")
-            .select(*MATCH_COLUMNS, *keep))
-
-
-def unmatched_requests(valid: DataFrame, spots: DataFrame, matches: DataFrame) -> DataFrame:
+    fits = F.filter("listed", lambda x: x["expiry"] >= F.col("requested_expiry"))
+    return (wanted.join(listed_expiries(chain), ["ticker", "valuation_date", "option_type"])
+            .withColumn("_match", F.get(fits, F.lit(0)))
+            .filter(F.col("_match").isNotNull())
+            .select(*wanted.columns, "_match.expiry", "_match.fetched_at"))
+
+
+def expiry_asof_join(matched: DataFrame, chain: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The chain rows of each matched expiry (``match_expiries`` of the same chain), copies once.
+
+    ``keep`` names further chain columns to carry along.
+    """
+    group = ["ticker", "valuation_date", "option_type", "expiry", "fetched_at"]
+    rows = (chain.withColumnRenamed("snapshot_date", "valuation_date")
+            .select(*group, "row_no", "contract_symbol", "strike", "iv", *keep).distinct())
+    return matched.join(rows, group).select(*MATCH_COLUMNS, *keep)
+
+
+def unmatched_requests(valid: DataFrame, spots: DataFrame, matched: DataFrame) -> DataFrame:
     """Valid requests lacking market data: 'no_quote' first, then 'no_chain'.
 
+    ``matched`` holds the matched expiries; chain rows aren't needed.
     A request that matches on at least one asked side is not listed.
     """
     base = valid.select("request_id", "ticker", "valuation_date", "side")
     quoted = spots.select("request_id")
     no_quote = base.join(quoted, "request_id", "left_anti").withColumn("status", F.lit("no_quote"))
-    matched_ids = matches.select("request_id").distinct()
+    matched_ids = matched.select("request_id").distinct()
     no_chain = (base.join(quoted, "request_id", "left_semi")
                 .join(matched_ids, "request_id", "left_anti")
                 .withColumn("status", F.lit("no_chain")))
     return no_quote.unionByName(no_chain)
 
 
-def matched_expiries(matches: DataFrame) -> DataFrame:
+def expiries_by_side(matched: DataFrame) -> DataFrame:
     """Matched expiry per request and side, as call_expiry and put_expiry."""
-    return (matches.groupBy("request_id")
+    return (matched.groupBy("request_id")
             .agg(F.min(F.when(F.col("option_type") == "call", F.col("expiry"))).alias("call_expiry"),
                  F.min(F.when(F.col("option_type") == "put", F.col("expiry"))).alias("put_expiry")))
 
 
 def request_intake(parsed: DataFrame, validated: DataFrame, unmatched: DataFrame,
-                   matches: DataFrame) -> DataFrame:
+                   matched: DataFrame) -> DataFrame:
     """Final outcome of every request: rejection, missing data, or ok with
     the matched expiry of each asked side."""
     missing = unmatched.select("request_id", F.col("status").alias("missing"))
@@ -110,7 +130,7 @@ def request_intake(parsed: DataFrame, validated: DataFrame, unmatched: DataFrame
               .otherwise(F.lit("ok")))
     out = (validated
            .join(missing, "request_id", "left")
-           .join(matched_expiries(matches), "request_id", "left")
+           .join(expiries_by_side(matched), "request_id", "left")
            .withColumn("status", status))
     ok = F.col("status") == "ok"
     return out.select(

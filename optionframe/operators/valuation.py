@@ -47,14 +47,25 @@ def _parallelism(df: DataFrame) -> int:
     return max(shuffle, spark.sparkContext.defaultParallelism * 2)
 
 
+def spread(contracts: DataFrame, key: list[str]) -> DataFrame:
+    """Deal contracts evenly to the tasks that will expand their days and price them.
+
+    So the shuffle carries one row a contract, not one a day.
+    """
+    parts = _parallelism(contracts)
+    return (contracts.withColumn("_part", F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int"))
+            .repartitionById(parts, "_part").drop("_part"))
+
+
 def simulate(grid: DataFrame, key: list[str], n: int, seed: int = 0, shared: bool = True,
-             option_col: str = "option_type", with_error: bool = False) -> DataFrame:
+             option_col: str = "option_type", with_error: bool = False, is_spread: bool = False) -> DataFrame:
     """Add ``price`` (and with ``with_error`` also ``std_error``) to each grid row.
 
     ``grid`` needs ``spot``, ``strike``, ``iv``, ``rate``, ``t`` and the side
     column; ``key`` identifies a row (and keys its independent stream).
     Prices are NULL under the null rule; iv = 0 is priced exactly as the
-    discounted payoff at the forward.
+    discounted payoff at the forward.  Rows of a grid that ``is_spread`` already (see
+    ``spread``) stay where they are, unless there are several blocks of draws.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
@@ -78,15 +89,16 @@ def simulate(grid: DataFrame, key: list[str], n: int, seed: int = 0, shared: boo
         # At most ceil(n / BLOCK) rows: a bounded broadcast.
         block_ids = grid.sparkSession.range(blocks).withColumnRenamed("id", "_block")
         work = params.crossJoin(F.broadcast(block_ids))
-    # Spread the (row, block) pairs over the cluster.  Each block gets its own
-    # share of partitions, so a task meets few blocks of shared draws, and
-    # rows are sorted by block so the kernel generates each block once.
-    per_block = max(1, _parallelism(grid) // blocks)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(per_block))
-    work = (work.withColumn("_part", (F.col("_block") * per_block + spread).cast("int"))
-            .repartitionById(blocks * per_block, "_part")
-            .drop("_part")
-            .sortWithinPartitions("_block"))
+    if blocks > 1 or not is_spread:
+        # Spread the (row, block) pairs over the cluster.  Each block gets its own
+        # share of partitions, so a task meets few blocks of shared draws, and
+        # rows are sorted by block so the kernel generates each block once.
+        per_block = max(1, _parallelism(grid) // blocks)
+        place = F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(per_block))
+        work = (work.withColumn("_part", (F.col("_block") * per_block + place).cast("int"))
+                .repartitionById(blocks * per_block, "_part")
+                .drop("_part")
+                .sortWithinPartitions("_block"))
 
     out_fields = [f for f in work.schema.fields if f.name not in kernel.CONSUMED_COLUMNS]
     out_schema = T.StructType(out_fields + [
@@ -131,32 +143,32 @@ GRID_KEY = ["request_id", "option_type", "row_no", "variation_no", "day"]
 
 
 def value_shared(grid: DataFrame, n: int = 10_000, seed: int = 0,
-                 key: list[str] | None = None) -> DataFrame:
+                 key: list[str] | None = None, is_spread: bool = False) -> DataFrame:
     """Price every grid row as the discounted mean payoff over one shared set of n draws."""
-    return simulate(grid, key or GRID_KEY, n, seed, shared=True)
+    return simulate(grid, key or GRID_KEY, n, seed, shared=True, is_spread=is_spread)
 
 
 def value_independent(grid: DataFrame, n: int = 100, seed: int = 0,
-                      key: list[str] | None = None) -> DataFrame:
+                      key: list[str] | None = None, is_spread: bool = False) -> DataFrame:
     """Price every grid row with its own n draws, independent of every other row."""
-    return simulate(grid, key or GRID_KEY, n, seed, shared=False)
+    return simulate(grid, key or GRID_KEY, n, seed, shared=False, is_spread=is_spread)
 
 
-def call_value(grid: DataFrame, n: int = 10_000, seed: int = 0) -> DataFrame:
+def call_value(grid: DataFrame, n: int = 10_000, seed: int = 0, is_spread: bool = False) -> DataFrame:
     """Calls of the grid priced with shared draws."""
     calls = grid.filter(F.col("option_type") == "call")
-    return value_shared(calls, n, seed).select(*VALUE_COLUMNS)
+    return value_shared(calls, n, seed, is_spread=is_spread).select(*VALUE_COLUMNS)
 
 
-def put_value(grid: DataFrame, n: int = 10_000, seed: int = 0) -> DataFrame:
+def put_value(grid: DataFrame, n: int = 10_000, seed: int = 0, is_spread: bool = False) -> DataFrame:
     """Puts of the grid priced with shared draws."""
     puts = grid.filter(F.col("option_type") == "put")
-    return value_shared(puts, n, seed).select(*VALUE_COLUMNS)
+    return value_shared(puts, n, seed, is_spread=is_spread).select(*VALUE_COLUMNS)
 
 
-def independent_value(grid: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
+def independent_value(grid: DataFrame, n: int = 100, seed: int = 0, is_spread: bool = False) -> DataFrame:
     """Both sides of the grid, each row with its own draws."""
-    return value_independent(grid, n, seed).select(*VALUE_COLUMNS)
+    return value_independent(grid, n, seed, is_spread=is_spread).select(*VALUE_COLUMNS)
 
 
 def black_scholes_value(grid: DataFrame) -> DataFrame:
@@ -165,9 +177,9 @@ def black_scholes_value(grid: DataFrame) -> DataFrame:
         "request_id", "option_type", "row_no", "variation_no", "day", "t", "strike", "bs_price")
 
 
-def valuation_with_error(grid: DataFrame, n: int = 10_000, seed: int = 0) -> DataFrame:
+def valuation_with_error(grid: DataFrame, n: int = 10_000, seed: int = 0, is_spread: bool = False) -> DataFrame:
     """Shared-draw price with its standard error and 95% confidence interval."""
-    priced = simulate(grid, GRID_KEY, n, seed, shared=True, with_error=True)
+    priced = simulate(grid, GRID_KEY, n, seed, shared=True, with_error=True, is_spread=is_spread)
     half = F.lit(1.96) * F.col("std_error")
     return priced.select("request_id", "option_type", "row_no", "variation_no", "day", "price",
                          "std_error", (F.col("price") - half).alias("ci_low"),

@@ -70,11 +70,11 @@ def value_dates(spark: SparkSession, data_dir: str, out_dir: str, dates: list[dt
     validated = intake.validate_requests(parsed)
     valid = intake.valid_requests(validated)
     spots = matching.spot_join(valid, market.latest_open_quote(quotes))
-    matches = matching.expiry_asof_join(valid, market.chain_latest_snapshot(chain))
-    unmatched = matching.unmatched_requests(valid, spots, matches)
-    outcomes = matching.request_intake(parsed, validated, unmatched, matches)
+    matched = matching.match_expiries(valid, chain)
+    unmatched = matching.unmatched_requests(valid, spots, matched)
+    outcomes = matching.request_intake(parsed, validated, unmatched, matched)
     _write_by_date(outcomes, f"{out_dir}/outcomes", dates)
-    prices = chain_valuation(matching.matched_contracts(matches, spots), n, seed)
+    prices = chain_valuation(matching.matched_contracts(matching.expiry_asof_join(matched, chain), spots), n, seed)
     daily = prices.withColumn("valuation_date", F.date_sub(F.col("date"), F.col("day")))
     _write_by_date(daily.select(*DAILY_COLUMNS), f"{out_dir}/prices", dates)
     spark.createDataFrame([(d,) for d in dates], "valuation_date date").write.mode(

@@ -64,10 +64,9 @@ def late_data_revaluation(raw_requests: DataFrame, quotes: DataFrame, chain: Dat
     late = _late_requests(valid, quotes, chain)
 
     before = _price(contracts_as_of(late, quotes, chain), n, seed)
-    current = market.chain_latest_snapshot(chain)
     late_valid = late.select(*intake.VALIDATED_REQUEST_COLUMNS)
     spots_now = matching.spot_join(late_valid, market.latest_open_quote(quotes))
-    matches_now = matching.expiry_asof_join(late_valid, current)
+    matches_now = matching.expiry_asof_join(matching.match_expiries(late_valid, chain), chain)
     after = _price(matching.matched_contracts(matches_now, spots_now), n, seed)
 
     both = (before.withColumnRenamed("price", "price_before")

@@ -45,7 +45,7 @@ def _store(df: DataFrame, path: str, partition_cols: list[str] | None = None) ->
 
 
 def _market(spark: SparkSession, data_dir: str):
-    """Current chain, spots, matches and request outcomes of one run.
+    """Current chain, spots, matched expiries and request outcomes of one run.
 
     The first three feed several outputs, so they are persisted for the run
     (memory, spilling to disk); a lost block is recomputed from its lineage.
@@ -59,10 +59,10 @@ def _market(spark: SparkSession, data_dir: str):
     spots = matching.spot_join(
         valid, market.latest_open_quote(read_table(spark, data_dir, "open_quotes"))).persist(
         StorageLevel.MEMORY_AND_DISK)
-    matches = matching.expiry_asof_join(valid, current).persist(StorageLevel.MEMORY_AND_DISK)
-    unmatched = matching.unmatched_requests(valid, spots, matches)
-    outcome = matching.request_intake(parsed, validated, unmatched, matches)
-    return current, spots, matches, outcome
+    matched = matching.match_expiries(valid, current).persist(StorageLevel.MEMORY_AND_DISK)
+    unmatched = matching.unmatched_requests(valid, spots, matched)
+    outcome = matching.request_intake(parsed, validated, unmatched, matched)
+    return current, spots, matched, outcome
 
 
 def _release(*frames: DataFrame) -> None:
@@ -71,26 +71,48 @@ def _release(*frames: DataFrame) -> None:
 
 
 def run_request_intake(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write every request's outcome, partitioned by status, and return it."""
-    current, spots, matches, outcome = _market(spark, data_dir)
+    """Write every request's outcome, partitioned by status, and return it.
+
+    Only the keys of the chain are read, for the expiries that it lists.
+    """
+    parsed = intake_ops.parse_requests(read_table(spark, data_dir, "pricing_requests"))
+    validated = intake_ops.validate_requests(parsed)
+    valid = intake_ops.valid_requests(validated)
+    spots = matching.spot_join(valid, market.latest_open_quote(read_table(spark, data_dir, "open_quotes")))
+    matched = matching.match_expiries(valid, read_table(spark, data_dir, "option_chain")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        unmatched = matching.unmatched_requests(valid, spots, matched)
+        return _store(matching.request_intake(parsed, validated, unmatched, matched), f"{out_dir}/requests", ["status"])
+    finally:
+        _release(matched)
+
+
+def run_request_summary(spark: SparkSession, data_dir: str, out_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
+    """One line per request: outcome, contracts, priced rows and the top price.
+
+    Outcomes and contracts are stored first, so nothing is matched twice.
+    """
+    current, spots, matched, outcome = _market(spark, data_dir)
     try:
-        return _store(outcome, f"{out_dir}/requests", ["status"])
+        stored_outcome = _store(outcome, f"{out_dir}/requests", ["status"])
+        contracts = _store(matching.matched_contracts(matching.expiry_asof_join(matched, current), spots), f"{out_dir}/contracts")
     finally:
-        _release(current, spots, matches)
+        _release(current, spots, matched)
+    return chain.request_summary(stored_outcome, contracts, chain.chain_valuation(contracts, n, seed))
 
 
 def run_chain_valuation(spark: SparkSession, data_dir: str, out_dir: str, n: int = 100,
                         seed: int = 0) -> DataFrame:
     """The main job: outcomes, chain snapshots, prices and result CSVs."""
-    current, spots, matches, outcome = _market(spark, data_dir)
+    current, spots, matched, outcome = _market(spark, data_dir)
     try:
         stored_outcome = _store(outcome, f"{out_dir}/requests", ["status"])
         files.write_chain_snapshot(current, f"{out_dir}/chain_snapshots")
         market.chain_quarantine(current).write.mode("overwrite").parquet(f"{out_dir}/chain_quarantine")
-        contracts = matching.matched_contracts(matches, spots)
+        contracts = matching.matched_contracts(matching.expiry_asof_join(matched, current), spots)
         prices = _store(chain.chain_valuation(contracts, n, seed), f"{out_dir}/prices")
     finally:
-        _release(current, spots, matches)
+        _release(current, spots, matched)
     files.write_results(prices, f"{out_dir}/results", stored_outcome)
     return prices
 

@@ -109,10 +109,11 @@ def start_request_valuation(spark: SparkSession, source_dir: str, out_dir: str,
             validated = intake.validate_requests(batch)
             valid = intake.valid_requests(validated)
             spots = matching.spot_join(valid, quotes)
-            matches = matching.expiry_asof_join(valid, current)
-            unmatched = matching.unmatched_requests(valid, spots, matches)
-            outcomes = matching.request_intake(batch, validated, unmatched, matches)
+            matched = matching.match_expiries(valid, current)
+            unmatched = matching.unmatched_requests(valid, spots, matched)
+            outcomes = matching.request_intake(batch, validated, unmatched, matched)
             _write_batch(outcomes, f"{out_dir}/outcomes", batch_id)
+            matches = matching.expiry_asof_join(matched, current)
             prices = chain_valuation(matching.matched_contracts(matches, spots), n, seed)
             _write_batch(prices, f"{out_dir}/prices", batch_id)
         finally:

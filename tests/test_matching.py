@@ -34,9 +34,8 @@ def _frames(spark):
     parsed = intake.parse_requests(req)
     validated = intake.validate_requests(parsed)
     valid = intake.valid_requests(validated)
-    current = market.chain_latest_snapshot(chain)
     spots = matching.spot_join(valid, market.latest_open_quote(quotes))
-    matches = matching.expiry_asof_join(valid, current)
+    matches = matching.expiry_asof_join(matching.match_expiries(valid, chain), chain)
     return parsed, validated, valid, spots, matches
 
 

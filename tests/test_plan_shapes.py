@@ -39,6 +39,16 @@ def test_side_filter_reaches_the_scan(spark, sf_small):
     assert "EqualTo(option_type,put)" in scan
 
 
-def test_valuation_spreads_work_before_the_kernel(spark, sf_small):
-    plan = _plan(jobs.call_value(spark, sf_small))
-    assert re.search(r"Exchange [^\n]*_part", plan) and "hashpartitioning(_part" not in plan
+def test_contracts_are_spread_before_their_days(spark, sf_small):
+    """The last shuffle before the kernel deals contracts; their days are expanded in the task."""
+    for df in (jobs.call_value(spark, sf_small), jobs.independent_value(spark, sf_small)):
+        plan = _plan(df)
+        kernel, days, deal = (plan.index(node) for node in ("MapInPandas", "Generate explode(sequence", "Exchange"))
+        assert kernel < days < deal
+        assert re.search(r"Exchange [^\n]*_part", plan) and "hashpartitioning(_part" not in plan
+
+
+def test_matching_reads_the_chain_twice_at_most(spark, sf_small):
+    scans = lambda df: sum("FileScan parquet" in line and "option_chain" in line for line in _plan(df).splitlines())
+    assert scans(jobs.matched_contracts(spark, sf_small)) == 2
+    assert scans(jobs.unmatched_requests(spark, sf_small)) == 1

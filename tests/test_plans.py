@@ -121,13 +121,21 @@ def test_default_shock_ladder(spark):
 
 
 def test_request_summary(spark, sf_small):
-    got = {r.request_id: r for r in jobs.request_summary(spark, sf_small).collect()}
-    intake_rows = {r.request_id: r.status for r in jobs._intake(spark, sf_small).collect()}
-    assert set(got) == set(intake_rows)
-    for rid, r in got.items():
-        if r.status != "ok":
-            assert (r.contracts, r.priced_rows, r.null_prices, r.max_price) == (0, 0, 0, None)
-        assert r.null_prices <= r.priced_rows
+    """Counts and top prices, added up in plain Python from the contracts and prices."""
+    got = {r.request_id: tuple(r)[1:] for r in jobs.request_summary(spark, sf_small, n=20, seed=2).collect()}
+    status = {r.request_id: r.status for r in jobs.request_intake(spark, sf_small).collect()}
+    contracts, prices = {}, {}
+    for r in jobs.matched_contracts(spark, sf_small).collect():
+        contracts[r.request_id] = contracts.get(r.request_id, 0) + 1
+    for r in jobs.chain_valuation(spark, sf_small, n=20, seed=2).collect():
+        prices.setdefault(r.request_id, []).append(r.price)
+    expected = {}
+    for request, outcome in status.items():
+        own = prices.get(request, []) if outcome == "ok" else []
+        known = [p for p in own if p is not None]
+        expected[request] = (outcome, contracts.get(request, 0) if outcome == "ok" else 0, len(own), len(own) - len(known),
+                             max(known, default=None))
+    assert got == expected and any(v[4] for v in got.values())
 
 
 def test_chain_scenario_zero_equals_call_and_put_values(spark, sf_small):

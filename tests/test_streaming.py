@@ -73,7 +73,7 @@ def test_request_valuation_equals_batch(spark, scratch_dir):
                                                f"{scratch_dir}/ckpt", n=100, seed=3, max_files=1)
     valid = intake.valid_requests(intake.validate_requests(intake.parse_requests(rows.requests(spark, REQUESTS))))
     spots = matching.spot_join(valid, market.latest_open_quote(q))
-    matches = matching.expiry_asof_join(valid, market.chain_latest_snapshot(c))
+    matches = matching.expiry_asof_join(matching.match_expiries(valid, c), c)
     batch = chain_valuation(matching.matched_contracts(matches, spots), n=100, seed=3)
     key = ["request_id", "option_type", "row_no", "day"]
     left = {tuple(r[k] for k in key): r.price for r in got.collect()}
