@@ -17,7 +17,7 @@ Layout under ``out_dir``:
   that type fully, and the others with their reason;
 * ``chain_snapshots/ticker=<T>/option_type=<side>/`` -- the current chain;
 * ``prices/`` -- chain valuation prices;
-* ``results/file=<TICKER>_MC_<Side>_Result.csv/`` -- result CSVs;
+* ``results/<TICKER>_MC_<Side>_Result.csv`` -- result CSVs;
 * ``curves/`` and ``logs/log=<Side> Result.txt/`` -- call and put curves and
   their price logs;
 * ``scenarios/`` and ``reports/spec_id=<id>/`` -- scenario prices and reports.

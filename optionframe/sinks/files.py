@@ -1,8 +1,9 @@
 """File outputs: chain snapshots, result CSVs, scenario reports and price logs.
 
-Every writer lays files out with Spark's partitioned writers, one folder per
-ticker and side (or per spec, or per log), and replaces only the folders it
-has new rows for (dynamic partition overwrite) unless it appends.  Each has a
+Result CSVs are single files named after their ticker and side.  The other
+writers lay files out in one folder per ticker and side (or per spec, or per log),
+and replace only the folders they have new rows for (dynamic partition
+overwrite) unless they append.  Each has a
 reader that returns the files as written, for checks and downstream jobs.
 
 Rows of one output file are routed to one task and sorted there, so a file
@@ -12,6 +13,9 @@ one request (result CSVs), one spec (reports) or one ticker-day (snapshots).
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,21 +40,47 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], f
         writer.text(path)
 
 
-def _file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every file under ``path``, numbered from 1 within its file.
+def _file_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """Every line of the files under ``path`` that match ``names``, numbered from 1 within its file.
 
-    Partition columns of the folder layout are kept.  Each file is read
-    whole by one task; the writers above bound the size of every file.
+    Partition columns of the folder layout are kept.  Large files are read in
+    splits by many tasks: a line's number is its place in its split plus the
+    lines of the splits before it, which only their counts tell.
+    """
+    # Ids rise by one from line to line within a split.
+    raw = spark.read.option("lineSep", "\n").option("pathGlobFilter", names).text(path).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_modification_time").alias("_mtime"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"))
+    before = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (raw.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+              .select("_file", "_split", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1 - F.col("_first")).alias("_offset")))
+    return (raw.join(splits, ["_file", "_split"])
+            .withColumn("line_no", F.col("_id") + F.col("_offset"))
+            .withColumnRenamed("value", "line").drop("_split", "_id", "_offset"))
+
+
+def write_named_files(rows: DataFrame, path: str, header: bool = False) -> None:
+    """Write one CSV file ``<path>/<file>`` for each value of the column ``file``.
+
+    The rows of a file must lie in one partition, in their final order.  Files are
+    written to a staging folder below ``path`` and moved to their names once all are complete.
+    An older file of a name is replaced in one step, so readers find either the old or the new one.
     """
-    raw = spark.read.text(path, wholetext=True).withColumn("_file", F.col("_metadata.file_path"))
-    keep = [c for c in raw.columns if c != "value"]
-    split = raw.select(*keep, F.split(F.regexp_replace(F.col("value"), r"\n\z", ""), "\n", -1)
-                       .alias("_lines"))
-    # Only the split array feeds the generator, so a line never carries the
-    # file's whole text.
-    return (split.select(*keep, F.posexplode("_lines").alias("_pos", "line"))
-            .withColumn("line_no", (F.col("_pos") + 1).cast("long"))
-            .drop("_pos"))
+    spark = rows.sparkSession
+    staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    rows.write.partitionBy("file").option("header", header).csv(staging)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    conf = spark._jsc.hadoopConfiguration()
+    store = hadoop.Path(staging).getFileSystem(conf)
+    context = hadoop.FileContext.getFileContext(store.getUri(), conf)
+    replace = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    replace[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    for folder in store.listStatus(hadoop.Path(staging)):
+        name = folder.getPath().getName()
+        if name.startswith("file="):
+            part, = (f.getPath() for f in store.listStatus(folder.getPath()) if f.getPath().getName().startswith("part-"))
+            context.rename(part, hadoop.Path(path, unquote(name.removeprefix("file="))), replace)
+    store.delete(hadoop.Path(staging), True)
 
 
 # ---------------------------------------------------------------- chain snapshots
@@ -125,6 +155,8 @@ def write_results(prices: DataFrame, path: str, intake: DataFrame | None = None)
     decimals (empty when NULL) and strike its shortest decimal text.  A
     pair's file is replaced by the latest request's rows.  The header is a row
     like the others, so the file of a request without prices is replaced too.
+
+    A run that fails leaves the old files as they are.
     """
     latest = latest_requests(prices, intake)
     name = result_file_name(F.col("ticker"), F.col("option_type")).alias("file")
@@ -139,15 +171,16 @@ def write_results(prices: DataFrame, path: str, intake: DataFrame | None = None)
         F.col("strike").cast("string").alias("STRIKE PRICE"), *order)
     ordered = (heads.unionByName(out).repartition("file")
                .sortWithinPartitions("file", *order).drop(*order))
-    _overwrite_partitions(ordered, path, ["file"], "csv", header=False)
+    write_named_files(ordered, path)
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
     """The result files read back: one row per line, the header as line 1,
     empty fields as NULL (as a CSV reader gives them)."""
-    lines = _file_lines(spark, path)
-    name = F.regexp_extract(F.col("file"), r"^(.*)_MC_(Call|Put)_Result\.csv$", 1)
-    side = F.lower(F.regexp_extract(F.col("file"), r"^(.*)_MC_(Call|Put)_Result\.csv$", 2))
+    lines = _file_lines(spark, path, "*_MC_*_Result.csv")
+    file = F.url_decode(F.replace(F.regexp_extract("_file", r"([^/]*)$", 1), F.lit("+"), F.lit("%2B")))
+    name = F.regexp_extract(file, r"^(.*)_MC_(Call|Put)_Result\.csv$", 1)
+    side = F.lower(F.regexp_extract(file, r"^(.*)_MC_(Call|Put)_Result\.csv$", 2))
     fields = F.split(F.col("line"), ",", -1)
     return lines.select(name.alias("ticker"), side.alias("option_type"), "line_no",
                         *[F.nullif(F.try_element_at(fields, F.lit(i + 1)), F.lit("")).alias(c)
@@ -217,7 +250,7 @@ def read_price_logs(spark: SparkSession, path: str) -> DataFrame:
     Part files are ordered by run (earliest write first) and, within a run,
     by part number.
     """
-    lines = _file_lines(spark, path).withColumn("_mtime", F.col("_metadata.file_modification_time"))
+    lines = _file_lines(spark, path)
     files = (lines.groupBy("log", "_file").agg(F.count(F.lit(1)).alias("_n"), F.min("_mtime").alias("_mtime"))
              .withColumn("_run", F.regexp_extract(F.col("_file"), r"part-\d+-([0-9a-f-]+)", 1))
              .withColumn("_part", F.regexp_extract(F.col("_file"), r"part-(\d+)-", 1).cast("long")))

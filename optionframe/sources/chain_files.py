@@ -1,6 +1,6 @@
-"""Reading saved option-chain CSV folders.
+"""Reading saved option chains: CSV folders, and flat files named after ticker and side.
 
-The layout is the one ``sinks.files.write_chain_snapshot`` produces: one
+The layout of the folders is the one ``sinks.files.write_chain_snapshot`` produces: one
 folder per ticker and side (``ticker=<T>/option_type=<side>``), CSV files
 with a header.  Every file is read against its own header, so files whose
 columns come in another order, with extra columns or without ``row_no`` all
@@ -54,3 +54,41 @@ def read_chain(spark: SparkSession, path: str) -> DataFrame:
     missing = number_rows(typed.filter(F.col("row_no").isNull()).drop("row_no"),
                           ["ticker", "option_type"], ["expiry", "strike", "iv"], "row_no")
     return given.select(*CHAIN_SCAN_COLUMNS).unionByName(missing.select(*CHAIN_SCAN_COLUMNS))
+
+
+FLAT_FILES = "*_{Call,Put}_Option_Data.csv"
+_FLAT_NAME = r"([^/]*)_(Call|Put)_Option_Data\.csv$"
+
+
+def read_flat_chains(spark: SparkSession, path: str) -> DataFrame:
+    """Typed chain rows of the files ``<TICKER>_Call_Option_Data.csv`` and ``<TICKER>_Put_Option_Data.csv``.
+
+    Other files in the folder are ignored.  Ticker and side come from the file's name; the
+    columns ``Strike``, ``Expiry`` and ``IV`` are found in each file's own header, whatever
+    their order, and other columns may hold quoted commas.  An empty field gives NULL.
+    ``row_no`` counts from 0 within a file by expiry, strike, then iv, NULL first; equal
+    lines are rows of their own.  Large files are read in splits by many tasks.
+    """
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = (spark.read.option("pathGlobFilter", FLAT_FILES).text(path)
+             .select(F.regexp_extract(name, _FLAT_NAME, 1).alias("ticker"),
+                     F.lower(F.regexp_extract(name, _FLAT_NAME, 2)).alias("option_type"), "value")
+             .filter("value <> ''"))
+    # A header is the only line that names the columns.  One row a file.
+    named = F.col("value").contains("Strike") & F.col("value").contains("Expiry") & F.col("value").contains("IV")
+    headers = lines.filter(named)
+    width = headers.agg(F.coalesce(F.max(F.size(F.split("value", ","))), F.lit(1))).first()[0]
+
+    def fields(value):
+        parsed = F.from_csv(value, ", ".join(f"c{i} string" for i in range(width)), {"escape": '"'})
+        return F.array(*[parsed[f"c{i}"] for i in range(width)])
+
+    places = headers.select("ticker", "option_type", *[F.array_position(fields("value"), c).cast("int").alias(c)
+                                                       for c in ("Strike", "Expiry", "IV")])
+    rows = lines.filter(~named).withColumn("_fields", fields("value")).join(places, ["ticker", "option_type"])
+    typed = rows.select(
+        "ticker", "option_type",
+        F.try_to_date(F.substring(F.get("_fields", F.col("Expiry") - 1), 1, 10), "yyyy-MM-dd").alias("expiry"),
+        parse_decimal(F.get("_fields", F.col("Strike") - 1)).alias("strike"),
+        parse_decimal(F.get("_fields", F.col("IV") - 1)).alias("iv"))
+    return number_rows(typed, ["ticker", "option_type"], ["expiry", "strike", "iv"], "row_no").select(*CHAIN_SCAN_COLUMNS)

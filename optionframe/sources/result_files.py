@@ -1,8 +1,7 @@
 """Reading result files of earlier runs from a path.
 
-Two layouts are read: plain files named ``<TICKER>_MC_<Side>_Result.csv``, and
-the folders ``file=<that name>/part-*`` that ``sinks.files.write_results``
-leaves.  Other files below the path are ignored.
+Files are named ``<TICKER>_MC_<Side>_Result.csv``, as ``sinks.files.write_results``
+names them; folders ``file=<that name>/part-*`` of a partitioned writer are read too.  Other files below the path are ignored.
 """
 
 from __future__ import annotations

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
 
 import rows
 from optionframe.operators import market
 from optionframe.sinks import files
-from optionframe.sources.chain_files import read_chain
+from optionframe.sources.chain_files import read_chain, read_flat_chains
 
 PRICE_SCHEMA = ("request_id long, ticker string, option_type string, row_no long, "
                 "contract_symbol string, expiry date, strike double, variation_no int, "
@@ -39,8 +41,8 @@ def test_result_files(spark, scratch_dir):
                    (2, "2024-01-04", "Original", "10.00", "140.0"),
                    (3, "2024-01-05", "Original", None, "140.0"),
                    (4, "2024-01-05", "Original", "2.67", "142.5")]
-    assert os.path.isdir(f"{path}/file=AAA_MC_Call_Result.csv")
-    assert os.path.isdir(f"{path}/file=BBB_MC_Put_Result.csv")
+    assert open(f"{path}/AAA_MC_Call_Result.csv").readline() == "DATE,VARIATION,PRICE,STRIKE PRICE\n"
+    assert sorted(n for n in os.listdir(path) if n[0] != ".") == ["AAA_MC_Call_Result.csv", "BBB_MC_Put_Result.csv"]
     # a later run for AAA replaces AAA's file and leaves BBB's alone
     files.write_results(_prices(spark, [(9, "AAA", "call", 0, 150.0, 1, 1.0)]), path)
     again = files.read_results(spark, path)
@@ -123,3 +125,48 @@ def test_chain_scan_reads_columns_by_name(spark, scratch_dir):
         fh.write("strike,row_no,iv,expiry\n5.0,7,0.1,2024-01-12\n")
     rows_ = {r.ticker: r for r in read_chain(spark, base).collect() if r.ticker == "BBB"}
     assert rows_["BBB"].row_no == 7
+
+
+def test_lines_of_files_read_in_splits(spark, scratch_dir):
+    """Line numbers go on from split to split of a large log."""
+    text = [f"line {i} " + "x" * (i % 90) if i % 7 else "" for i in range(5000)]
+    os.makedirs(f"{scratch_dir}/lines")
+    for name in ("a b+1.txt", "b.txt"):
+        with open(f"{scratch_dir}/lines/{name}", "w") as fh:
+            fh.write("\n".join(text) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = files._file_lines(spark, f"{scratch_dir}/lines")
+        assert lines.rdd.getNumPartitions() > 1
+        got = sorted((r._file, r.line_no, r.line) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert [(no, line) for _, no, line in got] == [(i + 1, line) for i, line in enumerate(text)] * 2
+
+
+def test_a_failed_write_leaves_the_old_result_file(spark, scratch_dir):
+    path = f"{scratch_dir}/results"
+    files.write_results(_prices(spark, [(1, "AAA", "call", 0, 140.0, 1, 9.5)]), path)
+    broken = _prices(spark, [(2, "AAA", "call", 0, 140.0, 1, 1.0)]).withColumn("price", F.raise_error(F.lit("lost")).cast("double"))
+    with pytest.raises(Exception, match="lost"):
+        files.write_results(broken, path)
+    assert [r.price for r in files.read_results(spark, path).orderBy("line_no").collect()] == ["PRICE", "9.50"]
+
+
+def test_flat_chain_files(spark, scratch_dir):
+    """Columns are found by name in each file, ticker and side in its name."""
+    # Chain rows made up for the test.
+    def save(name, text):
+        with open(f"{scratch_dir}/{name}", "w") as fh:
+            fh.write(text)
+    save("AAA_Call_Option_Data.csv", "Strike,Expiry,Type,IV\n10.0000,2024-01-19,call,0.2000\n9.0000,2024-01-19,call,\n"
+                                     "9.0000,2024-01-19,call,0.3000\n9.0000,2024-01-19,call,0.3000\n,2024-01-12,call,0.1000\n")
+    save("B_C.1_Put_Option_Data.csv", 'JSON,IV,Type,Strike,Expiry,Bid\n"{""a"": 1, ""b"": 2}",0.5,put,7.5,2024-01-12,1\r\n')
+    save("DDD_Put_Option_Data.csv", "Strike,Expiry,Type,IV\n")
+    save("notes.csv", "Strike,Expiry,Type,IV\n1,2024-01-12,call,1\n")
+    got = sorted(((r.ticker, r.option_type, r.row_no, r.expiry.isoformat(), r.strike, r.iv)
+                  for r in read_flat_chains(spark, scratch_dir).collect()))
+    assert got == [("AAA", "call", 0, "2024-01-12", None, 0.1), ("AAA", "call", 1, "2024-01-19", 9.0, None),
+                   ("AAA", "call", 2, "2024-01-19", 9.0, 0.3), ("AAA", "call", 3, "2024-01-19", 9.0, 0.3),
+                   ("AAA", "call", 4, "2024-01-19", 10.0, 0.2), ("B_C.1", "put", 0, "2024-01-12", 7.5, 0.5)]
