@@ -8,7 +8,6 @@ letters, from `LONGEST` letters down to one.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from optionframe.llm.bytepairs import Memo, stretches
+from optionframe.llm.letters import WORD
 
 #: Documents of each language that a model is fitted on, and its words of each language, at most about.
 SAMPLE = 2000
@@ -25,7 +25,6 @@ WORDS = 30_000
 LONGEST = 5
 UNKNOWN = "und"
 
-_WORD = re.compile(r"[^\W\d_]+")
 
 
 def learn_languages(docs: DataFrame, sample: int = SAMPLE, words: int = WORDS) -> LanguageModel:
@@ -100,7 +99,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
         def row(stretch: str) -> int:
             """Place in `table` of a stretch's summed scores; 0 for a stretch without letters."""
-            words = _WORD.findall(stretch.lower())
+            words = WORD.findall(stretch.lower())
             if not words:
                 return 0
             rows.append(None)

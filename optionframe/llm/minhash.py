@@ -8,13 +8,14 @@ minhashes to a band.  A table key combines one band of either side, so
 link is confirmed on the full sets.  A pair at similarity 0.75 meets in some
 table with probability 0.997, at 0.85 with 0.99999.
 
-Candidates are compared in two steps, so that a large group of copies is not
-expanded into all its pairs.  First each table entry is compared with two
-members of its bucket, the one that shares most of its shingles with others and
-one drawn anew for each table, and the links found are closed to components.  Then, only in buckets that still hold several
-components, the members outside the bucket's largest component are compared
-with all members of other components.  So every candidate pair is either
-compared or already connected.
+Candidates are compared in three steps, so that a large group of copies is not
+expanded into all its pairs.  First each set is compared with one central set, the
+one that shares most of its shingles with others in the largest bucket that the set is
+in, and the links found are closed to components.  Then the sets that are still apart from
+the central set of one of their buckets, or from another drawn anew for each table, are
+compared with these.  Last, only in buckets that still hold several components, the
+members outside the bucket's largest component are compared with all members of
+other components.  So every candidate pair is either compared or already connected.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optionframe.llm.components import component_labels
+from optionframe.llm.hot_groups import join_groups
 from optionframe.llm.textarrays import mix, slices, span_hashes, words
 
 WIDTH = 5
@@ -50,28 +52,25 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = docs.mapInArrow(_signatures, _SIGNED).checkpoint()
     classes = (signed.where("n_shingles > 0").groupBy("set_id")
-               .agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n"),
+               .agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n"), F.count("*").alias("copies"),
                     *(F.min(c).alias(c) for c in _BAND_COLUMNS)))
     met = _shared_entries(classes).checkpoint()
     sets = _sets_of(docs, met).checkpoint()
     entries = _able_to_link(met, sets, percent).checkpoint()
 
-    x = F.struct("set_id", "n", "common")
-    drawn = entries.groupBy("left", "right").agg(
-        F.max_by(x, F.struct(F.col("total") / F.col("n"), "set_id")).alias("central"),
-        F.min_by(x, F.xxhash64("set_id", "left", "right")).alias("any"))
-    pairs = (entries.join(drawn, ["left", "right"])
-             .select(x.alias("x"), F.explode(F.array("central", "any")).alias("y")).where(_in_reach(percent)))
-    links = _confirmed(pairs, sets, percent).checkpoint()
+    links = _confirmed(_pairs_with_centres(entries, percent), sets, percent).checkpoint()
+    links = links.union(_confirmed(_pairs_apart(entries, component_labels(links), percent), sets, percent)).checkpoint()
     links = links.union(_confirmed(_pairs_across(entries, component_labels(links), percent), sets, percent)).checkpoint()
 
-    groups = (classes.select("set_id", "first_id")
+    groups = (classes.select("set_id", "first_id", "copies")
               .join(component_labels(links).withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")))
-    names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(names, "component").select("set_id", "component_id")
-    return (signed.join(named, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+              .withColumn("component", F.coalesce("component", "set_id")).checkpoint())
+    names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("sets")).checkpoint()
+    named = join_groups(groups, names, ["component"], "sets").select("set_id", "component_id", "copies").checkpoint()
+    columns = ["doc_id", "n_shingles", "component_id"]
+    return (join_groups(signed.where("set_id is not null"), named, ["set_id"], "copies").select(columns)
+            .union(signed.where("set_id is null").withColumn("component_id", F.lit(None).cast("long")).select(columns))
+            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
@@ -193,10 +192,35 @@ def _in_reach(percent: int) -> Column:
             & ((100 + percent) * most >= percent * (F.col("x.n") + F.col("y.n"))))
 
 
+def _pairs_with_centres(entries: DataFrame, percent: int) -> DataFrame:
+    """Each set with the central set of the largest bucket that it is in: one pair a set."""
+    x = F.struct("set_id", "n", "common")
+    centres = entries.groupBy("left", "right").agg(
+        F.max_by(x, F.struct(F.col("total") / F.col("n"), "set_id")).alias("y"), F.count("*").alias("size"))
+    return (entries.select("left", "right", x.alias("x")).join(centres, ["left", "right"])
+            .groupBy("x.set_id").agg(F.max_by(F.struct("x", "y"), F.struct("size", "left", "right")).alias("pair"))
+            .select("pair.x", "pair.y").where(_in_reach(percent)))
+
+
+def _pairs_apart(entries: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Sets with the central and one drawn member of each of their buckets, where these are of another component."""
+    placed = _with_components(entries, labels)
+    x = F.struct("set_id", "n", "common", "component")
+    drawn = placed.groupBy("left", "right").agg(
+        F.max_by(x, F.struct(F.col("total") / F.col("n"), "set_id")).alias("central"),
+        F.min_by(x, F.xxhash64("set_id", "left", "right")).alias("any"))
+    return (placed.join(drawn, ["left", "right"]).select(x.alias("x"), F.explode(F.array("central", "any")).alias("y"))
+            .where((F.col("x.component") != F.col("y.component")) & _in_reach(percent)))
+
+
+def _with_components(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    return (entries.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .withColumn("component", F.coalesce("component", "set_id")))
+
+
 def _pairs_across(entries: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs of different components; a pair that meets in several tables comes from the first."""
-    placed = (entries.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")))
+    placed = _with_components(entries, labels)
     main = (placed.groupBy("left", "right", "component").count()
             .groupBy("left", "right").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
                                           F.count("*").alias("components"))

@@ -17,7 +17,9 @@ ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)(?-i)["']?\x20*[:=]\x20*
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 ENDPOINT = r"(?:https?://|[a-z0-9-]+\.)[A-Za-z0-9.-]*(?:amazonaws\.com|/api/|/v[0-9]+/)"
-BARE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{20,}={0,2}(?![A-Za-z0-9+/=_-])"
+#: 20 or more characters with a small letter, a capital and a digit among them, but no path of words.
+BARE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])"
+        r"(?!/?[A-Za-z]++[0-9]*+(?:/[A-Za-z]++[0-9]*+)*+/?(?![A-Za-z0-9+/]))[A-Za-z0-9+/]{20,}={0,2}(?![A-Za-z0-9+/=_-])")
 #: Parts of one credential start at most so many code points apart.
 SCOPE = 300
 
@@ -74,7 +76,7 @@ def _linked(found: DataFrame) -> DataFrame:
     """Bare candidates with an access identifier or endpoint in scope: an interval join on bins of the scope's length."""
     both = found.where((F.size("bare") > 0) & (F.size("access") + F.size("endpoint") > 0))
     bin_of = lambda c: F.floor(F.col(c) / SCOPE)
-    bare = both.select("text_key", F.explode("bare").alias("bare"), F.col("access").alias("known"), F.col("hex").alias("seen")).select(
+    bare = both.select("text_key", F.explode("bare").alias("bare")).select(
         "text_key", "bare", bin_of("bare.start").alias("bin")).distinct()
     parts = F.concat("access", "endpoint")
     anchors = (both.select("text_key", F.explode(parts).alias("part"))
@@ -112,4 +114,9 @@ def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
             F.concat(acc["text"], F.substring(F.col("text"), acc["at"], F.greatest(s["start"] + 1 - acc["at"], F.lit(0))),
                      F.when(s["start"] + 1 >= acc["at"], F.lit(mask)).otherwise("")).alias("text"))),
         lambda acc: F.concat(acc["text"], F.substring(F.col("text"), acc["at"], F.length("text"))))
-    return find_secrets(docs).withColumn("text", F.when(F.size("secrets") > 0, cut).otherwise(F.col("text"))).drop("secrets")
+    # Rows are matched to their secrets by a key of their own, so other columns may have any name.
+    key = max(docs.columns, key=len) + "_"
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    cuts = (find_secrets(docs.select("doc_id", "text")).where(F.size("secrets") > 0)
+            .select(F.xxhash64("doc_id", "text").alias(key), cut.alias(f"{key}_")).dropDuplicates([key]))
+    return (keyed.join(cuts, key, "left").withColumn("text", F.coalesce(f"{key}_", "text")).select(docs.columns))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optionframe.llm.bytepairs import Memo, stretches
+from optionframe.llm.letters import WORD
 
 #: Labelled documents of each class that the lexicon is learned from, at most about.
 SAMPLE = 4000
@@ -31,7 +32,6 @@ CONTEXT = 12
 QUOTED = 0.3
 MISSPELLED = 0.9
 
-_WORD = re.compile(r"[^\W\d_]+")
 _OPENING, _CLOSING = tuple("\"“„«‘"), re.compile("[\"”“»’][^\\w]*$")
 
 
@@ -155,14 +155,29 @@ def is_quoted(words: list[str], at: int) -> bool:
 def text_toxicity(text: str, known: Memo) -> float:
     """The chance that one of a text's terms is meant as abuse; `known` gives the weight of the term in a stretch."""
     clean = 1.0
-    for block in stretches(text):
+    for before, block, after in _with_context(text):
         weights = [known[stretch] for stretch in block]
-        for i in (i for i, w in enumerate(weights) if w) if any(weights) else ():
-            context = [s.strip() for s in block[max(0, i - CONTEXT) : i + CONTEXT]]
-            clean *= 1 - weights[i] * (QUOTED if is_quoted(context, min(i, CONTEXT)) else 1)
+        if any(weights):
+            around = [s.strip() for s in (*before, *block, *after)]
+            for i in (i for i, w in enumerate(weights) if w):
+                at = len(before) + i
+                context = around[max(0, at - CONTEXT) : at + CONTEXT]
+                clean *= 1 - weights[i] * (QUOTED if is_quoted(context, min(at, CONTEXT)) else 1)
     return min(1.0, max(0.0, 1 - clean))
 
 
+def _with_context(text: str) -> Iterator[tuple[list[str], list[str], list[str]]]:
+    """The text's stretches block by block, each block with up to `CONTEXT` stretches before and after it."""
+    before, block = [], []
+    for following in stretches(text):
+        if len(block) >= CONTEXT and len(following) >= CONTEXT:
+            yield before, block, following[:CONTEXT]
+            before, block = block[-CONTEXT:], following
+        else:
+            block = [*block, *following]
+    yield before, block, []
+
+
 def toxicity_of(text: str, lexicon: Lexicon) -> Column:
     """Score the whole text in a column from 0 to 1; a null or empty text scores 0.
 
@@ -171,7 +186,7 @@ def toxicity_of(text: str, lexicon: Lexicon) -> Column:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         trie = TermTrie(lexicon)
-        known = Memo(lambda stretch: max([trie.weight(w) for w in _WORD.findall(stretch.lower())], default=0.0))
+        known = Memo(lambda stretch: max([trie.weight(w) for w in WORD.findall(stretch.lower())], default=0.0))
         for texts in batches:
             yield pd.Series([text_toxicity(t or "", known) for t in texts], dtype="float64")
 
