@@ -23,13 +23,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, one with an id where there is any; documents without words stay."""
-    highest = docs.agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
-    nameless = docs.where("doc_id is null").withColumn("_id", F.monotonically_increasing_id() + F.lit(highest + 1)).checkpoint()
-    named = docs.where("doc_id is not null").withColumn("_id", F.col("doc_id")).union(nameless)
-    kept = minhash.near_duplicates(named.select(F.col("_id").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    one_each = named.join(kept, "_id", "left_semi").withColumn("_text", F.xxhash64("text")).dropDuplicates(["_id", "_text"])
-    return one_each.select(docs.columns)
+    """Keep one document of each group of near-duplicates, that with the smallest id; documents without words stay.
+
+    A row is known by its doc_id and text together, so documents that share an id are told apart,
+    and rows that repeat both count once.
+    """
+    key = max(docs.columns, key=len) + "_"
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = minhash.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min_by(key, F.struct(F.col("doc_id").isNull(), "doc_id", key))
+    kept = groups.join(keyed.select(key, "doc_id").distinct(), key).groupBy("component_id").agg(first.alias(key)).select(key)
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
