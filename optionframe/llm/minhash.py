@@ -194,23 +194,32 @@ def _in_reach(percent: int) -> Column:
 
 def _pairs_with_centres(entries: DataFrame, percent: int) -> DataFrame:
     """Each set with the central set of the largest bucket that it is in: one pair a set."""
-    x = F.struct("set_id", "n", "common")
-    centres = entries.groupBy("left", "right").agg(
-        F.max_by(x, F.struct(F.col("total") / F.col("n"), "set_id")).alias("y"), F.count("*").alias("size"))
-    return (entries.select("left", "right", x.alias("x")).join(centres, ["left", "right"])
-            .groupBy("x.set_id").agg(F.max_by(F.struct("x", "y"), F.struct("size", "left", "right")).alias("pair"))
-            .select("pair.x", "pair.y").where(_in_reach(percent)))
+    slim = entries.select("left", "right", "set_id", (F.col("total") / F.col("n")).alias("share"))
+    centres = slim.groupBy("left", "right").agg(F.max_by("set_id", F.struct("share", "set_id")).alias("y"), F.count("*").alias("size"))
+    chosen = (slim.join(centres, ["left", "right"]).groupBy(F.col("set_id").alias("x"))
+              .agg(F.max_by("y", F.struct("size", "left", "right")).alias("y")))
+    return _reachable(chosen, entries, percent)
 
 
 def _pairs_apart(entries: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Sets with the central and one drawn member of each of their buckets, where these are of another component."""
-    placed = _with_components(entries, labels)
-    x = F.struct("set_id", "n", "common", "component")
+    placed = _with_components(entries.select("left", "right", "set_id", (F.col("total") / F.col("n")).alias("share")), labels)
+    member = F.struct("set_id", "component")
     drawn = placed.groupBy("left", "right").agg(
-        F.max_by(x, F.struct(F.col("total") / F.col("n"), "set_id")).alias("central"),
-        F.min_by(x, F.xxhash64("set_id", "left", "right")).alias("any"))
-    return (placed.join(drawn, ["left", "right"]).select(x.alias("x"), F.explode(F.array("central", "any")).alias("y"))
-            .where((F.col("x.component") != F.col("y.component")) & _in_reach(percent)))
+        F.max_by(member, F.struct("share", "set_id")).alias("central"),
+        F.min_by(member, F.xxhash64("set_id", "left", "right")).alias("any"))
+    apart = (placed.join(drawn, ["left", "right"]).select("set_id", "component", F.explode(F.array("central", "any")).alias("y"))
+             .where(F.col("component") != F.col("y.component")))
+    return _reachable(apart.select(F.col("set_id").alias("x"), F.col("y.set_id").alias("y")).distinct(), entries, percent)
+
+
+def _reachable(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """The pairs of set ids (x, y) that could overlap enough, with what is known of either set."""
+    known = F.struct("set_id", "n", "common")
+    sets = entries.select("set_id", "n", "common").dropDuplicates(["set_id"])
+    return (pairs.where("x <> y").join(sets.select(F.col("set_id").alias("y"), known.alias("of_y")), "y")
+            .join(sets.select(F.col("set_id").alias("x"), known.alias("of_x")), "x")
+            .select(F.col("of_x").alias("x"), F.col("of_y").alias("y")).where(_in_reach(percent)))
 
 
 def _with_components(entries: DataFrame, labels: DataFrame) -> DataFrame:
