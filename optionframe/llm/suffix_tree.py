@@ -1,77 +1,91 @@
-"""Language-model scores of whole texts by a probabilistic suffix tree.
-
-A text is its lower-cased words, one space after each but the last, and an end
-mark.  The tree holds contexts of up to `DEPTH` preceding bytes.  A context is
-kept if it occurs often enough to be judged and its next-byte distribution diverges
-from that of the longest shorter context kept, so the tree grows with the corpus.
-Distributions are smoothed towards the shorter context, and a byte is scored in the
-longest context kept.  Words that occur repeatedly are symbols of their own beside
-the bytes.  Beside the model's score there is a plain one from word counts.
-
-Neither the tree nor the word counts have to fit one machine: both stay tables.
-Texts are dealt into groups, and each group is joined with the chances of just
-those byte sequences and words that occur in it.
+"""Language-model scores of whole texts by a probabilistic suffix tree over words.
+
+A text is its lower-cased words and an end mark.  The tree holds contexts of up to
+`DEPTH` preceding words.  A context is kept if it occurs often enough to be judged and,
+with one occurrence left out each time, foretells what follows it better than the
+longest shorter context kept; the tree so grows with the corpus.  Distributions are smoothed
+towards the shorter context, and a token is scored in the longest context kept.  Words
+that training texts hardly have are spelled byte by byte.  Beside the model's score there
+is a plain one from word counts.
+
+Neither the tree nor the word counts have to fit one machine: both stay tables.  Contexts
+are counted level by level, and only below those that are frequent.  Texts are dealt into groups,
+and each group is joined with just those parts of the model that occur in it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optionframe.config import fresh_dir
-from optionframe.llm.textarrays import slices, span_hashes, words
+from optionframe.llm.textarrays import mix, slices, span_hashes, words
 
-DEPTH = 5
+DEPTH = 3
 #: Occurrences from which on a context's distribution is judged, whatever the size of the corpus.
 LEAST_CONTEXT = 50
-#: Nats a byte by which a context has to improve on the shorter one.
-MIN_DIVERGENCE = 0.005
-#: Weight of the shorter context's distribution, in occurrences.
-SMOOTHING = 4.0
+#: Occurrences from which on a context tells of a word that follows it.
+LEAST_FOLLOWER = 3
+#: Nats a token by which a context has to improve on the shorter one.
+MIN_DIVERGENCE = 0.01
+#: Taken off the count of each word that follows a context, and given to the shorter context.
+DISCOUNT = 0.75
 #: Words that occur so often are symbols; the share of the others is the chance of a word that is spelled.
 LEAST_WORD = 2
+#: Weight of the shorter context when spelling, in occurrences.
+SMOOTHING = 4.0
 #: Bytes of text that are scored together.
 GROUP_BYTES = 16 << 20
+#: Filters of sequences have 2 ** FILTER_BITS bits at any size of the corpus; what they let through too much is left out by joins.
+FILTER_BITS = 26
+#: Sequences that a task gathers before it hands them on.
+HELD_ROWS = 1 << 21
+
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_END, _ALL = np.uint64(1), np.uint64(2)
+_SPACE = 0x20
 
-_SPACE, _END = 0x20, 0x0A
 
+def joined(before: np.ndarray | np.uint64, symbol: np.ndarray | np.uint64) -> np.ndarray:
+    """One number for a sequence of words and the word after it."""
+    return mix(before * _ODD + symbol)
 
-def token_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, doc: np.ndarray, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words as one byte stream, a space after each and an end mark in place of a text's last space; and offsets of the texts."""
-    long = ends - starts
-    n_words = np.bincount(doc, minlength=n_docs)
-    size = np.bincount(doc, weights=long + 1, minlength=n_docs).astype(np.int64) + (n_words == 0)
-    offsets = np.concatenate([[0], np.cumsum(size)])
-    before = np.cumsum(long) - long
-    place = before + np.arange(len(long)) + np.cumsum(n_words == 0)[doc]
-    stream = np.full(offsets[-1], _SPACE, dtype=np.uint8)
-    step = np.arange(long.sum())
-    stream[step + np.repeat(place - before, long)] = data[step + np.repeat(starts - before, long)]
-    stream[offsets[1:] - 1] = _END
-    return stream, offsets
 
+def tokens(found: tuple, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of each text, an end mark after them, and the number of tokens of each text."""
+    data, starts, ends, doc = found
+    sizes = np.bincount(doc, minlength=n_texts) + 1
+    symbols = np.full(sizes.sum(), _END)
+    symbols[np.arange(len(doc)) + doc] = span_hashes(data, starts, ends)
+    return symbols, sizes
 
-def earlier(stream: np.ndarray, offsets: np.ndarray, back: int) -> np.ndarray:
-    """The byte `back` places before each one; the end mark before a text's start."""
-    moved = np.full(len(stream), _END, dtype=np.uint8)
-    moved[back:] = stream[: len(stream) - back]
-    for k in range(back):
-        places = offsets[:-1] + k
-        moved[places[places < offsets[1:]]] = _END
-    return moved
 
+def context(symbols: np.ndarray, sizes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `depth` tokens before each one as one number, and whether a text has so many; its start counts as one."""
+    place = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    before = None
+    for back in range(depth, 0, -1):
+        moved = np.full(len(symbols), _END)
+        moved[back:] = symbols[: max(len(symbols) - back, 0)]
+        before = moved if before is None else joined(before, moved)
+    return before, place >= depth - 1
 
-def _ngrams(stream: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each byte with the DEPTH bytes before it as one number; the byte itself is the lowest."""
-    codes = stream.astype(np.int64)
-    for back in range(1, DEPTH + 1):
-        codes |= earlier(stream, offsets, back).astype(np.int64) << (8 * back)
-    return codes
+
+def spelling(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the words, a space after each word, with the two bytes before it in the word; and where words begin."""
+    sizes = ends - starts
+    begins = np.cumsum(sizes + 1) - sizes - 1
+    stream = np.full(int(sizes.sum()) + len(sizes), _SPACE, dtype=np.int32)
+    step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    stream[step + np.repeat(begins, sizes)] = data[step + np.repeat(starts, sizes)]
+    last = np.concatenate([[_SPACE], stream])[: len(stream)]
+    second = np.where(last == _SPACE, _SPACE, np.concatenate([[_SPACE, _SPACE], stream])[: len(stream)])
+    return second << 16 | last << 8 | stream, begins
 
 
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,53 +98,84 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(np.full(piece.num_rows, group))], names=[*piece.schema.names, "group"])
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in rising order with the sums of their counts."""
+def _taught(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Words and number of the training texts, slice by slice."""
+    for piece in (p for b in batches for p in slices(b)):
+        texts = piece.column("text").filter(piece.column("training"))
+        if len(texts):
+            yield words(texts), len(texts)
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in rising order, the sums of their counts, and a place of each."""
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(counts, first)
-
-
-def _counted(keys: np.ndarray, taught: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys, and how often each occurs in training texts."""
-    every, learned = np.sort(keys), np.sort(keys[taught])
-    every = every[np.concatenate([[True], every[1:] != every[:-1]])]
-    return every, np.diff(np.searchsorted(learned, every), append=len(learned))
-
-
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each group needs to know: its distinct words and byte sequences, with their counts in training texts."""
-    def handed_on(group: int, found: tuple[list, list]) -> Iterator[pa.RecordBatch]:
-        for is_word, parts in enumerate(found):
-            if parts:
-                keys, counts = _summed(*(np.concatenate(c) for c in zip(*parts, strict=True)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), group)), pa.array(np.full(len(keys), bool(is_word))), pa.array(keys), pa.array(counts)],
-                    names=["group", "is_word", "key", "n"])
-
-    current, found = None, ([], [])
-    for batch in batches:
-        groups = batch.column("group").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1), batch.num_rows]
-        for start, end in zip(cuts, cuts[1:], strict=False):
-            if end == start:
-                continue
-            if groups[start] != current:
-                yield from handed_on(current, found)
-                current, found = groups[start], ([], [])
-            for piece in slices(batch.slice(start, end - start)):
-                data, starts, ends, doc = words(piece.column("text"))
-                taught = piece.column("training").to_numpy(zero_copy_only=False)
-                stream, offsets = token_bytes(data, starts, ends, doc, piece.num_rows)
-                codes = _ngrams(stream, offsets)
-                found[0].append(_counted(codes, np.repeat(taught, np.diff(offsets))))
-                # Scores also ask how likely a text was to end, or to go on, after each word.
-                stops = np.unique(codes[(stream == _SPACE) | (stream == _END)] ^ (_SPACE ^ _END))
-                found[0].append((stops, np.zeros(len(stops), dtype=np.int64)))
-                if len(starts):
-                    found[1].append(_counted(span_hashes(data, starts, ends).view(np.int64), taught[doc]))
-    yield from handed_on(current, found)
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
+    return keys[first], np.add.reduceat(counts, first) if len(keys) else counts, order[first]
+
+
+def _symbol_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often training texts have each token, and each byte after the two before it."""
+    for found, n_texts in _taught(batches):
+        codes, _ = spelling(*found[:3])
+        for is_byte, keys in ((False, tokens(found, n_texts)[0].view(np.int64)), (True, codes)):
+            keys, counts = np.unique(keys, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), is_byte)), pa.array(keys.astype(np.int64)), pa.array(counts)],
+                                             names=["is_byte", "key", "n"])
+
+
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys >> np.uint64(64 - FILTER_BITS)
+    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """Bits that are set for every `key` of the table, and by chance for some others."""
+    slot = f"shiftrightunsigned(key, {64 - FILTER_BITS})"
+    rows = (keys.groupBy(F.expr(f"shiftright({slot}, 6)").alias("at"))
+            .agg(F.expr(f"bit_or(shiftleft(1L, cast({slot} & 63 AS int)))").alias("bits")).toArrow())
+    bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
+    bits[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
+    return bits
+
+
+def _keyed(rows: DataFrame, value: str) -> DataFrame:
+    """Context and word of each row as one key, beside a value."""
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "word"))
+            yield pa.RecordBatch.from_arrays([pa.array(joined(before, word).view(np.int64)), batch.column("value")], names=["key", "value"])
+
+    return rows.select("context", "word", F.col(value).cast("double").alias("value")).mapInArrow(keyed, "key long, value double")
+
+
+def _followers(depth: int, frequent) -> Callable:
+    """Count which words follow the contexts of one depth that pass the filter; word `_ALL` has a context's own count."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def handed_on(rows: list) -> pa.RecordBatch:
+            before, shorter, word = (np.concatenate(c) for c in zip(*rows, strict=True))
+            _, n, at = _summed(joined(before, word), np.ones(len(word), dtype=np.int64))
+            _, n_all, at_all = _summed(before, np.ones(len(word), dtype=np.int64))
+            columns = [np.concatenate([c[at], c[at_all]]) for c in (before, shorter)]
+            columns += [np.concatenate([word[at], np.full(len(at_all), _ALL)])]
+            return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(np.concatenate([n, n_all]))],
+                                              names=["context", "shorter", "word", "n"])
+
+        rows, held = [], 0
+        for found, n_texts in _taught(batches):
+            symbols, sizes = tokens(found, n_texts)
+            before, exists = context(symbols, sizes, depth)
+            shorter = context(symbols, sizes, depth - 1)[0] if depth > 1 else np.zeros_like(symbols)
+            chosen = exists & _passes(frequent.value, before)
+            rows.append((before[chosen], shorter[chosen], symbols[chosen]))
+            held += len(rows[-1][0])
+            if held >= HELD_ROWS:
+                yield handed_on(rows)
+                rows, held = [], 0
+        if held:
+            yield handed_on(rows)
+
+    return count
 
 
 def _stored(table: DataFrame) -> DataFrame:
@@ -140,51 +185,90 @@ def _stored(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def byte_chances(ngrams: DataFrame) -> DataFrame:
-    """The chance of each byte after the bytes before it, in the longest context kept.
+def kept_contexts(docs: DataFrame, counts: DataFrame, n_tokens: int) -> DataFrame:
+    """The tree: shares of the words that follow each context kept, and under word `_ALL` the weight of the shorter context.
 
-    Reads `key` (a byte, and above it the DEPTH bytes before) and `n` (its count in training
-    texts, which can be 0); returns key and chance.
+    `counts` has the `key` and count `n` of each token of the training texts among `docs`.
     """
-    levels = [ngrams.select(F.shiftright("key", 8).alias("context"), F.col("key").bitwiseAND(0xFF).alias("byte"), "n")]
-    for depth in reversed(range(DEPTH)):
-        shorter = F.col("context").bitwiseAND(F.lit((1 << (8 * depth)) - 1)).alias("context")
-        levels.append(_stored(levels[-1].groupBy(shorter, "byte").agg(F.sum("n").alias("n"))))
-    same = Window.partitionBy("context")
-    chances = None
-    for depth, level in enumerate(reversed(levels)):
-        if chances is None:
-            level = level.withColumn("chance", F.lit(1 / 256))
-        else:
-            above = chances.withColumnRenamed("context", "shorter")
-            level = level.withColumn("shorter", F.col("context").bitwiseAND(F.lit((1 << (8 * (depth - 1))) - 1))).join(above, ["shorter", "byte"])
-        level = (level.withColumn("all", F.sum("n").over(same))
-                 .withColumn("gain", F.sum(F.when(F.col("n") > 0, F.col("n") * F.log(F.col("n") / F.col("all") / F.col("chance")))).over(same)))
-        kept = (F.col("all") >= LEAST_CONTEXT) & (F.col("gain") >= F.col("all") * MIN_DIVERGENCE) if depth else F.lit(True)
-        chances = level.select("context", "byte", F.when(kept, (F.col("n") + SMOOTHING * F.col("chance")) / (F.col("all") + SMOOTHING))
-                               .otherwise(F.col("chance")).alias("chance"))
-        if depth < DEPTH:
-            chances = _stored(chances)
-    return chances.select(F.shiftleft("context", 8).bitwiseOR(F.col("byte")).alias("key"), "chance")
-
-
-def _text_scores(stream: np.ndarray, offsets: np.ndarray, keys: np.ndarray, logs: np.ndarray, word_chance: np.ndarray, spelled: float) -> np.ndarray:
-    """Log10 probability of each text of a byte stream; `logs` (to base 2) belong to the sorted `keys`.
-
-    A word comes whole, with its `word_chance`, or with chance `spelled` byte by
-    byte from the tree.  Either way the tree tells whether the text ends after it.
+    spark = docs.sparkSession
+    end, every = int(_END), int(_ALL)
+    chances = counts.select(F.lit(0).cast("long").alias("shorter"), F.col("key").alias("word"), (F.col("n") / (n_tokens + 1)).alias("chance"))
+    frequent = counts.where(F.col("n") >= LEAST_CONTEXT).select("key")
+    tree = []
+    for depth in range(1, DEPTH + 1):
+        bits = spark.sparkContext.broadcast(_filter(frequent))
+        rows = _stored(docs.select("text", "training").mapInArrow(_followers(depth, bits), "context long, shorter long, word long, n long")
+                       .groupBy("context", "shorter", "word").agg(F.sum("n").alias("n"))
+                       .where(F.col("n") >= F.when(F.col("word") == every, LEAST_CONTEXT).otherwise(LEAST_FOLLOWER)))
+        of_all = F.col("word") == every
+        totals = (rows.groupBy("context").agg(F.sum(F.when(of_all, F.col("n"))).alias("all"), F.sum(F.when(~of_all, F.col("n"))).alias("told"),
+                                              F.sum(F.when(~of_all, F.col("n") - DISCOUNT)).alias("shares"))
+                  .where("all IS NOT NULL AND told IS NOT NULL").select("context", "all", "told", (1 - F.col("shares") / F.col("all")).alias("back")))
+        judged = _stored(rows.where(~of_all).join(totals, "context").join(chances, ["shorter", "word"]))
+        foretold = (F.col("n") - 1 - DISCOUNT) / F.col("all") / F.col("chance") + F.col("back")
+        kept = _stored(judged.groupBy("context", "all", "told", "back").agg(F.sum(F.col("n") * F.log(foretold)).alias("gain"))
+                       .where(F.col("gain") + (F.col("all") - F.col("told")) * F.log("back") >= F.col("all") * MIN_DIVERGENCE)
+                       .select("context", "back"))
+        share = (F.col("n") - DISCOUNT) / F.col("all")
+        tree += [judged.join(kept.select("context"), "context", "left_semi").select("context", "word", share.alias("value")),
+                 kept.select("context", F.lit(every).cast("long").alias("word"), F.col("back").alias("value"))]
+        chances = judged.join(kept.select("context", F.lit(True).alias("kept")), "context", "left").select(
+            F.col("context").alias("shorter"), "word", F.when(F.col("kept"), share + F.col("back") * F.col("chance")).otherwise(F.col("chance")).alias("chance"))
+        frequent = _keyed(rows.where(~of_all & (F.col("word") != end) & (F.col("n") >= LEAST_CONTEXT)), "n").select("key")
+    every_level = tree[0]
+    for level in tree[1:]:
+        every_level = every_level.union(level)
+    return _stored(_keyed(every_level, "value"))
+
+
+def spelling_chances(codes: np.ndarray, counts: np.ndarray, n_empty: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log2 chances of each byte in rows, and the row that belongs to each pair of bytes before it.
+
+    Pairs that training words have get a row of their own (at most 65,536 exist), others that of the last byte alone.
     """
-    codes = _ngrams(stream, offsets)
-    own = logs[np.searchsorted(keys, codes)]
-    stops = np.flatnonzero((stream == _SPACE) | (stream == _END))
-    begins = np.concatenate([[0], stops[:-1] + 1])
-    score = np.add.reduceat(own, begins)
-    is_word = begins < stops
-    stops = stops[is_word]
-    stop = own[stops] - np.logaddexp2(own[stops], logs[np.searchsorted(keys, codes[stops] ^ (_SPACE ^ _END))])
-    with np.errstate(divide="ignore"):
-        score[is_word] = np.logaddexp2(np.log2(word_chance) + stop, score[is_word] + np.log2(spelled))
-    return np.bincount(np.searchsorted(offsets, begins, side="right") - 1, weights=score, minlength=len(offsets) - 1) * np.log10(2)
+    codes, counts = np.append(codes, _SPACE << 16 | _SPACE << 8 | _SPACE), np.append(counts, n_empty).astype(float)
+    one = np.bincount(codes & 0xFFFF, weights=counts, minlength=1 << 16).reshape(256, 256)
+    none = (one.sum(0) + SMOOTHING / 256) / (one.sum() + SMOOTHING)
+    one = (one + SMOOTHING * none) / (one.sum(1, keepdims=True) + SMOOTHING)
+    pairs, row = np.unique(codes >> 8, return_inverse=True)
+    two = np.bincount(row * 256 + (codes & 0xFF), weights=counts, minlength=len(pairs) * 256).reshape(-1, 256)
+    two = (two + SMOOTHING * one[pairs & 0xFF]) / (two.sum(1, keepdims=True) + SMOOTHING)
+    rows = np.arange(1 << 16) & 0xFF
+    rows[pairs] = 256 + np.arange(len(pairs))
+    return np.log2(np.concatenate([one, two])).astype(np.float32), rows.astype(np.int32)
+
+
+def _wanted(tree) -> Callable:
+    """What each group needs to know: its distinct words, and its sequences that pass the filter of the tree."""
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def handed_on(group: int, keys: list) -> pa.RecordBatch:
+            keys = np.unique(np.concatenate(keys)).view(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), group)), pa.array(keys)], names=["group", "key"])
+
+        current, keys = None, []
+        for batch in batches:
+            groups = batch.column("group").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1), batch.num_rows]
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                if end == start:
+                    continue
+                if groups[start] != current:
+                    if keys:
+                        yield handed_on(current, keys)
+                    current, keys = groups[start], []
+                for piece in slices(batch.slice(start, end - start)):
+                    symbols, sizes = tokens(words(piece.column("text")), piece.num_rows)
+                    keys.append(np.unique(symbols))
+                    for depth in range(1, DEPTH + 1):
+                        before, exists = context(symbols, sizes, depth)
+                        whole = joined(before, _ALL)
+                        held = exists & _passes(tree.value, whole)
+                        follower = joined(before[held], symbols[held])
+                        keys.append(np.unique(np.concatenate([whole[held], follower[_passes(tree.value, follower)]])))
+        if keys:
+            yield handed_on(current, keys)
+
+    return wanted
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -194,45 +278,65 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     and one end mark.  Returns one row per input row: doc_id, held_out (not in training),
     n_tokens, n_known (tokens that training texts have), train_tokens, base_score (log10
     probability by word counts with one added to each) and score (log10 probability by the
-    suffix tree).  Without training texts the tree holds an even distribution.
+    suffix tree).  Without training texts every word is spelled with even chances.
     """
+    spark = docs.sparkSession
     docs = _stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
                    .mapInArrow(_grouped, "doc_id long, text string, training boolean, group long"))
-    contents = docs.mapInArrow(_contents, "group long, is_word boolean, key long, n long")
-    counts = _stored(contents.groupBy("is_word", "key").agg(F.sum("n").alias("n")))
-    ended = docs.where("training").count()
-    n = F.col("n")
-    distinct, in_words, repeated = counts.where("is_word").agg(
-        F.count_if(n > 0), F.coalesce(F.sum(n), F.lit(0)), F.coalesce(F.sum(F.when(n >= LEAST_WORD, n)), F.lit(0))).first()
-    train_tokens, vocabulary = in_words + ended, distinct + (ended > 0)
-    spelled = 1 - repeated / (in_words + 1)
-    model = (byte_chances(counts.where("not is_word")).select(F.lit(False).alias("is_word"), "key", F.log2("chance").alias("value"))
-             .union(counts.where("is_word").select("is_word", "key", n.cast("double"))))
+    symbols = _stored(docs.select("text", "training").mapInArrow(_symbol_counts, "is_byte boolean, key long, n long")
+                      .groupBy("is_byte", "key").agg(F.sum("n").alias("n")))
+    counts, n = symbols.where("not is_byte").select("key", "n"), F.col("n")
+    vocabulary, train_tokens, repeated, ended = counts.agg(
+        F.count("*"), F.coalesce(F.sum(n), F.lit(0)), F.coalesce(F.sum(F.when(n >= LEAST_WORD, n)), F.lit(0)),
+        F.coalesce(F.sum(F.when(F.col("key") == int(_END), n)), F.lit(0))).first()
+    bytes_seen = symbols.where("is_byte").select("key", "n").toArrow()  # at most 2**24 rows
+    spelled = spark.sparkContext.broadcast(spelling_chances(*(bytes_seen.column(c).to_numpy() for c in ("key", "n")), ended))
+    tree = kept_contexts(docs, counts, train_tokens)
+    rare = np.log2(1 - repeated / (train_tokens + 1))
+    in_tree = spark.sparkContext.broadcast(_filter(tree))
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        is_word, keys, values = (known.column(c).to_numpy() for c in ("is_word", "key", "value"))
-        tables = []
-        for own in (~is_word, is_word):
-            order = np.argsort(keys[own])
-            tables.append((keys[own][order], values[own][order]))
-        (ngrams, logs), (vocabulary_here, times) = tables
+        keys, values = known.column("key").to_numpy().view(np.uint64), known.column("value").to_numpy()
+        order = np.argsort(keys)
+        keys, values = np.append(keys[order], ~np.uint64(0)), np.append(values[order], 0.0)
+
+        def value(wanted: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(keys[:-1], wanted)
+            return np.where(keys[at] == wanted, values[at], 0.0)
+
+        chances, row_of = spelled.value
         out = []
         for piece in (p for b in texts.to_batches() for p in slices(b)):
-            data, starts, ends, doc = words(piece.column("text"))
-            hashes = span_hashes(data, starts, ends).view(np.int64)
-            seen = times[np.searchsorted(vocabulary_here, hashes)]
-            chance = np.where(seen >= LEAST_WORD, seen / (in_words + 1), 0.0)
-            total = lambda weights: np.bincount(doc, weights=weights, minlength=piece.num_rows)
-            n_tokens = np.bincount(doc, minlength=piece.num_rows) + 1
-            base = total(np.log10(seen + 1)) + np.log10(ended + 1) - n_tokens * np.log10(train_tokens + vocabulary + 1)
-            stream, offsets = token_bytes(data, starts, ends, doc, piece.num_rows)
+            found = words(piece.column("text"))
+            symbols, sizes = tokens(found, piece.num_rows)
+            offsets = np.cumsum(sizes) - sizes
+            distinct, place = np.unique(symbols, return_inverse=True)
+            times = value(distinct)
+            # An end mark is spelled as a word without letters.
+            data, starts, ends, doc = found
+            begin, stop = np.zeros((2, len(distinct)), dtype=np.int64)
+            of_word = place[np.arange(len(doc)) + doc]
+            begin[of_word], stop[of_word] = starts, ends
+            codes, begins = spelling(data, begin, stop)
+            letters = np.add.reduceat(chances[row_of[codes >> 8], codes & 0xFF].astype(float), begins)
+            with np.errstate(divide="ignore"):
+                own = np.logaddexp2(np.log2(np.where(times >= LEAST_WORD, times / (train_tokens + 1), 0.0)), letters + rare)[place]
+                for depth in range(1, DEPTH + 1):
+                    before, exists = context(symbols, sizes, depth)
+                    whole = joined(before, _ALL)
+                    held = np.flatnonzero(exists & _passes(in_tree.value, whole))
+                    back = value(whole[held])
+                    held, back = held[back > 0], back[back > 0]
+                    own[held] = np.logaddexp2(np.log2(value(joined(before[held], symbols[held]))), np.log2(back) + own[held])
             out.append(pa.table({
                 "doc_id": piece.column("doc_id"), "held_out": pa.array(~piece.column("training").to_numpy(zero_copy_only=False)),
-                "n_tokens": n_tokens, "n_known": total(seen > 0).astype(np.int64) + int(ended > 0),
-                "train_tokens": np.full(piece.num_rows, train_tokens), "base_score": base,
-                "score": _text_scores(stream, offsets, ngrams, logs, chance, spelled)}))
+                "n_tokens": sizes, "n_known": np.add.reduceat((times > 0)[place].astype(np.int64), offsets),
+                "train_tokens": np.full(piece.num_rows, train_tokens),
+                "base_score": np.add.reduceat(np.log10(times + 1)[place], offsets) - sizes * np.log10(train_tokens + vocabulary + 1),
+                "score": np.add.reduceat(own, offsets) * np.log10(2)}))
         return pa.concat_tables(out)
 
-    wanted = contents.select("group", "is_word", "key").join(model, ["is_word", "key"])
+    model = tree.union(counts.select("key", n.cast("double")))
+    wanted = docs.select("text", "group").mapInArrow(_wanted(in_tree), "group long, key long").join(model, "key")
     return docs.groupBy("group").cogroup(wanted.groupBy("group")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -123,6 +123,14 @@ def test_contexts_count_below_a_shorter_one_that_tells_nothing(spark):
     assert got[10] / 20_000 > -0.15
 
 
+def test_words_in_a_known_order_are_foretold(spark):
+    # Words made up for the test, always in one order; each alone is one word in forty.
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(i, text) for i in range(200)] + [(200, text), (201, " ".join(reversed(text.split())))], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") < 200).collect()}
+    assert got[200] > -1 and got[201] < -64
+
+
 def test_mix_reaches_targets_and_repeats(spark, odd_docs):
     rows = [(i, "word " * (1 + i % 9), f"s{min(i % 7, 3)}") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
