@@ -28,19 +28,20 @@ from optionframe.llm.textarrays import mix, slices, span_hashes, words
 
 DEPTH = 3
 #: Occurrences from which on a context's distribution is judged, whatever the size of the corpus.
+#: Words rarer than that are foretold by no context.
 LEAST_CONTEXT = 50
-#: Occurrences from which on a context tells of a word that follows it.
+#: Occurrences from which on a word can stand out after a context.
 LEAST_FOLLOWER = 3
+#: Nats by which a follower's count has to speak against the chance that the shorter context gives it.
+MIN_EVIDENCE = 6.0
 #: Nats a token by which a context has to improve on the shorter one.
 MIN_DIVERGENCE = 0.01
-#: Taken off the count of each word that follows a context, and given to the shorter context.
-DISCOUNT = 0.75
 #: Words that occur so often are symbols; the share of the others is the chance of a word that is spelled.
 LEAST_WORD = 2
 #: Weight of the shorter context when spelling, in occurrences.
 SMOOTHING = 4.0
 #: Bytes of text that are scored together.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 32 << 20
 #: Filters of sequences have 2 ** FILTER_BITS bits at any size of the corpus; what they let through too much is left out by joins.
 FILTER_BITS = 26
 #: Sequences that a task gathers before it hands them on.
@@ -106,14 +107,6 @@ def _taught(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield words(texts), len(texts)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in rising order, the sums of their counts, and a place of each."""
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
-    return keys[first], np.add.reduceat(counts, first) if len(keys) else counts, order[first]
-
-
 def _symbol_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often training texts have each token, and each byte after the two before it."""
     for found, n_texts in _taught(batches):
@@ -149,13 +142,15 @@ def _keyed(rows: DataFrame, value: str) -> DataFrame:
     return rows.select("context", "word", F.col(value).cast("double").alias("value")).mapInArrow(keyed, "key long, value double")
 
 
-def _followers(depth: int, frequent) -> Callable:
-    """Count which words follow the contexts of one depth that pass the filter; word `_ALL` has a context's own count."""
+def _followers(depth: int, frequent, common) -> Callable:
+    """Count which common words follow the frequent contexts of one depth; word `_ALL` has a context's own count."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def handed_on(rows: list) -> pa.RecordBatch:
             before, shorter, word = (np.concatenate(c) for c in zip(*rows, strict=True))
-            _, n, at = _summed(joined(before, word), np.ones(len(word), dtype=np.int64))
-            _, n_all, at_all = _summed(before, np.ones(len(word), dtype=np.int64))
+            follows = np.flatnonzero(_passes(common.value, word))
+            _, at, n = np.unique(joined(before[follows], word[follows]), return_index=True, return_counts=True)
+            _, at_all, n_all = np.unique(before, return_index=True, return_counts=True)
+            at = follows[at]
             columns = [np.concatenate([c[at], c[at_all]]) for c in (before, shorter)]
             columns += [np.concatenate([word[at], np.full(len(at_all), _ALL)])]
             return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(np.concatenate([n, n_all]))],
@@ -186,7 +181,7 @@ def _stored(table: DataFrame) -> DataFrame:
 
 
 def kept_contexts(docs: DataFrame, counts: DataFrame, n_tokens: int) -> DataFrame:
-    """The tree: shares of the words that follow each context kept, and under word `_ALL` the weight of the shorter context.
+    """The tree: what words occur beyond chance after each context kept, and under word `_ALL` the weight of the shorter context.
 
     `counts` has the `key` and count `n` of each token of the training texts among `docs`.
     """
@@ -194,27 +189,29 @@ def kept_contexts(docs: DataFrame, counts: DataFrame, n_tokens: int) -> DataFram
     end, every = int(_END), int(_ALL)
     chances = counts.select(F.lit(0).cast("long").alias("shorter"), F.col("key").alias("word"), (F.col("n") / (n_tokens + 1)).alias("chance"))
     frequent = counts.where(F.col("n") >= LEAST_CONTEXT).select("key")
+    common = bits = spark.sparkContext.broadcast(_filter(frequent))
     tree = []
     for depth in range(1, DEPTH + 1):
-        bits = spark.sparkContext.broadcast(_filter(frequent))
-        rows = _stored(docs.select("text", "training").mapInArrow(_followers(depth, bits), "context long, shorter long, word long, n long")
+        rows = _stored(docs.select("text", "training").mapInArrow(_followers(depth, bits, common), "context long, shorter long, word long, n long")
                        .groupBy("context", "shorter", "word").agg(F.sum("n").alias("n"))
                        .where(F.col("n") >= F.when(F.col("word") == every, LEAST_CONTEXT).otherwise(LEAST_FOLLOWER)))
         of_all = F.col("word") == every
-        totals = (rows.groupBy("context").agg(F.sum(F.when(of_all, F.col("n"))).alias("all"), F.sum(F.when(~of_all, F.col("n"))).alias("told"),
-                                              F.sum(F.when(~of_all, F.col("n") - DISCOUNT)).alias("shares"))
-                  .where("all IS NOT NULL AND told IS NOT NULL").select("context", "all", "told", (1 - F.col("shares") / F.col("all")).alias("back")))
-        judged = _stored(rows.where(~of_all).join(totals, "context").join(chances, ["shorter", "word"]))
-        foretold = (F.col("n") - 1 - DISCOUNT) / F.col("all") / F.col("chance") + F.col("back")
-        kept = _stored(judged.groupBy("context", "all", "told", "back").agg(F.sum(F.col("n") * F.log(foretold)).alias("gain"))
-                       .where(F.col("gain") + (F.col("all") - F.col("told")) * F.log("back") >= F.col("all") * MIN_DIVERGENCE)
-                       .select("context", "back"))
-        share = (F.col("n") - DISCOUNT) / F.col("all")
-        tree += [judged.join(kept.select("context"), "context", "left_semi").select("context", "word", share.alias("value")),
+        n, chance, expected = F.col("n"), F.col("chance"), F.col("all") * F.col("chance")
+        stands_out = (n - 1 > expected) & (n * F.log(n / expected) - (n - expected) >= MIN_EVIDENCE)
+        judged = _stored(rows.where(~of_all).join(rows.where(of_all).select("context", n.alias("all")), "context").join(chances, ["shorter", "word"])
+                         .select("context", "word", "n", "all", "chance", F.when(stands_out, (n - 1 - expected) / F.col("all")).alias("share")))
+        # Each logarithm is at most what the follower gains, so the sum never overstates a context.
+        kept = _stored(judged.where("share IS NOT NULL").groupBy("context", "all")
+                       .agg(F.sum(n * F.log1p(F.col("share") / chance)).alias("gain"), (1 - F.sum("share")).alias("back"))
+                       .where(F.col("gain") / F.col("all") + F.log("back") >= MIN_DIVERGENCE).select("context", "back"))
+        tree += [judged.where("share IS NOT NULL").join(kept.select("context"), "context", "left_semi").select("context", "word", F.col("share").alias("value")),
                  kept.select("context", F.lit(every).cast("long").alias("word"), F.col("back").alias("value"))]
-        chances = judged.join(kept.select("context", F.lit(True).alias("kept")), "context", "left").select(
-            F.col("context").alias("shorter"), "word", F.when(F.col("kept"), share + F.col("back") * F.col("chance")).otherwise(F.col("chance")).alias("chance"))
-        frequent = _keyed(rows.where(~of_all & (F.col("word") != end) & (F.col("n") >= LEAST_CONTEXT)), "n").select("key")
+        chances = judged.join(kept, "context", "left").select(
+            F.col("context").alias("shorter"), "word",
+            F.when(F.col("back").isNull(), chance).otherwise(F.coalesce("share", F.lit(0.0)) + F.col("back") * chance).alias("chance"))
+        if depth < DEPTH:
+            frequent = rows.where(~of_all & (F.col("word") != end) & (F.col("n") >= LEAST_CONTEXT))
+            bits = spark.sparkContext.broadcast(_filter(_keyed(frequent, "n").select("key")))
     every_level = tree[0]
     for level in tree[1:]:
         every_level = every_level.union(level)
