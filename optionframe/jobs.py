@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from optionframe.config import fresh_dir
+from optionframe.operators import chain_changes as changes
+from optionframe.operators import volatility_fill as smile
 from optionframe.operators import horizon, intake, market, matching, results, scenarios, valuation
 from optionframe.plans import chain, curves, daily, history, late_data, market_checks, runs
 from optionframe.plans import scenarios as plan_scenarios
@@ -130,6 +132,16 @@ def chain_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.chain_count(_current(spark, data_dir))
 
 
+def chain_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts added, dropped or changed between successive chain downloads."""
+    return changes.chain_changes(_chain(spark, data_dir))
+
+
+def volatility_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current chain with missing volatilities filled from neighbouring strikes."""
+    return smile.volatility_fill(_current(spark, data_dir))
+
+
 def market_data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which market data exists per ticker and day, and how many requests need it."""
     return market.market_data_coverage(_quotes(spark, data_dir), _chain(spark, data_dir),

@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from optionframe import jobs
-from optionframe.operators import horizon, intake, market, matching, results, scenarios
+from optionframe.operators import chain_changes, horizon, intake, market, matching, results, scenarios, volatility_fill
 from rows import data_root
 
 CASES = [
@@ -20,6 +20,8 @@ CASES = [
     (jobs.chain_side_filter, market.CHAIN_CALLS_SQL),
     (jobs.chain_project, market.CHAIN_PROJECT_SQL),
     (jobs.chain_count, market.CHAIN_COUNT_SQL),
+    (jobs.chain_changes, chain_changes.CHAIN_CHANGES_SQL),
+    (jobs.volatility_fill, volatility_fill.VOLATILITY_FILL_SQL),
     (jobs.market_data_coverage, matching.MARKET_DATA_COVERAGE_SQL),
     (jobs.spot_join, matching.SPOT_JOIN_SQL),
     (jobs.expiry_asof_join, matching.EXPIRY_ASOF_JOIN_SQL),
