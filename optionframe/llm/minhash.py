@@ -55,12 +55,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                .agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n"), F.count("*").alias("copies"),
                     *(F.min(c).alias(c) for c in _BAND_COLUMNS)))
     met = _shared_entries(classes).checkpoint()
-    sets = _sets_of(docs, met).checkpoint()
-    entries = _able_to_link(met, sets, percent).checkpoint()
+    candidates = classes.join(met.select("set_id").distinct(), "set_id", "left_semi").checkpoint()
+    sets = _sets_of(docs, candidates).checkpoint()
+    known = _able_to_link(candidates, sets, percent).checkpoint()
+    entries = met.join(known.select("set_id", (F.col("total") / F.col("n")).alias("share")), "set_id").checkpoint()
 
-    links = _confirmed(_pairs_with_centres(entries, percent), sets, percent).checkpoint()
-    links = links.union(_confirmed(_pairs_apart(entries, component_labels(links), percent), sets, percent)).checkpoint()
-    links = links.union(_confirmed(_pairs_across(entries, component_labels(links), percent), sets, percent)).checkpoint()
+    links = _confirmed(_pairs_with_centres(entries, known, percent), sets, percent).checkpoint()
+    links = links.union(_confirmed(_pairs_apart(entries, known, component_labels(links), percent), sets, percent)).checkpoint()
+    links = links.union(_confirmed(_pairs_across(entries, known, component_labels(links), percent), sets, percent)).checkpoint()
 
     groups = (classes.select("set_id", "first_id", "copies")
               .join(component_labels(links).withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -128,28 +130,31 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "set_id", *_BAND_COLUMNS])
 
 
+def _sides() -> tuple[Column, Column]:
+    return F.array(*_BAND_COLUMNS[:BANDS]).alias("lefts"), F.array(*_BAND_COLUMNS[BANDS:]).alias("rights")
+
+
 def _shared_entries(classes: DataFrame) -> DataFrame:
-    """Table entries (left, right, set_id, n, all bands of either side) of buckets that hold several sets.
+    """Table entries (left, right, set_id) of buckets that hold several sets.
 
     A band that no other set has can't lead to a shared bucket, so bands are
-    counted first and only shared ones are combined.
+    counted first and only shared ones are combined.  A set can have BANDS**2 entries,
+    so what else is known of it stays out of them.
     """
-    lefts, rights = F.array(*_BAND_COLUMNS[:BANDS]), F.array(*_BAND_COLUMNS[BANDS:])
     bands = classes.select("set_id", F.explode(F.array(*_BAND_COLUMNS)).alias("band"))
     shared = bands.groupBy("band").count().where("count > 1").select("band")
     own = bands.join(shared, "band").groupBy("set_id").agg(F.collect_set("band").alias("shared"))
-    entries = (classes.select("set_id", "first_id", "n", lefts.alias("lefts"), rights.alias("rights"))
-               .join(own, "set_id")
+    entries = (classes.select("set_id", *_sides()).join(own, "set_id")
                .withColumn("left", F.explode(F.array_intersect("lefts", "shared")))
                .withColumn("right", F.explode(F.array_intersect("rights", "shared")))
-               .drop("shared"))
+               .select("left", "right", "set_id"))
     full = entries.groupBy("left", "right").count().where("count > 1").select("left", "right")
     return entries.join(full, ["left", "right"])
 
 
-def _sets_of(docs: DataFrame, entries: DataFrame) -> DataFrame:
+def _sets_of(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """The full sets (set_id, shingles) of the documents that have candidates."""
-    wanted = entries.select(F.col("first_id").alias("wanted_id")).distinct()
+    wanted = candidates.select(F.col("first_id").alias("wanted_id")).distinct()
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
     return texts.mapInArrow(_full_sets, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 
@@ -165,8 +170,8 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["set_id", "shingles"])
 
 
-def _able_to_link(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Entries with `common`, how many of a set's shingles some other candidate has too, in each of `PARTS` hash parts.
+def _able_to_link(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """What is known of each set: its size, bands and `common`, how many of a set's shingles some other candidate has too, in each of `PARTS` hash parts.
 
     No overlap can exceed the smaller count, part by part.  So sets with too many
     shingles of their own are left out here, and most pairs of loose copies that
@@ -181,7 +186,7 @@ def _able_to_link(entries: DataFrame, sets: DataFrame, percent: int) -> DataFram
     able = (shingles.groupBy("set_id").agg(*counts("all")).join(alone, "set_id", "left")
             .select("set_id", F.struct(*(c.alias(f"c{k}") for k, c in enumerate(common))).alias("common")))
     total = sum((F.col(f"common.c{k}") for k in range(PARTS)), F.lit(0))
-    return (entries.join(able, "set_id").withColumn("total", total)
+    return (candidates.select("set_id", "n", *_sides()).join(able, "set_id").withColumn("total", total)
             .where(100 * F.col("total") >= percent * F.col("n")))
 
 
@@ -192,33 +197,31 @@ def _in_reach(percent: int) -> Column:
             & ((100 + percent) * most >= percent * (F.col("x.n") + F.col("y.n"))))
 
 
-def _pairs_with_centres(entries: DataFrame, percent: int) -> DataFrame:
+def _pairs_with_centres(entries: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """Each set with the central set of the largest bucket that it is in: one pair a set."""
-    slim = entries.select("left", "right", "set_id", (F.col("total") / F.col("n")).alias("share"))
-    centres = slim.groupBy("left", "right").agg(F.max_by("set_id", F.struct("share", "set_id")).alias("y"), F.count("*").alias("size"))
-    chosen = (slim.join(centres, ["left", "right"]).groupBy(F.col("set_id").alias("x"))
+    centres = entries.groupBy("left", "right").agg(F.max_by("set_id", F.struct("share", "set_id")).alias("y"), F.count("*").alias("size"))
+    chosen = (entries.join(centres, ["left", "right"]).groupBy(F.col("set_id").alias("x"))
               .agg(F.max_by("y", F.struct("size", "left", "right")).alias("y")))
-    return _reachable(chosen, entries, percent)
+    return _reachable(chosen, known, percent)
 
 
-def _pairs_apart(entries: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def _pairs_apart(entries: DataFrame, known: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Sets with the central and one drawn member of each of their buckets, where these are of another component."""
-    placed = _with_components(entries.select("left", "right", "set_id", (F.col("total") / F.col("n")).alias("share")), labels)
+    placed = _with_components(entries, labels)
     member = F.struct("set_id", "component")
     drawn = placed.groupBy("left", "right").agg(
         F.max_by(member, F.struct("share", "set_id")).alias("central"),
         F.min_by(member, F.xxhash64("set_id", "left", "right")).alias("any"))
     apart = (placed.join(drawn, ["left", "right"]).select("set_id", "component", F.explode(F.array("central", "any")).alias("y"))
              .where(F.col("component") != F.col("y.component")))
-    return _reachable(apart.select(F.col("set_id").alias("x"), F.col("y.set_id").alias("y")).distinct(), entries, percent)
+    return _reachable(apart.select(F.col("set_id").alias("x"), F.col("y.set_id").alias("y")).distinct(), known, percent)
 
 
-def _reachable(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+def _reachable(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """The pairs of set ids (x, y) that could overlap enough, with what is known of either set."""
-    known = F.struct("set_id", "n", "common")
-    sets = entries.select("set_id", "n", "common").dropDuplicates(["set_id"])
-    return (pairs.where("x <> y").join(sets.select(F.col("set_id").alias("y"), known.alias("of_y")), "y")
-            .join(sets.select(F.col("set_id").alias("x"), known.alias("of_x")), "x")
+    of_set = F.struct("set_id", "n", "common")
+    return (pairs.where("x <> y").join(known.select(F.col("set_id").alias("y"), of_set.alias("of_y")), "y")
+            .join(known.select(F.col("set_id").alias("x"), of_set.alias("of_x")), "x")
             .select(F.col("of_x").alias("x"), F.col("of_y").alias("y")).where(_in_reach(percent)))
 
 
@@ -227,14 +230,14 @@ def _with_components(entries: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "set_id")))
 
 
-def _pairs_across(entries: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def _pairs_across(entries: DataFrame, known: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs of different components; a pair that meets in several tables comes from the first."""
     placed = _with_components(entries, labels)
     main = (placed.groupBy("left", "right", "component").count()
             .groupBy("left", "right").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
                                           F.count("*").alias("components"))
             .where("components > 1").select("left", "right", "main"))
-    mixed = placed.join(main, ["left", "right"])
+    mixed = placed.join(main, ["left", "right"]).join(known, "set_id")
     x, y = mixed.where("component <> main").alias("x"), mixed.alias("y")
     return (x.join(y, (F.col("x.left") == F.col("y.left")) & (F.col("x.right") == F.col("y.right"))
                    & (F.col("x.component") != F.col("y.component"))
