@@ -15,10 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-VECTORS_A_BLOCK = 8192
-QUERIES_A_BLOCK = 1024
+#: Components in a block of vectors: 32,768 vectors of 64 dimensions, fewer of longer ones.
+VALUES_A_BLOCK = 1 << 21
+QUERIES_A_BLOCK = 512
 #: Components are rounded down to multiples of 2**IMPACT_BITS for the index.
 IMPACT_BITS = 5
+#: Segments that are added to the scores before the bound is looked at again.
+SEGMENTS_A_STEP = 128
+#: Once no more than one vector in so many can be among the best, these are scored exactly.
+RESCORED = 8
 
 
 def finite(vector: str) -> Column:
@@ -43,8 +48,8 @@ def top_matches(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
                            F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
                    .distinct())
     asked = taking_part.where("asked").groupBy("vec_id", "dims").agg(F.min("vector").alias("vector"))
-    n_rows, n_asked = taking_part.agg(F.count("*"), F.count_if("asked")).first()
-    row_blocks, query_blocks = -(-n_rows // VECTORS_A_BLOCK) or 1, -(-n_asked // QUERIES_A_BLOCK) or 1
+    n_values, n_asked = taking_part.agg(F.coalesce(F.sum("dims"), F.lit(0)), F.count_if("asked")).first()
+    row_blocks, query_blocks = -(-n_values // VALUES_A_BLOCK) or 1, -(-n_asked // QUERIES_A_BLOCK) or 1
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
     rows = taking_part.select("dims", deal(row_blocks).alias("rows"), each(query_blocks).alias("asks"), "vec_id", "vector")
@@ -82,12 +87,13 @@ class ImpactIndex:
         impacts = vectors >> IMPACT_BITS
         segments = []
         for dim in range(vectors.shape[1]):
-            order = np.argsort(impacts[:, dim], kind="stable").astype(np.int32)
+            order = np.argsort(impacts[:, dim], kind="stable").astype(np.int64)
             levels, starts = np.unique(impacts[order, dim], return_index=True)
             segments += [(dim, level, rows) for level, rows in zip(levels, np.split(order, starts[1:]), strict=True)]
         self.dims = np.array([s[0] for s in segments], dtype=np.int64)
         self.levels = np.array([s[1] for s in segments], dtype=np.int64) << IMPACT_BITS
         self.members = [s[2] for s in segments]
+        self.sizes = np.array([len(m) for m in self.members], dtype=np.int64)
 
     def best(self, query: np.ndarray, query_id: int, k: int) -> list[tuple[int, int]]:
         """(id, score) of the k best vectors but those with the query's id."""
@@ -99,29 +105,28 @@ class ImpactIndex:
         np.minimum.at(floor, self.dims, low)
         gain = low - floor[self.dims]
         order = np.argsort(-gain, kind="stable")
+        dims, reach = self.dims[order], (high - floor[self.dims])[order]
         # What a vector can still gain in a dimension: the rounding if its segment is done, else up to the next segment's high end.
         missing = np.zeros(len(query), dtype=np.int64)
-        np.maximum.at(missing, self.dims, high - floor[self.dims])
-        after: dict[int, int] = {}
+        np.maximum.at(missing, dims, reach)
         following = np.zeros(len(order), dtype=np.int64)
-        for place in range(len(order) - 1, -1, -1):
-            dim = self.dims[order[place]]
-            following[place] = after.get(dim, 0)
-            after[dim] = high[order[place]] - floor[dim]
-        rounding = np.abs(query) * width
+        by_dim = np.argsort(dims, kind="stable")
+        same = dims[by_dim[:-1]] == dims[by_dim[1:]]
+        following[by_dim[:-1][same]] = reach[by_dim[1:][same]]
+        following = np.maximum(following, (np.abs(query) * width)[dims])
 
         scores = np.zeros(len(self.ids), dtype=np.int64)
         scores[self.ids == query_id] = np.iinfo(np.int64).min // 2
         possible = np.arange(len(self.ids))
-        enough = 4 * k + len(self.ids) // 64
-        for place, segment in enumerate(order):
-            scores[self.members[segment]] += gain[segment]
-            dim = self.dims[segment]
-            missing[dim] = max(rounding[dim], following[place])
-            if (place % 64 == 63 or place == len(order) - 1) and len(scores) > k:
+        for start in range(0, len(order), SEGMENTS_A_STEP):
+            done = order[start : start + SEGMENTS_A_STEP]
+            np.add.at(scores, np.concatenate([self.members[s] for s in done]), np.repeat(gain[done], self.sizes[done]))
+            # Of several segments of one dimension the last one counts.
+            missing[dims[start : start + SEGMENTS_A_STEP]] = following[start : start + SEGMENTS_A_STEP]
+            if len(scores) > k:
                 sure = np.partition(scores, -k)[-k]
                 possible = np.flatnonzero(scores + missing.sum() >= sure)
-                if len(possible) <= enough:
+                if len(possible) <= k + len(scores) // RESCORED:
                     break
         possible = possible[self.ids[possible] != query_id]
         exact = self.vectors[possible] @ query
