@@ -200,6 +200,10 @@ def convergence_run(grid: DataFrame, target: float = 0.005, seed: int = 0,
     ``n_used`` is the first count meeting the target, or the cap with
     ``converged`` false.  Rows with invalid inputs get NULLs; zero volatility
     converges at once with the exact price.
+
+    The error is estimated from the draws themselves.  With a very high volatility
+    (about 40, so 4,000 %) all of the first draws can pay nothing; the row then counts as
+    converged although its price is far off.
     """
     counts = tuple(kernel.convergence_counts(start, levels))
     spot, strike, iv, rate, t = (F.col(c) for c in ("spot", "strike", "iv", "rate", "t"))
