@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from optionframe.operators.horizon import expand_days
+from optionframe.operators.horizon import CONTRACT_KEY, expand_days
 from optionframe.operators.scenarios import attach_scenarios, shift
-from optionframe.operators.valuation import simulate
+from optionframe.operators.valuation import simulate, spread
 
 SCENARIO_KEY = ["spec_id", "variation_no", "day"]
 SCENARIO_COLUMNS = ["spec_id", "variation_no", "day", "variation", "option_type", "date", "price"]
@@ -50,9 +50,9 @@ def chain_scenario_valuation(contracts: DataFrame, ladder: DataFrame, shock_set:
 
     D is the requested expiry minus the valuation date, expiry day included.
     Scenario 0 rows equal the shared-draw call and put values for the same
-    seed and n.
+    seed and n.  Shifted contracts are dealt to the tasks, which then expand their days.
     """
-    shifted = shift(attach_scenarios(contracts, ladder, shock_set))
+    shifted = spread(shift(attach_scenarios(contracts, ladder, shock_set)), [*CONTRACT_KEY, "variation_no"])
     d = F.datediff(F.col("requested_expiry"), F.col("valuation_date"))
     grid = expand_days(shifted, d, F.col("valuation_date"))
-    return simulate(grid, CHAIN_SCENARIO_KEY, n, seed).select(*CHAIN_SCENARIO_COLUMNS)
+    return simulate(grid, CHAIN_SCENARIO_KEY, n, seed, is_spread=True).select(*CHAIN_SCENARIO_COLUMNS)
