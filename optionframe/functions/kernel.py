@@ -13,11 +13,13 @@ uniforms in (0, 1), and the Box-Muller (1958) transform gives one normal.
 
 from __future__ import annotations
 
+import math
 import sys
 import types
 from collections import OrderedDict
 
 import numpy as np
+import pyarrow as pa
 
 # Draws per block.  A task holds one block of shared draws in memory
 # (8 MiB for 2^20 doubles); larger draw counts are spread over blocks that
@@ -27,8 +29,9 @@ BLOCK = 1 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
 _M2 = np.uint64(0x94D049BB133111EB)
-_TWO_PI = 2.0 * np.pi
 _UNIT = 2.0 ** -53
+# Coefficients of sin(2 pi x) in odd powers of x.
+_SINE = [(-1) ** k * (2.0 * math.pi) ** (2 * k + 1) / math.factorial(2 * k + 1) for k in range(11)]
 
 # Columns the valuation plan adds for the kernel, and those the kernel
 # consumes (``_block`` is passed through to order the block sums).
@@ -37,9 +40,33 @@ CONSUMED_COLUMNS = ["_amp", "_vol", "_strike", "_sign", "_ok", "_rkey", "_disc"]
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * _M1
-    x = (x ^ (x >> np.uint64(27))) * _M2
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= _M1
+    x ^= x >> np.uint64(27)
+    x *= _M2
+    x ^= x >> np.uint64(31)
+    return x
+
+
+def _uniform(x: np.ndarray) -> np.ndarray:
+    """Numbers in (0, 1) of the high 53 bits of ``x``."""
+    u = (x >> np.uint64(11)).view(np.int64).astype(np.float64)
+    u += 0.5
+    u *= _UNIT
+    return u
+
+
+def _cosine(u: np.ndarray) -> np.ndarray:
+    """cos(2 pi u) for u in (0, 1), by the sine's series within a quarter turn."""
+    turn = np.abs(u - 0.5)
+    turn -= 0.25
+    square = turn * turn
+    total = np.full_like(square, _SINE[-1])
+    for c in _SINE[-2::-1]:
+        total *= square
+        total += c
+    total *= turn
+    return total
 
 
 def stream_key(seed: int) -> np.uint64:
@@ -62,11 +89,11 @@ def normals_at(key, j: np.ndarray) -> np.ndarray:
     j = np.asarray(j, dtype=np.uint64)
     with np.errstate(over="ignore"):
         base = key + (np.uint64(2) * j + np.uint64(1)) * _GOLDEN
-        x1 = _mix(base)
-        x2 = _mix(base + _GOLDEN)
-    u1 = ((x1 >> np.uint64(11)).astype(np.float64) + 0.5) * _UNIT
-    u2 = ((x2 >> np.uint64(11)).astype(np.float64) + 0.5) * _UNIT
-    return np.sqrt(-2.0 * np.log(u1)) * np.cos(_TWO_PI * u2)
+        return _normal(_uniform(_mix(base)), _uniform(_mix(base + _GOLDEN)))
+
+
+def _normal(u1: np.ndarray, u2: np.ndarray) -> np.ndarray:
+    return np.sqrt(-2.0 * np.log(u1)) * _cosine(u2)
 
 
 def block_size(n: int, block: int) -> int:
@@ -90,183 +117,169 @@ def _process_cache() -> OrderedDict:
 
 
 _CACHE_HOLDER = "optionframe_draw_cache"
-_CACHE_ENTRIES = 12
-
-# Binned summation of exp(v * z) over sorted draws.  Bins come in levels of
-# widths 2^-1, 2^-4, 2^-7, ...; every bin splits into 8 bins of the next
-# level, and levels are added (at most _MAX_LEVELS) until the fullest bin of
-# the finest level holds at most _FINEST_DRAWS draws.  Inside a bin
-# exp(v * z) = exp(v * c) * exp(v * (z - c)) is expanded to order _BIN_ORDER;
-# a row uses the coarsest level where |v * (z - c)| <= _BIN_EPS, which keeps
-# the truncation error (below 1e-18 relative, even for exp(2 v z)) far under
-# double rounding.  Rows with v above _BIN_MAX_VOL are summed draw by draw.
-_COARSEST_WIDTH = 0.5
-_MAX_LEVELS = 5
-_FINEST_DRAWS = 32
-_BIN_ORDER = 12
-_BIN_EPS = 0.1
-_BIN_MAX_VOL = 30.0
-_ROWS_PER_CHUNK = 1024
-_FACTORIALS = np.array([float(np.prod(np.arange(1, m + 1))) for m in range(_BIN_ORDER + 1)])
-
-
-class _Level:
-    """Bins of one width: centres, draw ranges and power moments, padded by
-    empty bins on both sides so lookups never leave the arrays (16 bins below
-    the coarsest level, where children of a neighbouring parent are read)."""
-
-    def __init__(self, z: np.ndarray, width: float, pad: int):
-        self.width = width
-        self.first = int(np.floor(z[0] / width)) - pad
-        last = int(np.floor(z[-1] / width)) + pad
-        nbins = last - self.first + 1
-        idx = np.floor(z / width).astype(np.int64) - self.first
-        self.centres = (np.arange(nbins) + self.first + 0.5) * width
-        self.starts = np.searchsorted(idx, np.arange(nbins + 1), side="left")
-        # moments_by_bin[b, m] = Sum over bin b of (z - c_b)^m
-        self.moments_by_bin = np.empty((nbins, _BIN_ORDER + 1))
-        d = z - self.centres[idx]
-        power = np.ones_like(d)
-        for m in range(_BIN_ORDER + 1):
-            self.moments_by_bin[:, m] = np.bincount(idx, weights=power, minlength=nbins)
-            power = power * d
-        self.widest = int(np.diff(self.starts).max()) if nbins else 0
-
-    def bin_of(self, x: np.ndarray) -> np.ndarray:
-        return np.floor(x / self.width).astype(np.int64) - self.first
-
-
-def _taylor(v: np.ndarray) -> np.ndarray:
-    """Rows of v^m / m! for m = 0.._BIN_ORDER."""
-    return v[:, None] ** np.arange(_BIN_ORDER + 1) / _FACTORIALS
-
-
-def _expand(coefficients: np.ndarray, moments: np.ndarray) -> np.ndarray:
-    """Sum_m coefficients[r, m] * moments[..., m], for (rows, M+1)
-    coefficients and (bins, M+1) or (rows, k, M+1) moments.
-
-    ``einsum`` without optimisation sums in a fixed order per element, so a
-    row's result does not depend on the other rows of the batch.
-    """
-    if moments.ndim == 2:
-        return np.einsum("rm,km->rk", coefficients, moments)
-    return np.einsum("rm,rkm->rk", coefficients, moments)
+_CACHE_ENTRIES = 3
+
+# Sums of exp(u * z) over a tail of sorted draws.  The draws lie in bins of width
+# 1 / _BINS.  Over all bins beyond one, the sum is a smooth function of u: for each cell
+# of u (width 1 / _CELLS) it is kept as a polynomial.  Inside a bin, power moments about
+# its centre are kept at every _STEP-th draw, and the draws up to there are summed one by one.
+# Truncation stays below rounding.  Above _MAX_VOL few draws count, which are summed directly.
+_BINS = 32
+_FINE = 8
+_FINE_ORDER = 7
+_CELLS = 16
+_NODES = 9
+_STEP = 16
+_ORDER = 12
+_LOW_ORDER = 8
+_LOW_VOL = 4.0
+_MAX_VOL = 30.0
+# exp(-_NEGLIGIBLE) times any number of draws is below rounding.
+_NEGLIGIBLE = 60.0
+_ROWS_PER_CHUNK = 2048
+_CUTS_AT_ONCE = 1 << 12
+_FACTORIALS = np.array([float(np.prod(np.arange(1, m + 1))) for m in range(_ORDER + 1)])
+
+
+def _polynomial(coefficients: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Value at x[r] of the polynomial with coefficients[r, m], in a fixed order per row."""
+    total = coefficients[:, -1].copy()
+    for m in range(coefficients.shape[1] - 2, -1, -1):
+        total *= x
+        total += coefficients[:, m]
+    return total
+
+
+class _Tail:
+    """What ``SortedDraws`` keeps for the tails on one side."""
+
+    def __init__(self, draws: SortedDraws, upper: bool):
+        self.draws, self.upper = draws, upper
+        # Pages of cells that no row needs are never touched.
+        cells = int(2 * _MAX_VOL * _CELLS) + 1
+        self.beyond = np.empty((cells, len(draws.centres), _NODES))
+        self.known = np.zeros(cells, dtype=bool)
+
+    def _learn(self, cell: int) -> None:
+        """The polynomials of one cell, from the sums at its Chebyshev nodes."""
+        draws = self.draws
+        nodes = np.cos(np.pi * (np.arange(_NODES) + 0.5) / _NODES)
+        u = (cell + 0.5 + nodes / 2) / _CELLS
+        series = (u[:, None] ** np.arange(_FINE_ORDER + 1) / _FACTORIALS[:_FINE_ORDER + 1]) @ draws.fine_moments
+        sums = (np.exp(u[:, None] * draws.fine_centres) * series).reshape(_NODES, -1, _FINE).sum(axis=2)
+        beyond = np.zeros_like(sums)
+        if self.upper:
+            beyond[:, :-1] = np.cumsum(sums[:, :0:-1], axis=1)[:, ::-1]
+        else:
+            beyond[:, 1:] = np.cumsum(sums[:, :-1], axis=1)
+        self.beyond[cell] = np.linalg.solve(np.vander(nodes, increasing=True), beyond).T
+        self.known[cell] = True
+
+    def sums(self, v: np.ndarray, threshold: np.ndarray, order: int):
+        """count, Sum exp(v z) and Sum exp(2 v z) over the tail, for many rows."""
+        draws = self.draws
+        z, n = draws.z, draws.n
+        cut = np.searchsorted(z, threshold, side="right" if self.upper else "left")
+        if self.upper:
+            bin_ = draws.bin_of(np.minimum(cut, n - 1))
+            end = draws.starts[bin_ + 1]
+            stop = -(-cut // _STEP)
+            within = stop * _STEP < end
+            single = cut[:, None] + np.arange(_STEP)
+            keep = single < np.minimum(stop * _STEP, end)[:, None]
+        else:
+            bin_ = draws.bin_of(np.maximum(cut - 1, 0))
+            start = draws.starts[bin_]
+            stop = cut // _STEP
+            within = stop * _STEP > start
+            single = cut[:, None] - 1 - np.arange(_STEP)
+            keep = single >= np.maximum(stop * _STEP, start)[:, None]
+        e = np.exp(v[:, None] * z[np.clip(single, 0, n - 1)])
+        e *= keep
+        centre = np.exp(v * draws.centres[bin_]) * within
+        moments = draws.at_stop[np.minimum(stop, len(draws.at_stop) - 1), :order + 1] - draws.at_bin[bin_ + self.upper, :order + 1]
+        if self.upper:
+            np.negative(moments, out=moments)
+        out = []
+        for u, scale, singles in ((v, centre, e), (2.0 * v, centre * centre, e * e)):
+            cell = (u * _CELLS).astype(np.int64)
+            for new in np.unique(cell[~self.known[cell]]):
+                self._learn(new)
+            out.append(_polynomial(self.beyond[cell, bin_], 2.0 * (u * _CELLS - cell) - 1.0)
+                       + scale * _polynomial(moments, u) + singles.sum(axis=1))
+        return (n - cut if self.upper else cut), *out
 
 
 class SortedDraws:
-    """One segment of shared draws, sorted, with multi-level bin moments.
+    """One segment of shared draws, sorted, with what is needed to sum over their tails.
 
     For a row the payoff is positive on one side of a threshold z*, so its
     sums need the count, Sum exp(v z) and Sum exp(2 v z) over a tail of the
-    sorted draws.  The tail splits exactly into whole bins of a coarse level
-    beyond z*'s bin, then at each finer level the children of z*'s parent
-    bin beyond z*'s bin, then the draws of z*'s finest bin beyond z*.  Whole
-    bins contribute exp(v c) * Sum_m v^m / m! * P_m, P_m being the bin's
-    power moments.  This is the sum over every draw, to rounding, at a cost
-    of a few dozen exponentials per row, evaluated for many rows at once.
+    sorted draws.  These are the sums over every draw, to rounding, at a cost of
+    some twenty exponentials per row, whatever the number of draws.
     """
 
     def __init__(self, z: np.ndarray):
-        self.z = z
-        self.n = len(z)
-        self.levels = []
-        width = _COARSEST_WIDTH
-        while self.n and len(self.levels) < _MAX_LEVELS:
-            self.levels.append(_Level(z, width, 2 if not self.levels else 16))
-            if self.levels[-1].widest <= _FINEST_DRAWS:
-                break
-            width /= 8.0
-        self.widths = [level.width for level in self.levels]
-
-    # -- direct sums, for very large volatilities ---------------------------
-    def _direct(self, v, threshold, upper):
-        z = self.z
-        if upper:
-            cut = int(np.searchsorted(z, threshold, side="right"))
-            e = np.exp(v * z[cut:])
-            return self.n - cut, float(e.sum()), float(np.dot(e, e))
-        cut = int(np.searchsorted(z, threshold, side="left"))
-        e = np.exp(v * z[:cut])
-        return cut, float(e.sum()), float(np.dot(e, e))
-
-    @staticmethod
-    def _masked_sums(e, q1, q2, counts, keep):
-        count = np.where(keep, counts, 0.0).sum(axis=1)
-        s1 = np.where(keep, e * q1, 0.0).sum(axis=1)
-        s2 = np.where(keep, e * e * q2, 0.0).sum(axis=1)
-        return count, s1, s2
+        self.z, self.n = z, len(z)
+        self.tails = {}
+        if not self.n:
+            return
+        self.first = int(np.floor(z[0] * _BINS))
+        nbins = int(np.floor(z[-1] * _BINS)) - self.first + 1
+        self.centres = (np.arange(nbins) + self.first + 0.5) / _BINS
+        self.starts = np.searchsorted(z, (np.arange(nbins + 1) + self.first) / _BINS, side="left")
+        self.fine_centres = (np.arange(nbins * _FINE) + self.first * _FINE + 0.5) / (_BINS * _FINE)
+        self.fine_moments = np.zeros((_FINE_ORDER + 1, nbins * _FINE))
+        # Power moments of all draws before each stop and each bin, every draw about the centre of its bin.
+        cuts = np.union1d(np.arange(0, self.n, _STEP), self.starts[:-1])
+        before = np.zeros((len(cuts) + 1, _ORDER + 1))
+        for lo in range(0, len(cuts), _CUTS_AT_ONCE):
+            some = cuts[lo:lo + _CUTS_AT_ONCE]
+            piece = z[some[0]:cuts[lo + _CUTS_AT_ONCE] if lo + _CUTS_AT_ONCE < len(cuts) else self.n]
+            fine = np.floor(piece * (_BINS * _FINE)).astype(np.int64) - self.first * _FINE
+            d, power = piece - self.fine_centres[fine], np.ones(len(piece))
+            for m in range(_FINE_ORDER + 1):
+                self.fine_moments[m] += np.bincount(fine, weights=power, minlength=nbins * _FINE)
+                power *= d
+            d, power = piece - self.centres[fine // _FINE], np.ones(len(piece))
+            for m in range(_ORDER + 1):
+                before[lo + 1:lo + 1 + len(some), m] = np.add.reduceat(power, some - some[0])
+                power *= d
+        np.cumsum(before, axis=0, out=before)
+        before /= _FACTORIALS
+        self.at_stop = before[np.searchsorted(cuts, np.arange(0, self.n + 1, _STEP))]
+        self.at_bin = before[np.searchsorted(cuts, self.starts)]
+
+    def bin_of(self, draw: np.ndarray) -> np.ndarray:
+        """The bin that the draws at these places lie in."""
+        return np.floor(self.z[draw] * _BINS).astype(np.int64) - self.first
 
-    def _tail_binned(self, v, zs, upper, coarse):
-        """count, Sum e^{vz}, Sum e^{2vz} over the tail, rows sharing level ``coarse``."""
-        t1, t2 = _taylor(v), _taylor(2.0 * v)
-        top = self.levels[coarse]
-        # Coarse level: every bin beyond the threshold's bin.
-        t0 = top.bin_of(zs)
-        nb = len(top.centres)
-        keep = np.arange(nb) > t0[:, None] if upper else np.arange(nb) < t0[:, None]
-        e = np.exp(v[:, None] * top.centres)
-        mom = top.moments_by_bin
-        count, s1, s2 = self._masked_sums(e, _expand(t1, mom), _expand(t2, mom), mom[:, 0], keep)
-        # Finer levels: the 8 children of the threshold's parent bin.
-        for lv in range(coarse + 1, len(self.levels)):
-            parent, level = self.levels[lv - 1], self.levels[lv]
-            children = (8 * (parent.bin_of(zs) + parent.first))[:, None] + np.arange(8) - level.first
-            t = level.bin_of(zs)[:, None]
-            keep = children > t if upper else children < t
-            mom = level.moments_by_bin[children]                  # (rows, 8, M+1)
-            e = np.exp(v[:, None] * level.centres[children])
-            c, a, b = self._masked_sums(e, _expand(t1, mom), _expand(t2, mom), mom[..., 0], keep)
-            count += c
-            s1 += a
-            s2 += b
-        # The draws of the threshold's finest bin on the in-the-money side, one
-        # by one: a ragged sum over exactly those draws, row by row.
-        finest = self.levels[-1]
-        fb = finest.bin_of(zs)
-        cut = np.searchsorted(self.z, zs, side="right" if upper else "left")
-        start = cut if upper else finest.starts[fb]
-        end = finest.starts[fb + 1] if upper else cut
-        lengths = np.maximum(end - start, 0)
-        total = int(lengths.sum())
-        if total:
-            offsets = np.cumsum(lengths) - lengths
-            flat = np.arange(total) - np.repeat(offsets, lengths) + np.repeat(start, lengths)
-            e = np.exp(np.repeat(v, lengths) * self.z[flat])
-            nonempty = lengths > 0
-            first = offsets[nonempty]
-            s1[nonempty] += np.add.reduceat(e, first)
-            s2[nonempty] += np.add.reduceat(e * e, first)
-            count += lengths
-        return count, s1, s2
+    def _direct(self, v, threshold, upper):
+        """Sums for a very large volatility, where only draws next to the greatest of the tail count."""
+        cut = int(np.searchsorted(self.z, threshold, side="right" if upper else "left"))
+        tail = self.z[cut:] if upper else self.z[:cut]
+        if not len(tail):
+            return 0, 0.0, 0.0
+        e = np.exp(v * tail[np.searchsorted(tail, tail[-1] - _NEGLIGIBLE / v):])
+        return len(tail), float(e.sum()), float(np.dot(e, e))
 
     def tail_sums_many(self, v: np.ndarray, threshold: np.ndarray, upper: np.ndarray):
         """count, Sum exp(v z) and Sum exp(2 v z) over draws above (upper) or
         below the threshold, for many rows."""
-        rows = len(v)
-        count = np.zeros(rows)
-        s1 = np.zeros(rows)
-        s2 = np.zeros(rows)
-        if self.n == 0 or rows == 0:
+        count, s1, s2 = np.zeros((3, len(v)))
+        if self.n == 0:
             return count, s1, s2
-        # A threshold beyond the draws selects all or none of them; clipping it
-        # to just outside keeps every bin lookup inside the padded arrays.
-        zs = np.clip(threshold, self.z[0] - self.widths[-1], self.z[-1] + self.widths[-1])
-        level = np.full(rows, -1)
-        for lv in range(len(self.widths) - 1, -1, -1):
-            level = np.where(v * self.widths[lv] / 2.0 <= _BIN_EPS, lv, level)
-        level = np.where(v > _BIN_MAX_VOL, -1, level)
-        for lv in np.unique(level):
-            idx = np.flatnonzero(level == lv)
-            if lv < 0:
-                for i in idx:
-                    count[i], s1[i], s2[i] = self._direct(v[i], zs[i], bool(upper[i]))
-                continue
-            for side in (True, False):
-                part = idx[upper[idx] == side]
+        for i in np.flatnonzero(v > _MAX_VOL):
+            count[i], s1[i], s2[i] = self._direct(v[i], threshold[i], bool(upper[i]))
+        low = v <= _LOW_VOL
+        for side in (True, False):
+            for rows, order in ((low, _LOW_ORDER), (~low & (v <= _MAX_VOL), _ORDER)):
+                part = np.flatnonzero(rows & (upper == side))
+                if len(part) and side not in self.tails:
+                    self.tails[side] = _Tail(self, side)
                 for lo in range(0, len(part), _ROWS_PER_CHUNK):
                     chunk = part[lo:lo + _ROWS_PER_CHUNK]
-                    c, a, b = self._tail_binned(v[chunk], zs[chunk], side, int(lv))
-                    count[chunk], s1[chunk], s2[chunk] = c, a, b
+                    count[chunk], s1[chunk], s2[chunk] = self.tails[side].sums(v[chunk], threshold[chunk], order)
         return count, s1, s2
 
     def payoff_sums_many(self, amp, vol, strike, sign):
@@ -317,51 +330,72 @@ def _shared_sums(draws: SortedDraws, amp, vol, strike, sign):
     return draws.payoff_sums_many(amp, vol, strike, sign)
 
 
+# Independent draws made at once: few enough to stay in a processor's cache.
+_DRAWS_AT_ONCE = 1 << 14
+
+
 def _independent_sums(keys, start, count, amp, vol, strike, sign):
-    """Payoff sums over each row's own draws start..start+count-1."""
-    s1 = np.zeros(len(amp))
-    s2 = np.zeros(len(amp))
-    step = max(1, (1 << 21) // max(count, 1))
-    for lo in range(0, len(amp), step):
-        hi = min(lo + step, len(amp))
-        z = normals(keys[lo:hi, None], start, count)
-        x = amp[lo:hi, None] * np.exp(vol[lo:hi, None] * z) - strike[lo:hi, None]
-        p = np.maximum(sign[lo:hi, None] * x, 0.0)
-        s1[lo:hi] = p.sum(axis=1)
-        s2[lo:hi] = np.einsum("ij,ij->i", p, p)
+    """Payoff sums over each row's own draws start..start+count-1.
+
+    A draw is at most sqrt(-2 log(u1)), so for an option out of the money the first
+    uniform number already rules out most draws that pay nothing.
+    """
+    s1, s2 = np.zeros((2, len(amp)))
+    with np.errstate(all="ignore"):
+        threshold = np.log(strike / amp) / vol
+        most = np.where(sign * threshold > 0, np.exp(-0.5 * threshold * threshold) * (1 + 1e-9), 1.0)
+        first = (np.uint64(2) * np.arange(start, start + count, dtype=np.uint64) + np.uint64(1)) * _GOLDEN
+        step = max(1, _DRAWS_AT_ONCE // max(count, 1))
+        for lo in range(0, len(amp), step):
+            own = slice(lo, lo + step)
+            base = keys[own, None] + first
+            u1 = _uniform(_mix(base))
+            can_pay = np.flatnonzero(u1 <= most[own, None])
+            row = can_pay // count
+            z = _normal(u1.ravel()[can_pay], _uniform(_mix(base.ravel()[can_pay] + _GOLDEN)))
+            z *= vol[own][row]
+            p = np.exp(z, out=z)
+            p *= (sign * amp)[own][row]
+            p -= (sign * strike)[own][row]
+            np.maximum(p, 0.0, out=p)
+            s1[own] = np.bincount(row, weights=p, minlength=len(base))
+            p *= p
+            s2[own] = np.bincount(row, weights=p, minlength=len(base))
     return s1, s2
 
 
+def _columns(batch: pa.RecordBatch, names: str) -> list[np.ndarray]:
+    return [batch.column(name).to_numpy(zero_copy_only=False) for name in names.split()]
+
+
+def _with_results(batch: pa.RecordBatch, **results: np.ndarray) -> pa.RecordBatch:
+    """The batch without what only the kernel needs, and with its results.  Other columns stay as they are."""
+    kept = [name for name in batch.schema.names if name not in CONSUMED_COLUMNS]
+    return pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), *(pa.array(r) for r in results.values())],
+                                      names=[*kept, *results])
+
+
 def payoff_sums(batches, n: int, seed: int, shared: bool):
-    """mapInPandas body: add ``_s1`` and ``_s2`` (payoff sums) to each row.
+    """mapInArrow body: add ``_s1`` and ``_s2`` (payoff sums) to each row.
 
     Rows flagged not ``_ok`` (invalid inputs, or zero volatility, which the
     plan prices exactly) get zeros.
     """
-    for pdf in batches:
-        s1 = np.zeros(len(pdf))
-        s2 = np.zeros(len(pdf))
-        ok = pdf["_ok"].to_numpy(dtype=bool)
-        blocks = pdf["_block"].to_numpy(dtype=np.int64)
-        amp = pdf["_amp"].to_numpy(dtype=np.float64)
-        vol = pdf["_vol"].to_numpy(dtype=np.float64)
-        strike = pdf["_strike"].to_numpy(dtype=np.float64)
-        sign = pdf["_sign"].to_numpy(dtype=np.float64)
+    for batch in batches:
+        s1, s2 = np.zeros((2, batch.num_rows))
+        ok, blocks, amp, vol, strike, sign = _columns(batch, "_ok _block _amp _vol _strike _sign")
         for b in np.unique(blocks[ok]):
             idx = np.flatnonzero(ok & (blocks == b))
             if shared:
                 draws = sorted_block(seed, int(b), n)
                 r1, r2 = _shared_sums(draws, amp[idx], vol[idx], strike[idx], sign[idx])
             else:
-                keys = pdf["_rkey"].to_numpy(dtype=np.int64)[idx].view(np.uint64)
+                keys = _columns(batch, "_rkey")[0][idx].view(np.uint64)
                 r1, r2 = _independent_sums(keys, int(b) * BLOCK, block_size(n, int(b)),
                                            amp[idx], vol[idx], strike[idx], sign[idx])
             s1[idx] = r1
             s2[idx] = r2
-        out = pdf.drop(columns=[c for c in CONSUMED_COLUMNS if c in pdf.columns])
-        out["_s1"] = s1
-        out["_s2"] = s2
-        yield out
+        yield _with_results(batch, _s1=s1, _s2=s2)
 
 
 # ---------------------------------------------------------------- convergence
@@ -371,63 +405,95 @@ def convergence_counts(start: int = 1000, levels: int = 14) -> list[int]:
     return [start * 2 ** k for k in range(levels)]
 
 
-def sorted_segments(seed: int, counts: tuple[int, ...]) -> list[SortedDraws]:
-    """The shared stream cut at the given counts, each new segment sorted.
+def sorted_prefixes(seed: int, counts: tuple[int, ...]) -> list[SortedDraws]:
+    """The first counts[k] draws of the shared stream, sorted, for each k."""
+    stream = np.concatenate([normals(stream_key(seed), lo, min(BLOCK, counts[-1] - lo)) for lo in range(0, counts[-1], BLOCK)])
+    return [SortedDraws(np.sort(stream[:n])) for n in counts]
+
+
+def _std_error(s1: np.ndarray, s2: np.ndarray, n: int) -> np.ndarray:
+    return np.sqrt(np.maximum(0.0, (s2 - s1 ** 2 / n) / (n - 1)) / n)
 
-    Segment k holds draws counts[k-1]..counts[k]-1, so the first counts[k]
-    draws are exactly segments 0..k.  Cached per worker.
+
+class LeastErrors:
+    """Lower bounds of the standard error at each draw count, from a grid of volatilities and thresholds.
+
+    Take payoffs in units of the strike.  Over the same draws, a call's spread rises with
+    the volatility and falls with the threshold.  A put's spread, in units of the forward, rises
+    with the threshold, and grows no faster than the volatility.  So the next grid point bounds
+    the error of any option, and counts at which it cannot meet a target need no evaluation.
     """
-    cache = _process_cache()
-    key = ("segments", seed, counts)
-    hit = cache.get(key)
-    if hit is None:
-        skey = stream_key(seed)
-        bounds = (0,) + counts
-        hit = [SortedDraws(np.sort(normals(skey, lo, hi - lo)))
-               for lo, hi in zip(bounds[:-1], bounds[1:])]
-        cache[key] = hit
-    return hit
+
+    LEAST_VOL, RATIO, RANGE = 0.002, 1.05, 6
+
+    def __init__(self, prefixes: list[SortedDraws]):
+        self.prefixes = prefixes
+        self.edges = np.arange(-self.RANGE * _BINS, self.RANGE * _BINS + 1) / _BINS
+        self.rows = int(np.log(_LOW_VOL / self.LEAST_VOL) / np.log(self.RATIO)) + 2
+        self.errors = np.empty((2, self.rows, len(self.edges), len(prefixes)))
+        self.known = np.zeros((2, self.rows), dtype=bool)
+
+    def _learn(self, upper: int, row: int) -> None:
+        v = np.full(len(self.edges), self.LEAST_VOL * self.RATIO ** row)
+        strike = np.exp(v * self.edges)
+        for k, draws in enumerate(self.prefixes):
+            sums = draws.payoff_sums_many(np.ones_like(v), v, strike, np.full(len(v), 1.0 if upper else -1.0))
+            self.errors[upper, row, :, k] = _std_error(*sums, draws.n) / strike * (1 - 1e-6)
+        self.known[upper, row] = True
+
+    def can_meet(self, target: np.ndarray, amp, vol, strike, sign) -> np.ndarray:
+        """For each option and draw count, whether the error may be at most ``target``; always at the last count."""
+        possible = np.ones((len(amp), len(self.prefixes)), dtype=bool)
+        with np.errstate(all="ignore"):
+            threshold = np.log(strike / amp) / vol
+        for upper in (0, 1):
+            # Beyond the grid a call above it and a put below it have no bound.
+            at = np.flatnonzero((sign > 0 if upper else sign < 0) & (vol >= self.LEAST_VOL) & (vol <= _LOW_VOL)
+                                & (threshold < self.RANGE if upper else threshold > -self.RANGE) & np.isfinite(threshold))
+            v = vol[at]
+            row = np.floor(np.log(v / self.LEAST_VOL) / np.log(self.RATIO) + (-1e-9 if upper else 1 + 1e-9)).astype(np.int64)
+            at, v, row = (x[row >= 0] for x in (at, v, row))
+            edge = np.clip(np.floor(threshold[at] * _BINS).astype(np.int64) + self.RANGE * _BINS + upper, 0, len(self.edges) - 1)
+            for new in np.unique(row[~self.known[upper, row]]):
+                self._learn(upper, new)
+            unit = strike[at] if upper else amp[at] * np.exp(v * self.edges[edge]) * v / (self.LEAST_VOL * self.RATIO ** row)
+            possible[at] = self.errors[upper, row, edge] <= (target[at] / unit)[:, None]
+        possible[:, -1] = True
+        return possible
 
 
 def converge(batches, seed: int, target: float, counts: tuple[int, ...]):
-    """mapInPandas body: raise each row's draw count through ``counts`` until
+    """mapInArrow body: raise each row's draw count through ``counts`` until
     the standard error of its price is at most ``target``.
 
     Adds ``_n`` (count used), ``_s1`` and ``_s2`` (payoff sums over the first
     ``_n`` shared draws).  All rows of a batch advance together, level by
-    level, and a row leaves as soon as it meets the target, so its work is
-    the count it stops at.
+    level, and a row leaves as soon as it meets the target.  Levels at which a row
+    cannot meet it are passed over.
     """
-    segments = None
-    for pdf in batches:
-        rows = len(pdf)
+    cache = _process_cache()
+    least = ("least errors", seed, counts)
+    for batch in batches:
+        rows = batch.num_rows
         n_used = np.zeros(rows, dtype=np.int64)
         s1 = np.zeros(rows)
         s2 = np.zeros(rows)
-        ok = pdf["_ok"].to_numpy(dtype=bool)
-        amp = pdf["_amp"].to_numpy(dtype=np.float64)
-        vol = pdf["_vol"].to_numpy(dtype=np.float64)
-        strike = pdf["_strike"].to_numpy(dtype=np.float64)
-        sign = pdf["_sign"].to_numpy(dtype=np.float64)
-        disc = pdf["_disc"].to_numpy(dtype=np.float64)
+        ok, amp, vol, strike, sign, disc = _columns(batch, "_ok _amp _vol _strike _sign _disc")
         active = np.flatnonzero(ok)
-        if len(active) and segments is None:
-            segments = sorted_segments(seed, counts)
-        for draws, n in zip(segments or [], counts):
-            if not len(active):
-                break
-            a, b = draws.payoff_sums_many(amp[active], vol[active], strike[active], sign[active])
-            s1[active] += a
-            s2[active] += b
-            n_used[active] = n
-            var = np.maximum(0.0, (s2[active] - s1[active] ** 2 / n) / (n - 1))
-            std_error = disc[active] * np.sqrt(var / n)
-            active = active[~(std_error <= target) & np.isfinite(std_error)]
-        out = pdf.drop(columns=[c for c in CONSUMED_COLUMNS if c in pdf.columns])
-        out["_n"] = n_used
-        out["_s1"] = s1
-        out["_s2"] = s2
-        yield out
+        if len(active):
+            if least not in cache:
+                cache[least] = LeastErrors(sorted_prefixes(seed, counts))
+            possible = np.zeros((rows, len(counts)), dtype=bool)
+            possible[active] = cache[least].can_meet(target / disc[active], amp[active], vol[active], strike[active], sign[active])
+            for level, draws in enumerate(cache[least].prefixes):
+                tried = active[possible[active, level]]
+                s1[tried], s2[tried] = draws.payoff_sums_many(amp[tried], vol[tried], strike[tried], sign[tried])
+                n_used[tried] = draws.n
+                std_error = disc[tried] * _std_error(s1[tried], s2[tried], draws.n)
+                done = np.zeros(rows, dtype=bool)
+                done[tried] = (std_error <= target) | ~np.isfinite(std_error)
+                active = active[~done[active]]
+        yield _with_results(batch, _n=n_used, _s1=s1, _s2=s2)
 
 
 def draw_rows(batches, seed: int):

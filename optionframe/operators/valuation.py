@@ -3,7 +3,7 @@
 Work is (grid rows) x (draws).  The plan splits the draws into fixed blocks
 of ``kernel.BLOCK``: each grid row is paired with every block index (a
 broadcast of at most ceil(n / BLOCK) integers), the pairs are hash-spread
-over the cluster, and a vectorised kernel inside ``mapInPandas`` returns the
+over the cluster, and a vectorised kernel inside ``mapInArrow`` returns the
 payoff sum and sum of squares per pair.  With more than one block a final
 aggregation adds the blocks up per row.  Nothing is collected to the driver
 and no task holds more than one block of draws, whatever n is.
@@ -106,7 +106,7 @@ def simulate(grid: DataFrame, key: list[str], n: int, seed: int = 0, shared: boo
         T.StructField("_s2", T.DoubleType()),
     ])
     body = functools.partial(kernel.payoff_sums, n=n, seed=seed, shared=shared)
-    sums = work.mapInPandas(body, out_schema)
+    sums = work.mapInArrow(body, out_schema)
     if blocks > 1:
         # A row has at most ``blocks`` partial sums: add them in block order,
         # so the price does not depend on the order partials arrive in.
@@ -141,6 +141,9 @@ VALUE_COLUMNS = ["request_id", "option_type", "row_no", "variation_no", "day", "
 
 GRID_KEY = ["request_id", "option_type", "row_no", "variation_no", "day"]
 
+# What a price depends on, besides the side.
+INPUTS = ["spot", "strike", "iv", "rate", "t"]
+
 
 def value_shared(grid: DataFrame, n: int = 10_000, seed: int = 0,
                  key: list[str] | None = None, is_spread: bool = False) -> DataFrame:
@@ -179,7 +182,7 @@ def black_scholes_value(grid: DataFrame) -> DataFrame:
 
 def valuation_with_error(grid: DataFrame, n: int = 10_000, seed: int = 0, is_spread: bool = False) -> DataFrame:
     """Shared-draw price with its standard error and 95% confidence interval."""
-    priced = simulate(grid, GRID_KEY, n, seed, shared=True, with_error=True, is_spread=is_spread)
+    priced = simulate(grid.select(*GRID_KEY, *INPUTS), GRID_KEY, n, seed, shared=True, with_error=True, is_spread=is_spread)
     half = F.lit(1.96) * F.col("std_error")
     return priced.select("request_id", "option_type", "row_no", "variation_no", "day", "price",
                          "std_error", (F.col("price") - half).alias("ci_low"),
@@ -191,12 +194,12 @@ CONVERGENCE_COLUMNS = ["request_id", "option_type", "row_no", "variation_no", "d
 
 
 def convergence_run(grid: DataFrame, target: float = 0.005, seed: int = 0,
-                    start: int = 1000, levels: int = 14) -> DataFrame:
+                    start: int = 1000, levels: int = 14, is_spread: bool = False) -> DataFrame:
     """Raise each row's draw count (start, 2*start, ... up to start * 2^(levels-1))
     until its standard error is at most ``target``.
 
-    Counts are prefixes of one shared stream, so each level only adds the new
-    draws: a row costs the count it stops at, never the sum of all levels.
+    Counts are prefixes of one shared stream.  Levels at which a row's error cannot
+    meet the target yet are passed over (see ``kernel.LeastErrors``).
     ``n_used`` is the first count meeting the target, or the cap with
     ``converged`` false.  Rows with invalid inputs get NULLs; zero volatility
     converges at once with the exact price.
@@ -218,7 +221,9 @@ def convergence_run(grid: DataFrame, target: float = 0.005, seed: int = 0,
         F.lit(0).cast("long").alias("_block"),
         discount(rate, t).alias("_disc"),
         (valid & (iv > 0)).alias("_ok"),
-    ).repartition(_parallelism(grid), *[F.col(c) for c in GRID_KEY])
+    )
+    if not is_spread:
+        params = params.repartition(_parallelism(grid), *[F.col(c) for c in GRID_KEY])
     out_fields = [f for f in params.schema.fields if f.name not in kernel.CONSUMED_COLUMNS]
     out_schema = T.StructType(out_fields + [
         T.StructField("_n", T.LongType()),
@@ -226,7 +231,7 @@ def convergence_run(grid: DataFrame, target: float = 0.005, seed: int = 0,
         T.StructField("_s2", T.DoubleType()),
     ])
     body = functools.partial(kernel.converge, seed=seed, target=target, counts=counts)
-    sums = params.mapInPandas(body, out_schema)
+    sums = params.mapInArrow(body, out_schema)
     n = F.col("_n").cast("double")
     disc = discount(rate, t)
     mc_se = disc * F.sqrt(F.greatest(F.lit(0.0), (F.col("_s2") - F.col("_s1") * F.col("_s1") / n)

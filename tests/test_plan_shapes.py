@@ -41,9 +41,10 @@ def test_side_filter_reaches_the_scan(spark, sf_small):
 
 def test_contracts_are_spread_before_their_days(spark, sf_small):
     """The last shuffle before the kernel deals contracts; their days are expanded in the task."""
-    for df in (jobs.call_value(spark, sf_small), jobs.independent_value(spark, sf_small)):
+    for df in (jobs.call_value(spark, sf_small), jobs.independent_value(spark, sf_small),
+               jobs.chain_scenario_valuation(spark, sf_small), jobs.convergence_run(spark, sf_small)):
         plan = _plan(df)
-        kernel, days, deal = (plan.index(node) for node in ("MapInPandas", "Generate explode(sequence", "Exchange"))
+        kernel, days, deal = (plan.index(node) for node in ("MapInArrow", "Generate explode(sequence", "Exchange"))
         assert kernel < days < deal
         assert re.search(r"Exchange [^\n]*_part", plan) and "hashpartitioning(_part" not in plan
 

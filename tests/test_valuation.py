@@ -215,3 +215,27 @@ def test_standard_errors_match_the_model(spark):
         if sd > 1e-6:
             assert abs(row.std_error - sd / math.sqrt(n)) <= 0.1 * sd / math.sqrt(n)
         assert row.ci_low <= row.price <= row.ci_high
+
+
+def test_only_counts_that_cannot_meet_the_target_are_passed_over():
+    counts = tuple(kernel.convergence_counts(levels=6))
+    least = kernel.LeastErrors(kernel.sorted_prefixes(3, counts))
+    rng = np.random.default_rng(1)
+    vol, strike = np.exp(rng.uniform(np.log(0.001), np.log(6.0), 3000)), rng.uniform(50.0, 200.0, 3000)
+    amp, sign = np.full(3000, 100.0) * np.exp(-vol ** 2 / 2), rng.choice([-1.0, 1.0], 3000)
+    target = np.full(3000, 0.2)
+    possible = least.can_meet(target, amp, vol, strike, sign)
+    meets = np.column_stack([kernel._std_error(*d.payoff_sums_many(amp, vol, strike, sign), d.n) <= target for d in least.prefixes])
+    assert not (meets & ~possible).any()
+    assert (possible & ~meets)[:, :-1].mean() < 0.1
+
+
+def test_tail_sums_at_any_volatility():
+    z = np.sort(kernel.normals(kernel.stream_key(9), 0, 20_011))
+    draws = kernel.SortedDraws(z)
+    for v in (0.01, 0.7, 3.99, 4.01, 29.0, 31.0):
+        for threshold in (-9.0, z[0], -1.3, z[16], z[-17], 2.9, z[-1], 9.0):
+            for upper in (True, False):
+                got = [x[0] for x in draws.tail_sums_many(np.array([v]), np.array([threshold]), np.array([upper]))]
+                tail = z[z > threshold] if upper else z[z < threshold]
+                assert np.allclose(got, [len(tail), np.exp(v * tail).sum(), np.exp(2 * v * tail).sum()], rtol=1e-9, atol=0)
