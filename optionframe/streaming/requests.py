@@ -79,11 +79,12 @@ def stage_market_data(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Materialise the current quotes and the current chain for the stream.
 
     Both are written partitioned by day, so each micro-batch reads only the
-    days of its requests (dynamic partition pruning on the join).
+    days of its requests (dynamic partition pruning on the join).  The rows of a day
+    are brought together first, so it has few files however many tasks there are.
     """
-    market.latest_open_quote(read_table(spark, data_dir, "open_quotes")).write.mode(
+    market.latest_open_quote(read_table(spark, data_dir, "open_quotes")).hint("rebalance", "quote_date").write.mode(
         "overwrite").partitionBy("quote_date").parquet(f"{out_dir}/market/quotes")
-    market.chain_latest_snapshot(read_table(spark, data_dir, "option_chain")).write.mode(
+    market.chain_latest_snapshot(read_table(spark, data_dir, "option_chain")).hint("rebalance", "snapshot_date").write.mode(
         "overwrite").partitionBy("snapshot_date").parquet(f"{out_dir}/market/chain")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import rows
 from optionframe.operators import intake, market
 from optionframe.plans.chain import chain_valuation
@@ -79,3 +81,14 @@ def test_request_valuation_equals_batch(spark, scratch_dir):
     left = {tuple(r[k] for k in key): r.price for r in got.collect()}
     right = {tuple(r[k] for k in key): r.price for r in batch.collect()}
     assert left == right and len(left) > 0
+
+
+def test_days_of_market_data_have_few_files(spark, scratch_dir):
+    days = [f"2024-01-{d:02}" for d in range(2, 8)]
+    tickers = [f"T{i}" for i in range(40)]
+    rows.quotes(spark, [(t, d, 10.0, f"{d}T09:30:00", "primary") for d in days for t in tickers]).write.parquet(f"{scratch_dir}/open_quotes.parquet")
+    rows.chain(spark, [(t, d, f"{d}T09:00:00", "call", 0, "2024-01-12", 9.0, 0.3) for d in days for t in tickers]).write.parquet(f"{scratch_dir}/option_chain.parquet")
+    request_stream.stage_market_data(spark, scratch_dir, f"{scratch_dir}/out")
+    quote_stream.run_quote_stream(spark, f"{scratch_dir}/open_quotes.parquet", f"{scratch_dir}/table", f"{scratch_dir}/ckpt")
+    for folder in ("out/market/quotes", "out/market/chain", "table"):
+        assert len(list(Path(scratch_dir, folder).rglob("part-*.parquet"))) == len(days), folder
