@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from optionframe.functions.formatting import fixed as fixed_decimals
-from optionframe.operators.market import CURRENT_CHAIN_SQL
+from optionframe.operators.market import CHAIN_COLUMNS, CURRENT_CHAIN_SQL
+from optionframe.operators.matching import listed_expiries
 
 
 def fixed(c: Column, decimals: int) -> Column:
@@ -89,16 +90,28 @@ SNAPSHOT_FILE_COLUMNS = ["row_no", "snapshot_date", "fetched_at", "expiry", "con
                          "last_price", "bid", "ask", "volume", "open_interest"]
 
 
-def write_chain_snapshot(current: DataFrame, path: str) -> None:
-    """Save, per ticker and side, the current chain of its latest snapshot day.
+def latest_day(chain: DataFrame) -> DataFrame:
+    """The current chain of each ticker's and side's latest snapshot day, from the whole or the current chain.
+
+    The days are found from the keys alone.  What is broadcast has one row for each
+    expiry listed on a latest day, so older days are dropped as they are read.
+    """
+    newest = (listed_expiries(chain).groupBy("ticker", "option_type")
+              .agg(F.max_by(F.struct("valuation_date", "listed"), "valuation_date").alias("_day"))
+              .select("ticker", "option_type", F.col("_day.valuation_date").alias("snapshot_date"),
+                      F.inline("_day.listed")))
+    key = ["ticker", "option_type", "snapshot_date", "expiry", "fetched_at"]
+    return chain.join(F.broadcast(newest), key, "left_semi").select(*CHAIN_COLUMNS).distinct()
+
+
+def write_chain_snapshot(chain: DataFrame, path: str) -> None:
+    """Save, per ticker and side, the current chain of its latest snapshot day (see ``latest_day``).
 
     Doubles are written with exactly four decimals and NULL or NaN as an empty
     field.  A pair's folder is replaced when it has rows; other pairs' folders
     are left alone.
     """
-    latest = current.groupBy("ticker", "option_type").agg(F.max("snapshot_date").alias("snapshot_date"))
-    rows = current.join(latest, ["ticker", "option_type", "snapshot_date"], "left_semi")
-    out = rows.select(
+    out = latest_day(chain).select(
         "ticker", "option_type", F.col("row_no").cast("string").alias("row_no"),
         F.col("snapshot_date").cast("string").alias("snapshot_date"),
         F.col("fetched_at").cast("string").alias("fetched_at"),

@@ -112,6 +112,24 @@ def test_chain_snapshot_round_trip(spark, scratch_dir):
     assert scanned[("call", 1)].strike == 10.125 and scanned[("call", 1)].expiry == dt.date(2024, 1, 19)
 
 
+def test_chain_snapshot_of_the_whole_chain(spark, scratch_dir):
+    """Replaced downloads, copies and older days stay out, though nothing has reduced the chain before."""
+    old, new = "2024-01-03T10:00:00", "2024-01-03T15:00:00"
+    chain = rows.chain(spark, [
+        ("AAA", "2024-01-02", "2024-01-02T10:00:00", "call", 0, "2024-01-12", 8.0, 0.3),
+        ("AAA", "2024-01-02", "2024-01-02T10:00:00", "put", 0, "2024-01-12", 8.5, 0.3),
+        ("AAA", "2024-01-03", old, "call", 0, "2024-01-12", 9.0, 0.3),
+        ("AAA", "2024-01-03", old, "put", 0, "2024-01-12", 9.0, 0.3),
+        ("AAA", "2024-01-03", new, "call", 0, "2024-01-12", 9.5, 0.3),
+        ("AAA", "2024-01-03", new, "call", 0, "2024-01-12", 9.5, 0.3),
+        ("AAA", "2024-01-03", old, "call", 1, "2024-01-19", 10.0, 0.3),
+    ])
+    files.write_chain_snapshot(chain, f"{scratch_dir}/snap")
+    got = sorted((r.option_type, r.row_no, r.snapshot_date, r.strike) for r in files.read_chain_snapshot(spark, f"{scratch_dir}/snap").collect())
+    # The later download lists no puts any more, so the puts of the day before are the latest.
+    assert got == [("call", "0", "2024-01-03", "9.5000"), ("call", "1", "2024-01-03", "10.0000"), ("put", "0", "2024-01-02", "8.5000")]
+
+
 def test_chain_scan_reads_columns_by_name(spark, scratch_dir):
     base = f"{scratch_dir}/chains"
     os.makedirs(f"{base}/ticker=AAA/option_type=call")
