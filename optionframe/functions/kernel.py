@@ -330,24 +330,37 @@ def _shared_sums(draws: SortedDraws, amp, vol, strike, sign):
     return draws.payoff_sums_many(amp, vol, strike, sign)
 
 
-# Independent draws made at once: few enough to stay in a processor's cache.
-_DRAWS_AT_ONCE = 1 << 14
+# Independent draws made at once: enough that few calls are made, few enough to stay in a processor's cache.
+_DRAWS_AT_ONCE = 1 << 16
 
 
 def _independent_sums(keys, start, count, amp, vol, strike, sign):
     """Payoff sums over each row's own draws start..start+count-1.
 
     A draw is at most sqrt(-2 log(u1)), so for an option out of the money the first
-    uniform number already rules out most draws that pay nothing.
+    uniform number already rules out most draws that pay nothing.  In the money most
+    draws pay, and all are worked out side by side.
     """
     s1, s2 = np.zeros((2, len(amp)))
     with np.errstate(all="ignore"):
         threshold = np.log(strike / amp) / vol
-        most = np.where(sign * threshold > 0, np.exp(-0.5 * threshold * threshold) * (1 + 1e-9), 1.0)
+        most = np.exp(-0.5 * threshold * threshold) * (1 + 1e-9)
         first = (np.uint64(2) * np.arange(start, start + count, dtype=np.uint64) + np.uint64(1)) * _GOLDEN
         step = max(1, _DRAWS_AT_ONCE // max(count, 1))
-        for lo in range(0, len(amp), step):
-            own = slice(lo, lo + step)
+        outside = sign * threshold > 0
+        rows = np.flatnonzero(~outside)
+        for own in (rows[lo:lo + step] for lo in range(0, len(rows), step)):
+            base = keys[own, None] + first
+            z = _normal(_uniform(_mix(base)), _uniform(_mix(base + _GOLDEN)))
+            z *= vol[own, None]
+            p = np.exp(z, out=z)
+            p *= (sign[own] * amp[own])[:, None]
+            p -= (sign[own] * strike[own])[:, None]
+            np.maximum(p, 0.0, out=p)
+            s1[own] = p.sum(axis=1)
+            s2[own] = np.einsum("ij,ij->i", p, p)
+        rows = np.flatnonzero(outside)
+        for own in (rows[lo:lo + step] for lo in range(0, len(rows), step)):
             base = keys[own, None] + first
             u1 = _uniform(_mix(base))
             can_pay = np.flatnonzero(u1 <= most[own, None])
@@ -355,12 +368,12 @@ def _independent_sums(keys, start, count, amp, vol, strike, sign):
             z = _normal(u1.ravel()[can_pay], _uniform(_mix(base.ravel()[can_pay] + _GOLDEN)))
             z *= vol[own][row]
             p = np.exp(z, out=z)
-            p *= (sign * amp)[own][row]
-            p -= (sign * strike)[own][row]
+            p *= (sign[own] * amp[own])[row]
+            p -= (sign[own] * strike[own])[row]
             np.maximum(p, 0.0, out=p)
-            s1[own] = np.bincount(row, weights=p, minlength=len(base))
+            s1[own] = np.bincount(row, weights=p, minlength=len(own))
             p *= p
-            s2[own] = np.bincount(row, weights=p, minlength=len(base))
+            s2[own] = np.bincount(row, weights=p, minlength=len(own))
     return s1, s2
 
 
