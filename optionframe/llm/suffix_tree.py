@@ -9,8 +9,9 @@ that training texts hardly have are spelled byte by byte.  Beside the model's sc
 is a plain one from word counts.
 
 Neither the tree nor the word counts have to fit one machine: both stay tables.  Contexts
-are counted level by level, and only below those that are frequent.  Texts are dealt into groups,
-and each group is joined with just those parts of the model that occur in it.
+are counted level by level, and only below those that are frequent.  Texts are dealt into groups.
+The entries that training texts have most often are sent to every task, as nearly every group needs them;
+each group is joined with just those of the other entries that occur in it.
 """
 
 from __future__ import annotations
@@ -44,8 +45,12 @@ SMOOTHING = 4.0
 GROUP_BYTES = 32 << 20
 #: Filters of sequences have 2 ** FILTER_BITS bits at any size of the corpus; what they let through too much is left out by joins.
 FILTER_BITS = 26
+#: Most entries of the model that every task holds, whatever the size of the corpus; the others are joined.
+SHARED_ENTRIES = 1 << 21
 #: Sequences that a task gathers before it hands them on.
 HELD_ROWS = 1 << 21
+#: Training tokens for each part into which the counts of sequences are dealt.
+PART_TOKENS = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _END, _ALL = np.uint64(1), np.uint64(2)
@@ -133,28 +138,78 @@ def _filter(keys: DataFrame) -> np.ndarray:
 
 
 def _keyed(rows: DataFrame, value: str) -> DataFrame:
-    """Context and word of each row as one key, beside a value."""
+    """Context and word of each row as one key, beside a value, the count and whether the row is about the context itself."""
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             before, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "word"))
-            yield pa.RecordBatch.from_arrays([pa.array(joined(before, word).view(np.int64)), batch.column("value")], names=["key", "value"])
-
-    return rows.select("context", "word", F.col(value).cast("double").alias("value")).mapInArrow(keyed, "key long, value double")
-
+            yield pa.RecordBatch.from_arrays([pa.array(joined(before, word).view(np.int64)), batch.column("value"), batch.column("n"), pa.array(word == _ALL)],
+                                             names=["key", "value", "n", "of_context"])
+
+    return (rows.select("context", "word", F.col(value).cast("double").alias("value"), "n")
+            .mapInArrow(keyed, "key long, value double, n long, of_context boolean"))
+
+
+def _entries(known: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys in ascending order, their values, and where the keys with the same first bits begin."""
+    keys, values = known.column("key").to_numpy().view(np.uint64), known.column("value").to_numpy()
+    order = np.argsort(keys)
+    keys, values = np.append(keys[order], ~np.uint64(0)), np.append(values[order], 0.0)
+    bits = max(len(order).bit_length() - 1, 1)
+    firsts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    return keys, values, np.searchsorted(keys[:-1], firsts).astype(np.int32)
+
+
+def _find(entries: tuple[np.ndarray, np.ndarray, np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The value of each key, 0 where there is none."""
+    keys, values, begins = entries
+    at = begins[wanted >> np.uint64(65 - len(begins).bit_length())]
+    behind = np.flatnonzero(keys[at] < wanted)
+    while len(behind):
+        at[behind] += 1
+        behind = behind[keys[at[behind]] < wanted[behind]]
+    return np.where(keys[at] == wanted, values[at], 0.0)
+
+
+def _shared_and_other(model: DataFrame) -> tuple[pa.Table, DataFrame]:
+    """The most frequent entries, at most `SHARED_ENTRIES`, and a table of all others."""
+    level = F.floor(F.log2("n") * 4)
+    least, held = 1 << 10, 0
+    for row in sorted(model.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > SHARED_ENTRIES:
+            break
+        least = row["level"]
+    return model.where(level >= least).select("key", "value").toArrow(), model.where(level < least).select("key", "value")
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key stands, in ascending order, and the sum of its counts."""
+    order = np.argsort(keys)
+    ascending = keys[order]
+    first = np.flatnonzero(np.append(True, ascending[1:] != ascending[:-1]))
+    return order[first], np.add.reduceat(n[order], first)
+
+
+def _followers(depth: int, frequent, common, parts: int) -> Callable:
+    """Count which common words follow the frequent contexts of one depth; word `_ALL` has a context's own count.
+
+    Counts leave in blocks of context, shorter context, word and count, one for each part of the sequences:
+    most sequences occur once, and as rows of their own they would cost more than all the counting.
+    """
+    borders = np.array([(part << 64) // parts for part in range(1, parts)], dtype=np.uint64)
 
-def _followers(depth: int, frequent, common) -> Callable:
-    """Count which common words follow the frequent contexts of one depth; word `_ALL` has a context's own count."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def handed_on(rows: list) -> pa.RecordBatch:
             before, shorter, word = (np.concatenate(c) for c in zip(*rows, strict=True))
-            follows = np.flatnonzero(_passes(common.value, word))
-            _, at, n = np.unique(joined(before[follows], word[follows]), return_index=True, return_counts=True)
-            _, at_all, n_all = np.unique(before, return_index=True, return_counts=True)
-            at = follows[at]
-            columns = [np.concatenate([c[at], c[at_all]]) for c in (before, shorter)]
-            columns += [np.concatenate([word[at], np.full(len(at_all), _ALL)])]
-            return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(np.concatenate([n, n_all]))],
-                                              names=["context", "shorter", "word", "n"])
+            follows = _passes(common.value, word)
+            before, shorter = (np.concatenate([c[follows], c]) for c in (before, shorter))
+            word = np.concatenate([word[follows], np.full(len(word), _ALL)])
+            keys = joined(before, word)
+            at, n = _summed(keys, np.ones(len(keys), dtype=np.uint64))
+            cuts = [0, *np.searchsorted(keys[at], borders), len(at)]
+            block = np.stack([before[at], shorter[at], word[at], n])
+            return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array([block[:, i:j].tobytes() for i, j in zip(cuts, cuts[1:], strict=False)])],
+                                              names=["part", "block"])
 
         rows, held = [], 0
         for found, n_texts in _taught(batches):
@@ -173,6 +228,15 @@ def _followers(depth: int, frequent, common) -> Callable:
     return count
 
 
+def _frequent_followers(part: pa.Table) -> pa.Table:
+    """Add up the blocks of one part; only sequences that can matter become rows."""
+    before, shorter, word, n = np.concatenate([np.frombuffer(b.as_buffer(), dtype=np.uint64).reshape(4, -1) for b in part.column("block")], axis=1)
+    at, n = _summed(joined(before, word), n) if len(n) else (np.empty(0, dtype=np.int64), n)
+    enough = n >= np.where(word[at] == _ALL, LEAST_CONTEXT, LEAST_FOLLOWER).astype(np.uint64)
+    at, n = at[enough], n[enough]
+    return pa.table({name: c.view(np.int64) for name, c in (("context", before[at]), ("shorter", shorter[at]), ("word", word[at]), ("n", n))})
+
+
 def _stored(table: DataFrame) -> DataFrame:
     """The table, written once; compressed columns take a fraction of a checkpoint's space."""
     path = fresh_dir(table.sparkSession, "language-model")
@@ -192,9 +256,8 @@ def kept_contexts(docs: DataFrame, counts: DataFrame, n_tokens: int) -> DataFram
     common = bits = spark.sparkContext.broadcast(_filter(frequent))
     tree = []
     for depth in range(1, DEPTH + 1):
-        rows = _stored(docs.select("text", "training").mapInArrow(_followers(depth, bits, common), "context long, shorter long, word long, n long")
-                       .groupBy("context", "shorter", "word").agg(F.sum("n").alias("n"))
-                       .where(F.col("n") >= F.when(F.col("word") == every, LEAST_CONTEXT).otherwise(LEAST_FOLLOWER)))
+        rows = _stored(docs.select("text", "training").mapInArrow(_followers(depth, bits, common, 1 + n_tokens // PART_TOKENS), "part int, block binary")
+                       .groupBy("part").applyInArrow(_frequent_followers, "context long, shorter long, word long, n long"))
         of_all = F.col("word") == every
         n, chance, expected = F.col("n"), F.col("chance"), F.col("all") * F.col("chance")
         stands_out = (n - 1 > expected) & (n * F.log(n / expected) - (n - expected) >= MIN_EVIDENCE)
@@ -203,10 +266,10 @@ def kept_contexts(docs: DataFrame, counts: DataFrame, n_tokens: int) -> DataFram
         # Each logarithm is at most what the follower gains, so the sum never overstates a context.
         kept = _stored(judged.where("share IS NOT NULL").groupBy("context", "all")
                        .agg(F.sum(n * F.log1p(F.col("share") / chance)).alias("gain"), (1 - F.sum("share")).alias("back"))
-                       .where(F.col("gain") / F.col("all") + F.log("back") >= MIN_DIVERGENCE).select("context", "back"))
-        tree += [judged.where("share IS NOT NULL").join(kept.select("context"), "context", "left_semi").select("context", "word", F.col("share").alias("value")),
-                 kept.select("context", F.lit(every).cast("long").alias("word"), F.col("back").alias("value"))]
-        chances = judged.join(kept, "context", "left").select(
+                       .where(F.col("gain") / F.col("all") + F.log("back") >= MIN_DIVERGENCE).select("context", "back", "all"))
+        tree += [judged.where("share IS NOT NULL").join(kept.select("context"), "context", "left_semi").select("context", "word", F.col("share").alias("value"), "n"),
+                 kept.select("context", F.lit(every).cast("long").alias("word"), F.col("back").alias("value"), F.col("all").alias("n"))]
+        chances = judged.join(kept.select("context", "back"), "context", "left").select(
             F.col("context").alias("shorter"), "word",
             F.when(F.col("back").isNull(), chance).otherwise(F.coalesce("share", F.lit(0.0)) + F.col("back") * chance).alias("chance"))
         if depth < DEPTH:
@@ -235,8 +298,8 @@ def spelling_chances(codes: np.ndarray, counts: np.ndarray, n_empty: int) -> tup
     return np.log2(np.concatenate([one, two])).astype(np.float32), rows.astype(np.int32)
 
 
-def _wanted(tree) -> Callable:
-    """What each group needs to know: its distinct words, and its sequences that pass the filter of the tree."""
+def _wanted(contexts, others) -> Callable:
+    """What each group needs to know: its distinct words and sequences that pass the filter of the entries not held by every task."""
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def handed_on(group: int, keys: list) -> pa.RecordBatch:
             keys = np.unique(np.concatenate(keys)).view(np.int64)
@@ -255,13 +318,13 @@ def _wanted(tree) -> Callable:
                     current, keys = groups[start], []
                 for piece in slices(batch.slice(start, end - start)):
                     symbols, sizes = tokens(words(piece.column("text")), piece.num_rows)
-                    keys.append(np.unique(symbols))
+                    found = [symbols]
                     for depth in range(1, DEPTH + 1):
                         before, exists = context(symbols, sizes, depth)
                         whole = joined(before, _ALL)
-                        held = exists & _passes(tree.value, whole)
-                        follower = joined(before[held], symbols[held])
-                        keys.append(np.unique(np.concatenate([whole[held], follower[_passes(tree.value, follower)]])))
+                        held = exists & _passes(contexts.value, whole)
+                        found += [whole[held], joined(before[held], symbols[held])]
+                    keys.append(np.unique(np.concatenate([k[_passes(others.value, k)] for k in found])))
         if keys:
             yield handed_on(current, keys)
 
@@ -290,16 +353,19 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     spelled = spark.sparkContext.broadcast(spelling_chances(*(bytes_seen.column(c).to_numpy() for c in ("key", "n")), ended))
     tree = kept_contexts(docs, counts, train_tokens)
     rare = np.log2(1 - repeated / (train_tokens + 1))
-    in_tree = spark.sparkContext.broadcast(_filter(tree))
+    contexts = spark.sparkContext.broadcast(_filter(tree.where("of_context")))
+    shared, others = _shared_and_other(tree.select("key", "value", "n").union(counts.select("key", n.cast("double"), "n")))
+    in_others = spark.sparkContext.broadcast(_filter(others))
+    shared = spark.sparkContext.broadcast(_entries(shared))
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        keys, values = known.column("key").to_numpy().view(np.uint64), known.column("value").to_numpy()
-        order = np.argsort(keys)
-        keys, values = np.append(keys[order], ~np.uint64(0)), np.append(values[order], 0.0)
+        own_entries = _entries(known)
 
         def value(wanted: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(keys[:-1], wanted)
-            return np.where(keys[at] == wanted, values[at], 0.0)
+            values = _find(shared.value, wanted)
+            left = np.flatnonzero(values == 0)
+            values[left] = _find(own_entries, wanted[left])
+            return values
 
         chances, row_of = spelled.value
         out = []
@@ -321,7 +387,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 for depth in range(1, DEPTH + 1):
                     before, exists = context(symbols, sizes, depth)
                     whole = joined(before, _ALL)
-                    held = np.flatnonzero(exists & _passes(in_tree.value, whole))
+                    held = np.flatnonzero(exists & _passes(contexts.value, whole))
                     back = value(whole[held])
                     held, back = held[back > 0], back[back > 0]
                     own[held] = np.logaddexp2(np.log2(value(joined(before[held], symbols[held]))), np.log2(back) + own[held])
@@ -333,7 +399,6 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 "score": np.add.reduceat(own, offsets) * np.log10(2)}))
         return pa.concat_tables(out)
 
-    model = tree.union(counts.select("key", n.cast("double")))
-    wanted = docs.select("text", "group").mapInArrow(_wanted(in_tree), "group long, key long").join(model, "key")
+    wanted = docs.select("text", "group").mapInArrow(_wanted(contexts, in_others), "group long, key long").join(others, "key")
     return docs.groupBy("group").cogroup(wanted.groupBy("group")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -131,6 +131,23 @@ def test_words_in_a_known_order_are_foretold(spark):
     assert got[200] > -1 and got[201] < -64
 
 
+def test_scores_do_not_depend_on_which_entries_every_task_holds(spark, monkeypatch):
+    # Words made up for the test: the first ten make up most of the texts.
+    rng = random.Random(7)
+    docs = spark.createDataFrame([(i, " ".join(f"w{int(500 * rng.random() ** 6)}" for _ in range(400))) for i in range(60)], "doc_id long, text string")
+    counts = docs.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    model = counts.select(F.xxhash64("word").alias("key"), F.col("n").cast("double").alias("value"), "n")
+    scores = []
+    for most in (1 << 21, 40, 0):
+        monkeypatch.setattr(suffix_tree, "SHARED_ENTRIES", most)
+        shared, others = suffix_tree._shared_and_other(model)
+        left = [r.value for r in others.collect()]
+        assert shared.num_rows <= most and shared.num_rows + len(left) == counts.count()
+        assert not left or not shared.num_rows or min(shared.column("value").to_pylist()) > max(left)
+        scores.append(sorted((r.doc_id, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in suffix_tree.score_texts(docs, F.col("doc_id") < 50).collect()))
+    assert scores[0] == scores[1] == scores[2]
+
+
 def test_mix_reaches_targets_and_repeats(spark, odd_docs):
     rows = [(i, "word " * (1 + i % 9), f"s{min(i % 7, 3)}") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
