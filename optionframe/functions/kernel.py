@@ -33,18 +33,18 @@ _UNIT = 2.0 ** -53
 # Coefficients of sin(2 pi x) in odd powers of x.
 _SINE = [(-1) ** k * (2.0 * math.pi) ** (2 * k + 1) / math.factorial(2 * k + 1) for k in range(11)]
 
-# Columns the valuation plan adds for the kernel, and those the kernel
-# consumes (``_block`` is passed through to order the block sums).
-PARAM_COLUMNS = ["_block", "_amp", "_vol", "_strike", "_sign", "_ok"]
-CONSUMED_COLUMNS = ["_amp", "_vol", "_strike", "_sign", "_ok", "_rkey", "_disc"]
+# Columns that the valuation plan adds for the kernel, which
+# consumes them (``_block`` is passed through to order the block sums).
+CONSUMED_COLUMNS = ["_amp", "_vol", "_strike", "_sign", "_ok", "_rkey", "_disc", "_spot", "_iv", "_rate", "_t", "_day", "_days"]
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
-    x = x ^ (x >> np.uint64(30))
+    shifted = x >> np.uint64(30)
+    x = x ^ shifted
     x *= _M1
-    x ^= x >> np.uint64(27)
+    x ^= np.right_shift(x, np.uint64(27), out=shifted)
     x *= _M2
-    x ^= x >> np.uint64(31)
+    x ^= np.right_shift(x, np.uint64(31), out=shifted)
     return x
 
 
@@ -331,23 +331,25 @@ def _shared_sums(draws: SortedDraws, amp, vol, strike, sign):
 
 
 # Independent draws made at once: enough that few calls are made, few enough to stay in a processor's cache.
-_DRAWS_AT_ONCE = 1 << 16
+_DRAWS_AT_ONCE = 1 << 15
 
 
 def _independent_sums(keys, start, count, amp, vol, strike, sign):
     """Payoff sums over each row's own draws start..start+count-1.
 
     A draw is at most sqrt(-2 log(u1)), so for an option out of the money the first
-    uniform number already rules out most draws that pay nothing.  In the money most
-    draws pay, and all are worked out side by side.
+    uniform number already rules out most draws that pay nothing.  In or near the money most
+    draws remain, and all are worked out side by side.
     """
     s1, s2 = np.zeros((2, len(amp)))
     with np.errstate(all="ignore"):
         threshold = np.log(strike / amp) / vol
         most = np.exp(-0.5 * threshold * threshold) * (1 + 1e-9)
+        # The same for the random bits, of which the uniform number is made.
+        bound = (np.minimum(most, 0.5) * 2.0 ** 64).astype(np.uint64)
         first = (np.uint64(2) * np.arange(start, start + count, dtype=np.uint64) + np.uint64(1)) * _GOLDEN
         step = max(1, _DRAWS_AT_ONCE // max(count, 1))
-        outside = sign * threshold > 0
+        outside = (sign * threshold > 0) & (most < 0.5)
         rows = np.flatnonzero(~outside)
         for own in (rows[lo:lo + step] for lo in range(0, len(rows), step)):
             base = keys[own, None] + first
@@ -362,10 +364,11 @@ def _independent_sums(keys, start, count, amp, vol, strike, sign):
         rows = np.flatnonzero(outside)
         for own in (rows[lo:lo + step] for lo in range(0, len(rows), step)):
             base = keys[own, None] + first
-            u1 = _uniform(_mix(base))
-            can_pay = np.flatnonzero(u1 <= most[own, None])
-            row = can_pay // count
-            z = _normal(u1.ravel()[can_pay], _uniform(_mix(base.ravel()[can_pay] + _GOLDEN)))
+            bits = _mix(base)
+            can_pay = bits <= bound[own, None]
+            row = np.repeat(np.arange(len(own)), np.count_nonzero(can_pay, axis=1))
+            can_pay = np.flatnonzero(can_pay)
+            z = _normal(_uniform(bits.ravel()[can_pay]), _uniform(_mix(base.ravel()[can_pay] + _GOLDEN)))
             z *= vol[own][row]
             p = np.exp(z, out=z)
             p *= (sign[own] * amp[own])[row]
@@ -384,7 +387,7 @@ def _columns(batch: pa.RecordBatch, names: str) -> list[np.ndarray]:
 def _with_results(batch: pa.RecordBatch, **results: np.ndarray) -> pa.RecordBatch:
     """The batch without what only the kernel needs, and with its results.  Other columns stay as they are."""
     kept = [name for name in batch.schema.names if name not in CONSUMED_COLUMNS]
-    return pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), *(pa.array(r) for r in results.values())],
+    return pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), *(r if isinstance(r, pa.Array) else pa.array(r) for r in results.values())],
                                       names=[*kept, *results])
 
 
@@ -395,22 +398,59 @@ def payoff_sums(batches, n: int, seed: int, shared: bool):
     plan prices exactly) get zeros.
     """
     for batch in batches:
-        s1, s2 = np.zeros((2, batch.num_rows))
-        ok, blocks, amp, vol, strike, sign = _columns(batch, "_ok _block _amp _vol _strike _sign")
-        for b in np.unique(blocks[ok]):
-            idx = np.flatnonzero(ok & (blocks == b))
-            if shared:
-                draws = sorted_block(seed, int(b), n)
-                r1, r2 = _shared_sums(draws, amp[idx], vol[idx], strike[idx], sign[idx])
-            else:
-                keys = _columns(batch, "_rkey")[0][idx].view(np.uint64)
-                r1, r2 = _independent_sums(keys, int(b) * BLOCK, block_size(n, int(b)),
-                                           amp[idx], vol[idx], strike[idx], sign[idx])
-            s1[idx] = r1
-            s2[idx] = r2
+        keys = None if shared else _columns(batch, "_rkey")[0]
+        ok, blocks, strike, sign = _columns(batch, "_ok _block _strike _sign")
+        s1, s2 = _sums(ok, blocks, *_amplitude(*_columns(batch, "_spot _iv _rate _t")), strike, sign, keys, n, seed)
         yield _with_results(batch, _s1=s1, _s2=s2)
 
 
+def _amplitude(spot, iv, rate, t):
+    """Terminal price at a draw of 0, and the volatility up to then."""
+    with np.errstate(all="ignore"):
+        return spot * np.exp((rate - iv * iv / 2.0) * t), iv * np.sqrt(t)
+
+
+def _sums(ok, blocks, amp, vol, strike, sign, keys, n: int, seed: int):
+    """Payoff sums of options over their blocks of draws: shared ones, or without shared ones those of their ``keys``."""
+    s1, s2 = np.zeros((2, len(ok)))
+    for b in np.unique(blocks[ok]):
+        idx = np.flatnonzero(ok & (blocks == b))
+        option = amp[idx], vol[idx], strike[idx], sign[idx]
+        if keys is None:
+            s1[idx], s2[idx] = _shared_sums(sorted_block(seed, int(b), n), *option)
+        else:
+            s1[idx], s2[idx] = _independent_sums(keys[idx].view(np.uint64), int(b) * BLOCK, block_size(n, int(b)), *option)
+    return s1, s2
+
+
+# Days priced at once, whatever the number of rows in a batch.
+_DAYS_AT_ONCE = 1 << 15
+
+
+def run_payoff_sums(batches, n: int, seed: int, shared: bool, days_per_year: float):
+    """mapInArrow body: like ``payoff_sums``, for runs of days.
+
+    A row has its first day in ``_day`` and the number of days in ``_days``; ``_s1`` and
+    ``_s2`` are arrays with a sum for each of them.
+    """
+    for batch in batches:
+        ends = np.cumsum(_columns(batch, "_days")[0], dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // _DAYS_AT_ONCE, prepend=0, append=-1))
+        for lo, hi in zip([0, *cuts[:-1]], cuts, strict=True):
+            if lo == hi:
+                continue
+            part = batch.slice(lo, hi - lo)
+            first, days, spot, iv, rate = _columns(part, "_day _days _spot _iv _rate")
+            starts = np.append(0, np.cumsum(days, dtype=np.int64))
+            row = np.repeat(np.arange(len(days)), days)
+            t = (first[row] + np.arange(starts[-1]) - starts[row]) / days_per_year
+            amp, vol = _amplitude(spot[row], iv[row], rate[row], t)
+            ok, blocks, strike, sign = (c[row] for c in _columns(part, "_ok _block _strike _sign"))
+            keys = None if shared else part.column("_rkey").flatten().to_numpy()
+            sums = _sums(ok, blocks, amp, vol, strike, sign, keys, n, seed)
+            yield _with_results(part, **{name: pa.ListArray.from_arrays(starts.astype(np.int32), s) for name, s in zip(("_s1", "_s2"), sums, strict=True)})
+
+
 # ---------------------------------------------------------------- convergence
 
 def convergence_counts(start: int = 1000, levels: int = 14) -> list[int]:

@@ -22,14 +22,24 @@ GRID_COLUMNS = [
 ]
 
 
-def expand_days(df: DataFrame, last_day, start_date) -> DataFrame:
+# Most days in a run: rows stay small however far away an expiry is.
+RUN_DAYS = 128
+
+
+def expand_days(df: DataFrame, last_day, start_date, in_runs: bool = False) -> DataFrame:
     """One row per day 1..last_day, with year fraction ``t`` and ``date``.
 
     Rows whose range is empty are dropped before ``sequence`` is called
-    (``sequence(1, 0)`` would count down).
+    (``sequence(1, 0)`` would count down).  With ``in_runs`` there is one row per run of up
+    to ``RUN_DAYS`` days: its first day, and in ``run_days`` their number.  ``valuation.simulate``
+    takes either form, and gives one row per day.
     """
-    return (df.filter(last_day >= 1)
-            .withColumn("day", F.explode(F.sequence(F.lit(1), last_day.cast("int"))))
+    last = last_day.cast("int")
+    step = RUN_DAYS if in_runs else 1
+    days = df.filter(last_day >= 1).withColumn("day", F.explode(F.sequence(F.lit(1), last, F.lit(step))))
+    if in_runs:
+        days = days.withColumn("run_days", F.least(F.lit(step), last - F.col("day") + 1))
+    return (days
             .withColumn("t", F.col("day") / F.lit(DAYS_PER_YEAR))
             .withColumn("date", F.date_add(start_date, F.col("day"))))
 
@@ -40,16 +50,17 @@ def variation_label(variation_no):
 
 
 def horizon_expand(contracts: DataFrame, include_expiry: bool = True,
-                   keep: list[str] | None = None) -> DataFrame:
+                   keep: list[str] | None = None, in_runs: bool = False) -> DataFrame:
     """Matched contracts expanded to one row per day up to the requested expiry.
 
     D is the requested expiry minus the valuation date (the asked expiry, not
     the matched one).  Days run 1..D, or 1..D-1 without the expiry day.
+    ``in_runs`` is that of ``expand_days``.
     """
     d = F.datediff(F.col("requested_expiry"), F.col("valuation_date"))
     last = d if include_expiry else d - 1
-    cols = GRID_COLUMNS + [c for c in (keep or []) if c not in GRID_COLUMNS]
-    return (expand_days(contracts, last, F.col("valuation_date"))
+    cols = GRID_COLUMNS + [c for c in (keep or []) if c not in GRID_COLUMNS] + ["run_days"] * in_runs
+    return (expand_days(contracts, last, F.col("valuation_date"), in_runs)
             .withColumn("variation_no", F.lit(0))
             .withColumn("variation", F.lit("Original"))
             .select(*cols))

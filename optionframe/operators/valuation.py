@@ -35,6 +35,7 @@ from optionframe.functions.pricing import (
     side_sign,
     with_black_scholes,
 )
+from optionframe.operators.horizon import DAYS_PER_YEAR
 
 # The kernel travels with each job, so executors need not have this package
 # installed.
@@ -57,12 +58,24 @@ def spread(contracts: DataFrame, key: list[str]) -> DataFrame:
             .repartitionById(parts, "_part").drop("_part"))
 
 
+def _one_row_a_day(runs: DataFrame) -> DataFrame:
+    """Runs of days with arrays ``_s1`` and ``_s2`` as one row per day."""
+    step = F.col("_step")
+    days = runs.select(*[c for c in runs.columns if c != "_s1"], F.posexplode("_s1").alias("_step", "_s1"))
+    moved = {"_s2": F.get("_s2", step), "day": F.col("day") + step, "t": (F.col("day") + step) / F.lit(DAYS_PER_YEAR)}
+    if "date" in runs.columns:
+        moved["date"] = F.date_add("date", step)
+    return days.withColumns(moved).drop("_step", "run_days")
+
+
 def simulate(grid: DataFrame, key: list[str], n: int, seed: int = 0, shared: bool = True,
              option_col: str = "option_type", with_error: bool = False, is_spread: bool = False) -> DataFrame:
     """Add ``price`` (and with ``with_error`` also ``std_error``) to each grid row.
 
     ``grid`` needs ``spot``, ``strike``, ``iv``, ``rate``, ``t`` and the side
     column; ``key`` identifies a row (and keys its independent stream).
+    A grid in runs of days (see ``horizon.expand_days``) gives the same rows, one per day, in a
+    fraction of the time: a run passes to the kernel as one row and comes back with an array of sums.
     Prices are NULL under the null rule; iv = 0 is priced exactly as the
     discounted payoff at the forward.  Rows of a grid that ``is_spread`` already (see
     ``spread``) stay where they are, unless there are several blocks of draws.
@@ -72,16 +85,24 @@ def simulate(grid: DataFrame, key: list[str], n: int, seed: int = 0, shared: boo
     spot, strike, iv, rate, t = (F.col(c) for c in ("spot", "strike", "iv", "rate", "t"))
     sign = side_sign(F.col(option_col))
     valid = inputs_valid(spot, strike, iv, rate, t) & sign.isNotNull()
+    in_runs = "run_days" in grid.columns
+    when = [F.col("day").alias("_day"), F.col("run_days").alias("_days")] if in_runs else [t.alias("_t")]
     params = grid.select(
         "*",
-        forward_amplitude(spot, iv, rate, t).alias("_amp"),
-        (iv * F.sqrt(t)).alias("_vol"),
+        *when,
+        spot.alias("_spot"),
+        iv.alias("_iv"),
+        rate.alias("_rate"),
         strike.alias("_strike"),
         sign.alias("_sign"),
         F.coalesce(valid & (iv > 0), F.lit(False)).alias("_ok"),
     )
     if not shared:
-        params = params.withColumn("_rkey", F.xxhash64(F.lit(seed), *[F.col(c) for c in key]))
+        def row_key(day):
+            return F.xxhash64(F.lit(seed), *[day if c == "day" else F.col(c) for c in key])
+
+        days = F.sequence("day", F.col("day") + F.col("run_days") - 1) if in_runs else None
+        params = params.withColumn("_rkey", F.transform(days, row_key) if in_runs else row_key(F.col("day")))
     blocks = math.ceil(n / kernel.BLOCK)
     if blocks == 1:
         work = params.withColumn("_block", F.lit(0).cast("long"))
@@ -101,22 +122,31 @@ def simulate(grid: DataFrame, key: list[str], n: int, seed: int = 0, shared: boo
                 .sortWithinPartitions("_block"))
 
     out_fields = [f for f in work.schema.fields if f.name not in kernel.CONSUMED_COLUMNS]
-    out_schema = T.StructType(out_fields + [
-        T.StructField("_s1", T.DoubleType()),
-        T.StructField("_s2", T.DoubleType()),
-    ])
-    body = functools.partial(kernel.payoff_sums, n=n, seed=seed, shared=shared)
+    sums_type = T.ArrayType(T.DoubleType()) if in_runs else T.DoubleType()
+    out_schema = T.StructType(out_fields + [T.StructField("_s1", sums_type), T.StructField("_s2", sums_type)])
+    if in_runs:
+        body = functools.partial(kernel.run_payoff_sums, n=n, seed=seed, shared=shared, days_per_year=DAYS_PER_YEAR)
+    else:
+        body = functools.partial(kernel.payoff_sums, n=n, seed=seed, shared=shared)
     sums = work.mapInArrow(body, out_schema)
     if blocks > 1:
         # A row has at most ``blocks`` partial sums: add them in block order,
         # so the price does not depend on the order partials arrive in.
         others = [f.name for f in out_fields if f.name not in key + ["_block"]]
         parts = F.array_sort(F.collect_list(F.struct("_block", "_s1", "_s2")))
+
+        def added(name):
+            if in_runs:
+                return F.transform(F.sequence(F.lit(0), F.col("run_days") - 1), lambda i: F.aggregate(
+                    "_parts", F.lit(0.0), lambda acc, x: acc + F.get(x[name], i)))
+            return F.aggregate("_parts", F.lit(0.0), lambda acc, x: acc + x[name])
+
         sums = (sums.groupBy(*key)
                 .agg(*[F.first(c).alias(c) for c in others], parts.alias("_parts"))
-                .withColumn("_s1", F.aggregate("_parts", F.lit(0.0), lambda acc, x: acc + x["_s1"]))
-                .withColumn("_s2", F.aggregate("_parts", F.lit(0.0), lambda acc, x: acc + x["_s2"]))
+                .withColumn("_s1", added("_s1")).withColumn("_s2", added("_s2"))
                 .drop("_parts"))
+    if in_runs:
+        sums = _one_row_a_day(sums)
 
     disc = discount(rate, t)
     price = (F.when(~F.coalesce(valid, F.lit(False)), F.lit(None).cast("double"))
@@ -182,7 +212,8 @@ def black_scholes_value(grid: DataFrame) -> DataFrame:
 
 def valuation_with_error(grid: DataFrame, n: int = 10_000, seed: int = 0, is_spread: bool = False) -> DataFrame:
     """Shared-draw price with its standard error and 95% confidence interval."""
-    priced = simulate(grid.select(*GRID_KEY, *INPUTS), GRID_KEY, n, seed, shared=True, with_error=True, is_spread=is_spread)
+    needed = [c for c in grid.columns if c in (*GRID_KEY, *INPUTS, "run_days")]
+    priced = simulate(grid.select(*needed), GRID_KEY, n, seed, shared=True, with_error=True, is_spread=is_spread)
     half = F.lit(1.96) * F.col("std_error")
     return priced.select("request_id", "option_type", "row_no", "variation_no", "day", "price",
                          "std_error", (F.col("price") - half).alias("ci_low"),

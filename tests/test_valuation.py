@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 
 import model
+from optionframe import jobs
 from optionframe.functions import kernel
-from optionframe.operators import valuation
+from optionframe.operators import horizon, valuation
 
 GRID_SCHEMA = ("request_id long, option_type string, row_no long, variation_no int, day int, "
                "t double, date date, spot double, strike double, iv double, rate double")
@@ -239,3 +240,31 @@ def test_tail_sums_at_any_volatility():
                 got = [x[0] for x in draws.tail_sums_many(np.array([v]), np.array([threshold]), np.array([upper]))]
                 tail = z[z > threshold] if upper else z[z < threshold]
                 assert np.allclose(got, [len(tail), np.exp(v * tail).sum(), np.exp(2 * v * tail).sum()], rtol=1e-9, atol=0)
+
+
+@pytest.mark.parametrize(("n", "shared"), [(2000, True), (kernel.BLOCK + 7, True), (60, False)])
+def test_runs_of_days_are_priced_like_single_days(spark, n, shared):
+    """Also with invalid and with zero volatility, and over more days than a run holds."""
+    contracts = spark.sql("""
+        SELECT * FROM VALUES (1L, 'call', 110D, 0.3D, 300), (2L, 'put', 60D, 0.2D, 129), (3L, 'call', 90D, 0D, 3),
+                             (4L, 'put', 90D, CAST(NULL AS DOUBLE), 2), (5L, 'put', 120D, 0.4D, 1), (6L, 'call', 90D, 0.1D, 0)
+        AS (request_id, option_type, strike, iv, length)""").selectExpr(
+        "*", "0L AS row_no", "100D AS spot", "0.02D AS rate", "date'2024-01-01' AS valuation_date",
+        "date_add(date'2024-01-01', length) AS requested_expiry")
+    single, runs = ({(r.request_id, r.day): r for r in valuation.simulate(
+        horizon.horizon_expand(contracts, in_runs=in_runs), valuation.GRID_KEY, n, 3, shared, with_error=True).collect()}
+        for in_runs in (False, True))
+    assert len(single) == 435 and single.keys() == runs.keys()
+    for key, want in single.items():
+        got = runs[key]
+        assert (got.t, got.date, got.variation) == (want.t, want.date, want.variation)
+        if want.price is None:
+            assert key[0] == 4 and got.price is None and got.std_error is None
+        else:
+            assert got.price == pytest.approx(want.price, rel=1e-9, abs=1e-12)
+            assert got.std_error == pytest.approx(want.std_error, rel=1e-6, abs=1e-9)
+
+
+def test_days_pass_to_the_kernel_in_runs(spark, sf_small):
+    plan = jobs.independent_value(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate posexplode(_s1") < plan.index("MapInArrow")
