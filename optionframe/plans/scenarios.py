@@ -54,5 +54,5 @@ def chain_scenario_valuation(contracts: DataFrame, ladder: DataFrame, shock_set:
     """
     shifted = spread(shift(attach_scenarios(contracts, ladder, shock_set)), [*CONTRACT_KEY, "variation_no"])
     d = F.datediff(F.col("requested_expiry"), F.col("valuation_date"))
-    grid = expand_days(shifted, d, F.col("valuation_date"))
+    grid = expand_days(shifted, d, F.col("valuation_date"), in_runs=True)
     return simulate(grid, CHAIN_SCENARIO_KEY, n, seed, is_spread=True).select(*CHAIN_SCENARIO_COLUMNS)
