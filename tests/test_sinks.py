@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import rows
 from optionframe.operators import market
 from optionframe.sinks import files
+from optionframe.sinks.tables import latest_by
 from optionframe.sources.chain_files import read_chain, read_flat_chains
 
 PRICE_SCHEMA = ("request_id long, ticker string, option_type string, row_no long, "
@@ -188,3 +189,11 @@ def test_flat_chain_files(spark, scratch_dir):
     assert got == [("AAA", "call", 0, "2024-01-12", None, 0.1), ("AAA", "call", 1, "2024-01-19", 9.0, None),
                    ("AAA", "call", 2, "2024-01-19", 9.0, 0.3), ("AAA", "call", 3, "2024-01-19", 9.0, 0.3),
                    ("AAA", "call", 4, "2024-01-19", 10.0, 0.2), ("B_C.1", "put", 0, "2024-01-12", 7.5, 0.5)]
+
+
+def test_merged_rows_are_sorted_by_a_number_first(spark):
+    """Keys of texts are slow to compare, so they only decide between rows with the same hash."""
+    updates = spark.createDataFrame([("a", "x", 1), ("a", "x", 2), ("b", "x", 1)], "name string, day string, n long")
+    best = latest_by(updates, ["name", "day"], ["n"], "day")
+    assert "Sort [_hash" in best._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, best.collect())) == [("a", "x", 2), ("b", "x", 1)]
